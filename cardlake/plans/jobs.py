@@ -8,11 +8,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import gold, reports
+from cardlake.plans import gold, metrics, monitoring, quality, reports
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
 from cardlake.session import run_folder
-from cardlake.sources.tables import RAW_EVENTS, read_table
+from cardlake.sources.tables import JOURNAL_EVENTS, LAMBDA_METRICS, RAW_EVENTS, read_table
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,3 +130,125 @@ def defect_rate_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.defect_rate_anomaly(models(spark, tables_dir).fct_batch_performance)
 
 
+
+
+# Data checks --------------------------------------------------------------
+
+def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.daily_event_counts(raw_events(spark, tables_dir))
+
+
+def volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.volume_anomaly(raw_events(spark, tables_dir))
+
+
+def volume_anomaly_adhoc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.volume_anomaly(raw_events(spark, tables_dir), keep_undated=True)
+
+
+def hours_since_latest_event(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    return quality.hours_since_latest_event(raw_events(spark, tables_dir), now)
+
+
+def freshness_violation(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    return quality.freshness_violation(raw_events(spark, tables_dir), now)
+
+
+def source_freshness(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    return quality.source_freshness(raw_events(spark, tables_dir), now)
+
+
+def negative_order_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_order_qty(models(spark, tables_dir).fct_orders)
+
+
+def invalid_defect_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.invalid_defect_rate(models(spark, tables_dir).fct_batch_performance)
+
+
+def missing_dim_card(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return quality.missing_dim_card(m.fct_orders, m.dim_card)
+
+
+def orphan_fact_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return quality.orphan_fact_skus(m.fct_orders, m.fct_batch_performance, m.dim_card)
+
+
+def not_null_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.not_null_failures(models(spark, tables_dir))
+
+
+def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.duplicate_keys(models(spark, tables_dir))
+
+
+def unaccepted_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unaccepted_status_values(models(spark, tables_dir).stg_order_created)
+
+
+def negative_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.negative_values(models(spark, tables_dir).stg_order_created)
+
+
+def defect_rate_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.defect_rate_out_of_range(models(spark, tables_dir).stg_manufacturing_batch)
+
+
+def quality_report(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
+    """All 24 declared tests; with ``fail_on_error`` a failing test raises."""
+    report = quality.quality_report(models(spark, tables_dir))
+    if fail_on_error:
+        quality.enforce(report)
+    return report
+
+
+# Monitoring ---------------------------------------------------------------
+
+def ingest_lag_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.ingest_lag_report(raw_events(spark, tables_dir))
+
+
+def unrouted_event_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.unrouted_event_types(raw_events(spark, tables_dir))
+
+
+def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.payload_schema_drift(raw_events(spark, tables_dir))
+
+
+def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    journal = read_table(spark, tables_dir, JOURNAL_EVENTS)
+    return monitoring.reconcile_counts(journal, raw_events(spark, tables_dir))
+
+
+def quarantine_invalid_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Flag every raw event, write the clean and quarantine tables, and return
+    the flagged rows as written."""
+    root = f"{run_folder(spark, 'quarantine')}/events"
+    flagged = monitoring.quarantine_invalid_events(raw_events(spark, tables_dir))
+    monitoring.write_quarantine(flagged, root)
+    return spark.read.parquet(root).select(*monitoring.RAW_COLUMNS, "reason")
+
+
+# Metrics ------------------------------------------------------------------
+
+def approx_daily_distinct_customers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_daily_distinct_customers(models(spark, tables_dir).fct_orders)
+
+
+def approx_order_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_order_value_quantiles(models(spark, tables_dir).fct_orders)
+
+
+def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_top_skus(models(spark, tables_dir).fct_orders)
+
+
+def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.approx_duration_percentiles(read_table(spark, tables_dir, LAMBDA_METRICS))
+
+
+def window_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.window_alarms(read_table(spark, tables_dir, LAMBDA_METRICS))
