@@ -8,11 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import gold, metrics, monitoring, quality, reports
+from cardlake.plans import gold, ingest, metrics, monitoring, quality, raw_load, reports
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
 from cardlake.session import run_folder
-from cardlake.sources.tables import JOURNAL_EVENTS, LAMBDA_METRICS, RAW_EVENTS, read_table
+from cardlake.sources import bronze, journal, messages
+from cardlake.sources.messages import read_message_batches
+from cardlake.sources.tables import (BRONZE_LINES, JOURNAL_EVENTS, LAMBDA_METRICS, MESSAGE_BATCHES, RAW_EVENTS,
+                                     read_table, table_path)
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,3 +255,90 @@ def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 def window_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.window_alarms(read_table(spark, tables_dir, LAMBDA_METRICS))
+
+
+# Ingestion ----------------------------------------------------------------
+
+BRONZE_PREFIX = "lake/bronze/events"
+
+
+def message_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_message_batches(spark, table_path(tables_dir, MESSAGE_BATCHES))
+
+
+def explode_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return messages.explode_messages(message_batches(spark, tables_dir))
+
+
+def merge_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = ingest.merge_headers(messages.explode_messages(message_batches(spark, tables_dir)))
+    return rows.select("batch_id", "position", "headers")
+
+
+def extract_body(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = ingest.extract_body(messages.explode_messages(message_batches(spark, tables_dir)))
+    return rows.select("batch_id", "position", "body_bytes", "data_invalid")
+
+
+def parse_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows = ingest.parse_payload(ingest.extract_body(messages.explode_messages(message_batches(spark, tables_dir))))
+    return rows.select("batch_id", "position", "payload", "parsed")
+
+
+def resolve_event_id(spark: SparkSession, tables_dir: str) -> DataFrame:
+    steps = ingest.canonical_steps(message_batches(spark, tables_dir))
+    return steps.select("batch_id", "position", "event_id", "generated")
+
+
+def resolve_metadata(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    steps = ingest.canonical_steps(message_batches(spark, tables_dir), now)
+    return steps.select("batch_id", "position", "source", "event_type", "inserted_at")
+
+
+def canonicalize_messages(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    return ingest.canonicalize_messages(message_batches(spark, tables_dir), now)
+
+
+def bronze_partition_path(spark: SparkSession, tables_dir: str, prefix: str = BRONZE_PREFIX,
+                          ingested_at=None) -> DataFrame:
+    clock = ingested_at or ingest.run_clock()
+    return ingest.bronze_partition_path(message_batches(spark, tables_dir), prefix, clock, now=clock)
+
+
+def ingest_dry_run_manifest(spark: SparkSession, tables_dir: str, prefix: str = BRONZE_PREFIX,
+                            now=None) -> DataFrame:
+    clock = now or ingest.run_clock()
+    return ingest.ingest_manifest(message_batches(spark, tables_dir), prefix, now=clock, ingested_at=clock)
+
+
+def ingest_broker_batches(spark: SparkSession, tables_dir: str, prefix: str = BRONZE_PREFIX,
+                          now=None) -> DataFrame:
+    """Canonicalise every delivered message, land it in bronze, and return the
+    landed rows with their bronze folder."""
+    clock = ingest.run_clock()
+    root = run_folder(spark, "bronze")
+    landed = ingest.land_messages(message_batches(spark, tables_dir), root, prefix,
+                                  now=now or clock, ingested_at=clock)
+    return landed.events
+
+
+def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.read_bronze(read_table(spark, tables_dir, BRONZE_LINES))
+
+
+def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return bronze.load_raw(bronze.read_bronze(read_table(spark, tables_dir, BRONZE_LINES)))
+
+
+def load_bronze_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load every landed bronze line into a new raw event table; return it read back."""
+    path = f"{run_folder(spark, 'raw')}/raw_events"
+    loaded = raw_load.load_lines_to_raw(read_table(spark, tables_dir, BRONZE_LINES), path)
+    return loaded.table.select(*bronze.RAW_COLUMNS)
+
+
+def backfill_journal(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
+    """Land the journal rows of ``[since, until)`` (all dated rows by default) in bronze."""
+    root = f"{run_folder(spark, 'bronze')}/{BRONZE_PREFIX}"
+    return journal.backfill_journal(read_table(spark, tables_dir, JOURNAL_EVENTS), root, since, until,
+                                    ingested_at=ingest.run_clock())
