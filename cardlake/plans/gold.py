@@ -33,13 +33,17 @@ def dim_card(catalog: DataFrame) -> DataFrame:
     return latest.select("sku", *CARD_ATTRIBUTES, F.col("inserted_at").alias("last_updated_at"))
 
 
-def fct_orders(orders: DataFrame) -> DataFrame:
-    """One row per silver order with unit price and exact order total."""
-    return orders.select(
-        "order_id", "order_ts", "customer_id", "sku", "quantity",
+def order_fact_columns() -> list:
+    """The order fact's columns as expressions over silver order columns."""
+    return [F.col(c) for c in ("order_id", "order_ts", "customer_id", "sku", "quantity")] + [
         F.col("price_amount").alias("unit_price"),
         exact_product(F.col("price_amount"), F.col("quantity")).alias("order_total"),
-        "status", F.col("inserted_at").alias("event_inserted_at"))
+        F.col("status"), F.col("inserted_at").alias("event_inserted_at")]
+
+
+def fct_orders(orders: DataFrame) -> DataFrame:
+    """One row per silver order with unit price and exact order total."""
+    return orders.select(*order_fact_columns())
 
 
 def fct_batch_performance(batches: DataFrame) -> DataFrame:

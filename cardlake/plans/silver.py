@@ -46,12 +46,17 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
     return latest.select(*DEDUPE_COLUMNS)
 
 
-def _typed(raw: DataFrame, event_type: str, fields: list[str], convert) -> DataFrame:
-    """Route one type, parse the payload once, convert, then dedupe by event id."""
+def typed_rows(raw: DataFrame, event_type: str, fields: list[str], convert) -> DataFrame:
+    """Rows of one type with the payload parsed once and converted; every copy
+    is kept, with ``ingested_at`` and the payload digest for ranking."""
     rows = raw.where(F.col("event_type") == F.lit(event_type))
     parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
                          object_fields(F.col("payload"), fields).alias("p"))
-    typed = parsed.select(*ENVELOPE, "ingested_at", DIGEST, *convert(F.col("p")))
+    return parsed.select(*ENVELOPE, "ingested_at", DIGEST, *convert(F.col("p")))
+
+
+def latest_copies(typed: DataFrame) -> DataFrame:
+    """The latest copy of every event id (rows of one type)."""
     return latest_per_key(typed, ["event_id"], "inserted_at", TIEBREAK)
 
 
@@ -65,13 +70,16 @@ def _order_fields(p: Column) -> list[Column]:
             p["status"].alias("status")]
 
 
+def typed_orders(raw: DataFrame) -> DataFrame:
+    typed = typed_rows(raw, ORDER_CREATED,
+                       ["order_id", "order_ts", "customer_id", "sku", "quantity", "price", "status"],
+                       _order_fields)
+    return typed.withColumn("price_amount", scaled_decimal(F.col("price_units"), F.col("price_scale")))
+
+
 def stg_order_created(raw: DataFrame) -> DataFrame:
     """Silver orders: latest copy per event id, typed, with an exact price."""
-    latest = _typed(raw, ORDER_CREATED,
-                    ["order_id", "order_ts", "customer_id", "sku", "quantity", "price", "status"],
-                    _order_fields)
-    return latest.withColumn("price_amount", scaled_decimal(F.col("price_units"), F.col("price_scale"))
-                             ).select(*ORDER_COLUMNS)
+    return latest_copies(typed_orders(raw)).select(*ORDER_COLUMNS)
 
 
 def _catalog_fields(p: Column) -> list[Column]:
@@ -79,12 +87,15 @@ def _catalog_fields(p: Column) -> list[Column]:
     return [p[c].alias(c) for c in text] + [to_rounded_long(p["print_run"]).alias("print_run")]
 
 
+def typed_catalog(raw: DataFrame) -> DataFrame:
+    return typed_rows(raw, CARD_CATALOG_ENTRY_INSERTED,
+                      ["sku", "card_name", "sport", "player_name", "team_name", "parallel", "print_run"],
+                      _catalog_fields)
+
+
 def stg_card_catalog_entry_inserted(raw: DataFrame) -> DataFrame:
     """Silver catalog entries: latest copy per event id with card attributes as given."""
-    latest = _typed(raw, CARD_CATALOG_ENTRY_INSERTED,
-                    ["sku", "card_name", "sport", "player_name", "team_name", "parallel", "print_run"],
-                    _catalog_fields)
-    return latest.select(*CATALOG_COLUMNS)
+    return latest_copies(typed_catalog(raw)).select(*CATALOG_COLUMNS)
 
 
 def _batch_fields(p: Column) -> list[Column]:
@@ -96,14 +107,17 @@ def _batch_fields(p: Column) -> list[Column]:
             to_rounded_long(rate["scale"]).alias("defect_rate_scale")]
 
 
+def typed_batches(raw: DataFrame) -> DataFrame:
+    typed = typed_rows(raw, MANUFACTURING_BATCH,
+                       ["batch_id", "sku", "production_date", "quantity_produced", "defect_rate_estimate"],
+                       _batch_fields)
+    return typed.withColumn("defect_rate_estimate",
+                            scaled_decimal(F.col("defect_rate_units"), F.col("defect_rate_scale")))
+
+
 def stg_manufacturing_batch(raw: DataFrame) -> DataFrame:
     """Silver batches: latest copy per event id with an exact defect rate."""
-    latest = _typed(raw, MANUFACTURING_BATCH,
-                    ["batch_id", "sku", "production_date", "quantity_produced", "defect_rate_estimate"],
-                    _batch_fields)
-    return (latest.withColumn("defect_rate_estimate",
-                              scaled_decimal(F.col("defect_rate_units"), F.col("defect_rate_scale")))
-            .select(*BATCH_COLUMNS))
+    return latest_copies(typed_batches(raw)).select(*BATCH_COLUMNS)
 
 
 # Reference SQL (DuckDB) stating what each silver model returns over a view

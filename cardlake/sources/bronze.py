@@ -23,11 +23,18 @@ MAX_RECORDS_PER_FILE = 1_000_000
 
 
 def canonical_line(event_id: Column, source: Column, event_type: Column, payload_json: Column,
-                   inserted_at_text: Column, ingested_at_text: Column) -> Column:
-    """One canonical event as a JSON object; the payload is nested JSON."""
-    return F.to_json(F.struct(event_id.alias("event_id"), source.alias("source"),
-                              event_type.alias("event_type"), F.try_parse_json(payload_json).alias("payload"),
-                              inserted_at_text.alias("inserted_at"), ingested_at_text.alias("ingested_at")))
+                   inserted_at_text: Column, ingested_at_text: Column,
+                   lineage: dict[str, Column] | None = None) -> Column:
+    """One canonical event as a JSON object; the payload is nested JSON.
+
+    ``lineage`` adds delivery fields (such as batch id and position) after the
+    six envelope fields; loading into raw ignores them.
+    """
+    fields = [event_id.alias("event_id"), source.alias("source"), event_type.alias("event_type"),
+              F.try_parse_json(payload_json).alias("payload"), inserted_at_text.alias("inserted_at"),
+              ingested_at_text.alias("ingested_at")]
+    fields += [value.alias(name) for name, value in (lineage or {}).items()]
+    return F.to_json(F.struct(*fields))
 
 
 def write_bronze(events: DataFrame, root: str, ingested_at: Column) -> None:
