@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import gold, ingest, metrics, monitoring, quality, raw_load, reports
+from cardlake.plans import forecasting, gold, ingest, metrics, monitoring, quality, raw_load, reports, runs
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
 from cardlake.session import run_folder
@@ -342,3 +342,34 @@ def backfill_journal(spark: SparkSession, tables_dir: str, since=None, until=Non
     root = f"{run_folder(spark, 'bronze')}/{BRONZE_PREFIX}"
     return journal.backfill_journal(read_table(spark, tables_dir, JOURNAL_EVENTS), root, since, until,
                                     ingested_at=ingest.run_clock())
+
+
+# Runs, as-of enrichment and predictions ----------------------------------------
+
+def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild and publish silver and gold from raw; row count per table."""
+    published = runs.publish_marts(raw_events(spark, tables_dir), run_folder(spark, "marts"))
+    return published.counts
+
+
+def transform_and_test_run(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    return runs.transform_and_test_run(raw_events(spark, tables_dir), run_folder(spark, "nightly"), now)
+
+
+def orders_with_card_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return reports.orders_with_card_as_of(m.stg_order_created, m.dim_card_history)
+
+
+def defect_rate_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return forecasting.defect_rate_prediction(models(spark, tables_dir).stg_manufacturing_batch)
+
+
+def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return forecasting.demand_forecast(m.fct_orders, m.dim_card)
+
+
+def statistical_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return forecasting.statistical_anomalies(m.raw, m.fct_orders, m.fct_batch_performance)

@@ -2,46 +2,56 @@
 
 ``Models(raw)`` gives every model as a lazy plan; reports compose them and
 Catalyst optimises the whole chain at once.  Nothing is computed until an
-action runs.
+action runs.  ``tables`` substitutes already published tables for some
+models (for instance the silver tables a run has just written), so later
+models and checks read those instead of recomputing them.
 """
 
 from __future__ import annotations
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame
 
 from cardlake.plans import gold, silver
 
+SILVER_MODELS = ["stg_order_created", "stg_card_catalog_entry_inserted", "stg_manufacturing_batch"]
+GOLD_MODELS = ["dim_card", "fct_orders", "fct_batch_performance"]
+
 
 class Models:
-    def __init__(self, raw: DataFrame):
+    def __init__(self, raw: DataFrame, tables: dict[str, DataFrame] | None = None):
         self.raw = raw
+        self._tables = dict(tables or {})
+
+    def _model(self, name: str, build) -> DataFrame:
+        if name not in self._tables:
+            self._tables[name] = build()
+        return self._tables[name]
 
-    @cached_property
+    @property
     def stg_order_created(self) -> DataFrame:
-        return silver.stg_order_created(self.raw)
+        return self._model("stg_order_created", lambda: silver.stg_order_created(self.raw))
 
-    @cached_property
+    @property
     def stg_card_catalog_entry_inserted(self) -> DataFrame:
-        return silver.stg_card_catalog_entry_inserted(self.raw)
+        return self._model("stg_card_catalog_entry_inserted",
+                           lambda: silver.stg_card_catalog_entry_inserted(self.raw))
 
-    @cached_property
+    @property
     def stg_manufacturing_batch(self) -> DataFrame:
-        return silver.stg_manufacturing_batch(self.raw)
+        return self._model("stg_manufacturing_batch", lambda: silver.stg_manufacturing_batch(self.raw))
 
-    @cached_property
+    @property
     def dim_card(self) -> DataFrame:
-        return gold.dim_card(self.stg_card_catalog_entry_inserted)
+        return self._model("dim_card", lambda: gold.dim_card(self.stg_card_catalog_entry_inserted))
 
-    @cached_property
+    @property
     def fct_orders(self) -> DataFrame:
-        return gold.fct_orders(self.stg_order_created)
+        return self._model("fct_orders", lambda: gold.fct_orders(self.stg_order_created))
 
-    @cached_property
+    @property
     def fct_batch_performance(self) -> DataFrame:
-        return gold.fct_batch_performance(self.stg_manufacturing_batch)
+        return self._model("fct_batch_performance", lambda: gold.fct_batch_performance(self.stg_manufacturing_batch))
 
-    @cached_property
+    @property
     def dim_card_history(self) -> DataFrame:
-        return gold.dim_card_history(self.stg_card_catalog_entry_inserted)
+        return self._model("dim_card_history", lambda: gold.dim_card_history(self.stg_card_catalog_entry_inserted))

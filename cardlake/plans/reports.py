@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cardlake.functions.numeric import TOTAL_TYPE
+from cardlake.functions.numeric import TOTAL_TYPE, exact_product
 from cardlake.functions.times import utc_date
 from cardlake.operators.rolling import deviation_anomalies
 from cardlake.plans.gold import CARD_ATTRIBUTES, with_models
@@ -271,3 +271,31 @@ r AS (SELECT *, AVG(avg_rate) OVER (PARTITION BY sku ORDER BY production_date
 SELECT sku, production_date, avg_rate, rolling_avg FROM r
 WHERE rolling_avg > 0 AND abs(avg_rate - rolling_avg) / rolling_avg > 0.5
 """)
+
+
+def orders_with_card_as_of(orders_silver: DataFrame, history: DataFrame) -> DataFrame:
+    """Each silver order with the card version valid at its order time.
+
+    An equi-join on SKU with the interval test as a join condition: each
+    order matches at most one version because a SKU's intervals do not
+    overlap.  Adaptive execution splits a SKU holding many orders across
+    tasks (skew join) and broadcasts the version table when it is small.
+    """
+    o = orders_silver.alias("o")
+    h = history.alias("h")
+    cond = ((F.col("o.sku") == F.col("h.sku")) & (F.col("h.valid_from") <= F.col("o.order_ts"))
+            & (F.col("h.valid_to").isNull() | (F.col("o.order_ts") < F.col("h.valid_to"))))
+    return o.join(h, cond, "left").select(
+        "o.event_id", "o.order_id", "o.order_ts", "o.sku", "o.quantity",
+        exact_product(F.col("o.price_amount"), F.col("o.quantity")).alias("order_total"),
+        F.col("h.valid_from").alias("card_valid_from"),
+        "h.player_name", "h.team_name", "h.sport", "h.parallel")
+
+
+ORDERS_WITH_CARD_AS_OF_SQL = with_models("""
+SELECT o.event_id, o.order_id, o.order_ts, o.sku, o.quantity,
+       CAST(CAST(o.price_amount AS DECIMAL(38,9)) * CAST(o.quantity AS DECIMAL(38,0)) AS DECIMAL(38,9)) AS order_total,
+       h.valid_from AS card_valid_from, h.player_name, h.team_name, h.sport, h.parallel
+FROM stg_order_created o LEFT JOIN dim_card_history h
+  ON o.sku = h.sku AND h.valid_from <= o.order_ts AND (h.valid_to IS NULL OR o.order_ts < h.valid_to)
+""")
