@@ -60,8 +60,8 @@ def read_bronze_files(spark, root: str) -> DataFrame:
     exact however Spark assigns files to tasks.  Bronze files are bounded by
     the writer's records-per-file limit.
     """
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .text(root).select(F.input_file_name().alias("file_path"), "value"))
+    files = (spark.read.option("recursiveFileLookup", "true")
+             .text(root, wholetext=True).select(F.input_file_name().alias("file_path"), "value"))
     body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
     lines = files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
     return lines.select("file_path", (F.col("i") + 1).cast("int").alias("line_number"), "line")
@@ -85,22 +85,22 @@ def line_report(lines: DataFrame) -> DataFrame:
     return lines.agg(F.count_if(ok).alias("lines_loaded"), F.count_if(~ok).alias("lines_skipped"))
 
 
-def _field(entries: Column, name: str) -> Column:
-    """The value of top-level key ``name`` matched ignoring case (last match wins)."""
-    matches = F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(name))
-    return F.try_element_at(matches, F.lit(-1))["value"]
+def _field(obj: Column, name: str) -> Column:
+    """The value of top-level key ``name`` matched ignoring case; the exactly
+    lower-case key wins when a record has several spellings."""
+    matches = F.filter(F.map_entries(obj), lambda e: F.lower(e["key"]) == F.lit(name))
+    return F.coalesce(F.try_element_at(obj, F.lit(name)), F.try_element_at(matches, F.lit(-1))["value"])
 
 
 def load_raw(records: DataFrame) -> DataFrame:
     """Map each record's top-level keys, ignoring case, onto the raw columns."""
     obj = F.try_variant_get(F.try_parse_json(F.col("record")), "$", "map<string,variant>")
-    entries = F.map_entries(obj)
 
     def text(name: str) -> Column:
-        value = _field(entries, name)
+        value = _field(obj, name)
         return F.when(F.schema_of_variant(value) != F.lit("VOID"), variant_text(value))
 
-    payload = _field(entries, "payload")
+    payload = _field(obj, "payload")
     return records.select(
         "file_path", "line_number", "element",
         text("event_id").alias("event_id"), text("source").alias("source"),

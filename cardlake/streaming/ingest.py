@@ -64,8 +64,8 @@ def read_landed_lines(spark: SparkSession, bronze_root: str) -> DataFrame:
 
 def bronze_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed bronze files as a stream, one row per whole file."""
-    return (spark.readStream.option("wholetext", "true").option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").text(folder)
+    return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
+            .option("recursiveFileLookup", "true").text(folder, wholetext=True)
             .select(F.input_file_name().alias("file_path"), "value"))
 
 
