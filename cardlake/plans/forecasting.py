@@ -5,9 +5,9 @@
   rarely has enough history, so the prediction is the SKU's median rate
   shrunk towards its card category's median (the category is the SKU's
   leading code, e.g. ``CRD-BSK``), falling back to the overall median.
-* ``demand_forecast``: daily units per sport for the coming weeks, as the
-  mean of the same weekday over recent weeks (daily volume has a weekly
-  cycle), with the spread of those weeks as an interval.
+* ``demand_forecast``: daily units per sport for the coming weeks; per
+  sport the long-run mean, the recent level or the recent level times a
+  weekday index (daily volume has a weekly cycle), chosen by backtest.
 * ``statistical_anomalies``: z-scores of daily event volume, revenue and
   mean defect rate against the mean and standard deviation of the previous
   observed days, instead of a fixed fifty-percent rule.
@@ -26,6 +26,10 @@ from pyspark.sql import functions as F
 from cardlake.functions.times import utc_date
 
 SHRINKAGE = 50
+METHODS = ["history", "level", "seasonal"]
+# A method replaces the long-run mean only when its backtest error is this
+# much lower, so noise in a short backtest does not pick a worse method.
+SWITCH_MARGIN = 0.10
 MEDIAN_ACCURACY = 10000
 
 
@@ -75,33 +79,86 @@ def daily_units_by_sport(orders: DataFrame, dim: DataFrame) -> DataFrame:
             .agg(F.sum("units").cast("bigint").alias("units")))
 
 
+def _calendar(daily: DataFrame, first, last) -> DataFrame:
+    """The days from ``first`` to ``last`` (one row per calendar day)."""
+    return (daily.agg(F.min("order_date").alias("d")).select(F.explode(F.sequence(first, last)).alias("day"))
+            .withColumn("weekday", F.dayofweek("day")))
+
+
+def _method_forecasts(daily: DataFrame, last, horizon_days: int, weeks: int) -> DataFrame:
+    """The candidate forecasts per sport and day after ``last``, fitted on
+    days up to ``last`` (a day without orders counts as zero):
+
+    * ``history``: the mean daily units over all history;
+    * ``level``: the mean daily units of the last ``weeks`` weeks;
+    * ``seasonal``: that level times the sport's weekday index over all
+      history (mean units on that weekday over mean units per day).
+    """
+    history = daily.where(F.col("order_date") <= last)
+    first = history.agg(F.min("order_date")).scalar()
+    days = _calendar(history, first, last)
+    day_count = days.agg(F.count(F.lit(1))).scalar()
+    weekday_days = days.groupBy("weekday").agg(F.count(F.lit(1)).alias("weekday_days"))
+    recent_from = F.date_sub(last, 7 * weeks)
+    totals = history.groupBy("sport").agg(
+        F.sum("units").alias("total"),
+        F.sum(F.when(F.col("order_date") > recent_from, F.col("units"))).alias("recent"))
+    by_weekday = (history.groupBy("sport", F.dayofweek("order_date").alias("weekday"))
+                  .agg(F.sum("units").alias("weekday_units")))
+    horizon = (totals.select("*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
+                             .alias("forecast_date"))
+               .withColumn("weekday", F.dayofweek("forecast_date"))
+               .join(weekday_days, "weekday"))
+    level = F.coalesce(F.col("recent"), F.lit(0)) / F.lit(7.0 * weeks)
+    index = F.try_divide(F.coalesce(F.col("weekday_units"), F.lit(0)) / F.col("weekday_days"),
+                         F.col("total") / day_count)
+    joined = _join_null_safe(horizon, by_weekday, ["sport", "weekday"], "left")
+    overall = F.col("total") / day_count
+    return joined.select("sport", "forecast_date", level.alias("level"), overall.alias("history"),
+                         (level * F.coalesce(index, F.lit(1.0))).alias("seasonal"))
+
+
+def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join on ``keys`` treating NULL as a value (the NULL sport is a group)."""
+    r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
+    return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
+
+
 def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
-                    weeks: int = 4) -> DataFrame:
+                    weeks: int = 4, folds: int = 3) -> DataFrame:
     """Forecast daily units per sport for ``horizon_days`` after the last order day.
 
-    For each sport and weekday the forecast is the mean of that weekday's
-    units over the last ``weeks`` weeks of history, a day without orders
-    counting as zero; ``low`` and ``high`` are that mean minus and plus one
-    standard deviation, floored at zero.  Sums and sums of squares per
-    weekday give both without filling in a calendar.
+    Three methods are fitted (see ``_method_forecasts``).  Each sport keeps
+    the long-run mean unless another method's mean absolute error is lower
+    by ``SWITCH_MARGIN`` over ``folds`` rolling backtests, each fitted on the
+    history before a ``horizon_days`` window and scored on that window.
+    Sparse sports keep the steady long-run mean; busy ones with a weekly
+    cycle get the seasonal forecast.  Output: ``sport, forecast_date,
+    forecast_units, method``.
     """
     daily = daily_units_by_sport(orders, dim)
     last = daily.agg(F.max("order_date")).scalar()
-    recent = daily.where(F.col("order_date") > F.date_sub(last, 7 * weeks))
-    n = float(weeks)
-    profile = recent.groupBy("sport", F.dayofweek("order_date").alias("weekday")).agg(
-        (F.sum("units") / F.lit(n)).alias("mean_units"),
-        F.sum(F.col("units").cast("double") * F.col("units")).alias("sum_sq"))
-    variance = (F.col("sum_sq") - F.lit(n) * F.col("mean_units") * F.col("mean_units")) / F.lit(n - 1)
-    profile = profile.withColumn("sd_units", F.sqrt(F.greatest(variance, F.lit(0.0))))
-    future = (daily.agg(F.max("order_date").alias("last_date"))
-              .select(F.explode(F.sequence(F.date_add("last_date", 1), F.date_add("last_date", horizon_days)))
-                      .alias("forecast_date"))
-              .withColumn("weekday", F.dayofweek("forecast_date")))
-    return (profile.join(future, "weekday")
-            .select("sport", "forecast_date", F.col("mean_units").alias("forecast_units"),
-                    F.greatest(F.col("mean_units") - F.col("sd_units"), F.lit(0.0)).alias("low"),
-                    (F.col("mean_units") + F.col("sd_units")).alias("high")))
+    actual = daily.select("sport", F.col("order_date").alias("forecast_date"), "units")
+    trials = []
+    for fold in range(1, folds + 1):
+        end = F.date_sub(last, horizon_days * fold)
+        trial = _method_forecasts(daily.where(F.col("order_date") <= end), end, horizon_days, weeks)
+        trials.append(_join_null_safe(trial, actual, ["sport", "forecast_date"], "left"))
+    scored = (reduce(DataFrame.unionByName, trials)
+              .withColumn("units", F.coalesce("units", F.lit(0)))
+              .groupBy("sport").agg(*[F.avg(F.abs(F.col("units") - F.col(m))).alias(m) for m in METHODS]))
+    rivals = F.least(*[F.col(m) for m in METHODS[1:]])
+    pick = F.when(~(rivals < F.col("history") * F.lit(1.0 - SWITCH_MARGIN)), "history")
+    for m in METHODS[1:]:
+        pick = pick.when(F.col(m) == rivals, m)
+    choice = scored.select("sport", pick.alias("method"))
+    final = _method_forecasts(daily, last, horizon_days, weeks)
+    chosen = _join_null_safe(final, choice, ["sport"], "left").withColumn(
+        "method", F.coalesce("method", F.lit("history")))
+    value = F.when(F.col("method") == "seasonal", F.col("seasonal")).when(
+        F.col("method") == "level", F.col("level")).otherwise(F.col("history"))
+    return chosen.select("sport", "forecast_date", value.alias("forecast_units"), "method")
 
 
 def _zscores(series: DataFrame, metric: str, lookback: int, min_history: int, threshold: float) -> DataFrame:
