@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.times import utc_date
+from cardlake.session import checkpoint_root
 
 SHRINKAGE = 50
 METHODS = ["history", "level", "seasonal"]
@@ -137,7 +138,10 @@ def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
     cycle get the seasonal forecast.  Output: ``sport, forecast_date,
     forecast_units, method``.
     """
-    daily = daily_units_by_sport(orders, dim)
+    checkpoint_root(orders.sparkSession)
+    # One row per sport and day: small, and read by every backtest, so it is
+    # computed once and written to the checkpoint folder.
+    daily = daily_units_by_sport(orders, dim).checkpoint()
     last = daily.agg(F.max("order_date")).scalar()
     actual = daily.select("sport", F.col("order_date").alias("forecast_date"), "units")
     trials = []
