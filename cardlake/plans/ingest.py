@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.functions.binary import decode_base64, encode_base64, utf8_text
@@ -165,8 +165,10 @@ def land_messages(batches: DataFrame, root: str, prefix: str, now=None, ingested
     run_id = run_id or uuid.uuid4().hex
     clock = now_column(ingested_at)
     events = canonicalize_messages(batches, now, run_id)
+    written = Observation("landed")
     clean = prefix.strip("/")
-    write_bronze(events, f"{root.rstrip('/')}/{clean}" if clean else root, clock)
+    write_bronze(events.observe(written, F.count(F.lit(1)).alias("records")),
+                 f"{root.rstrip('/')}/{clean}" if clean else root, clock)
     landed = events.select(*CANONICAL_COLUMNS, iso_utc_text(clock).alias("ingested_at"),
                            bronze_folder(prefix, F.col("source"), F.col("event_type"), clock).alias("bronze_path"))
-    return Landed(landed, landed.count())
+    return Landed(landed, written.get["records"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
 from cardlake.sources import bronze
 
@@ -19,8 +19,8 @@ class Loaded:
 def load_lines_to_raw(lines: DataFrame, path: str, mode: str = "overwrite") -> Loaded:
     """Parse lines into records, map them onto raw columns, write the raw table
     partitioned by type and day, and report lines loaded and skipped."""
-    records = bronze.load_raw(bronze.read_bronze(lines))
+    counts = Observation("bronze_lines")
+    records = bronze.load_raw(bronze.read_bronze(lines, counts))
     bronze.write_raw(records, path, mode)
-    counts = bronze.line_report(lines).first()
     table = bronze.read_raw(lines.sparkSession, path)
-    return Loaded(table, counts["lines_loaded"], counts["lines_skipped"])
+    return Loaded(table, counts.get["lines_loaded"], counts.get["lines_skipped"])

@@ -67,11 +67,17 @@ def read_bronze_files(spark, root: str) -> DataFrame:
     return lines.select("file_path", (F.col("i") + 1).cast("int").alias("line_number"), "line")
 
 
-def read_bronze(lines: DataFrame) -> DataFrame:
+def read_bronze(lines: DataFrame, observation=None) -> DataFrame:
     """One record per JSON element of each line: ``file_path, line_number,
     element, record``.  A top-level array gives one record per element; empty,
-    blank or malformed lines give none."""
-    valid = lines.where(is_single_json_value(F.col("line")))
+    blank or malformed lines give none.  With ``observation`` (a Spark
+    ``Observation``) the numbers of lines loaded and skipped are collected in
+    the same pass as whatever action runs the plan."""
+    flagged = lines.withColumn("__ok", is_single_json_value(F.col("line")))
+    if observation is not None:
+        flagged = flagged.observe(observation, F.count_if(F.col("__ok")).alias("lines_loaded"),
+                                  F.count_if(~F.col("__ok")).alias("lines_skipped"))
+    valid = flagged.where(F.col("__ok")).drop("__ok")
     value = F.try_parse_json(F.col("line"))
     elements = F.coalesce(F.try_variant_get(value, "$", "array<variant>"), F.array(value))
     exploded = valid.select("file_path", "line_number", F.posexplode(elements).alias("element", "v"))
@@ -112,19 +118,20 @@ def load_raw(records: DataFrame) -> DataFrame:
 def write_raw(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Write raw events partitioned by type and UTC day, sorted by time.
 
-    Range partitioning on (type, day, inserted_at) samples the data for
-    boundaries, so a type or day holding most rows is split across several
-    tasks and files instead of landing in one.  The partition folders are
-    ``type=`` and ``day=``; ``event_type`` itself stays a data column so its
-    exact value (including NULL versus empty) survives the round trip.
+    Rows are sorted within each task by (type, day, inserted_at) and written
+    without a shuffle: each task writes one sorted file per type and day it
+    holds, so a type or day with most of the rows is spread over as many
+    tasks as its input, and no sampling pass re-reads the input.  The
+    partition folders are ``type=`` and ``day=``; ``event_type`` itself stays
+    a data column so its exact value (including NULL versus empty) survives
+    the round trip.
     """
     laid_out = (raw.select(*RAW_COLUMNS)
                 .withColumn("type", F.col("event_type"))
                 .withColumn("day", F.to_date("inserted_at")))
-    parts = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (laid_out.repartitionByRange(parts, "type", "day", "inserted_at")
-     .sortWithinPartitions("type", "day", "inserted_at")
-     .write.mode(mode).partitionBy("type", "day").parquet(path))
+    (laid_out.sortWithinPartitions("type", "day", "inserted_at")
+     .write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+     .partitionBy("type", "day").parquet(path))
 
 
 def read_raw(spark, path: str) -> DataFrame:

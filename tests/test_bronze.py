@@ -95,6 +95,8 @@ def test_raw_table_round_trip(spark, sf0001, scratch_dir):
     expect = bronze.load_raw(bronze.read_bronze(lines)).select(*bronze.RAW_COLUMNS)
     back = loaded.table.select(*bronze.RAW_COLUMNS)
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(map(tuple, expect.collect()), key=repr)
+    report = bronze.line_report(lines).first()
+    assert (loaded.lines_loaded, loaded.lines_skipped) == (report.lines_loaded, report.lines_skipped)
     folders = [p for p in os.listdir(f"{scratch_dir}/raw") if p.startswith("type=")]
     assert folders and all(os.listdir(f"{scratch_dir}/raw/{p}")[0].startswith("day=") for p in folders)
 

@@ -47,6 +47,7 @@ CASES = {
     "unrouted_event_types": monitoring.UNROUTED_EVENT_TYPES_SQL,
     "payload_schema_drift": monitoring.PAYLOAD_SCHEMA_DRIFT_SQL,
     "reconcile_counts": monitoring.RECONCILE_COUNTS_SQL,
+    "quarantine_invalid_events": monitoring.QUARANTINE_INVALID_EVENTS_SQL,
     "window_alarms": metrics.WINDOW_ALARMS_SQL,
 }
 
