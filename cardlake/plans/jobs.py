@@ -180,11 +180,11 @@ def orphan_fact_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def not_null_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.not_null_failures(models(spark, tables_dir))
+    return quality.not_null_failures(models(spark, tables_dir).checkpointed())
 
 
 def duplicate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.duplicate_keys(models(spark, tables_dir))
+    return quality.duplicate_keys(models(spark, tables_dir).checkpointed())
 
 
 def unaccepted_status_values(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +201,7 @@ def defect_rate_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
     """All 24 declared tests; with ``fail_on_error`` a failing test raises."""
-    report = quality.quality_report(models(spark, tables_dir))
+    report = quality.quality_report(models(spark, tables_dir).checkpointed())
     if fail_on_error:
         quality.enforce(report)
     return report

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardlake.plans import gold, silver
+from cardlake.session import checkpoint_root
 
 SILVER_MODELS = ["stg_order_created", "stg_card_catalog_entry_inserted", "stg_manufacturing_batch"]
 GOLD_MODELS = ["dim_card", "fct_orders", "fct_batch_performance"]
@@ -55,3 +56,14 @@ class Models:
     @property
     def dim_card_history(self) -> DataFrame:
         return self._model("dim_card_history", lambda: gold.dim_card_history(self.stg_card_catalog_entry_inserted))
+
+    def checkpointed(self) -> "Models":
+        """The silver and gold models computed once and written to the
+        checkpoint folder, for jobs that read each model many times (Spark
+        does not share work between differently pruned copies of a plan)."""
+        checkpoint_root(self.raw.sparkSession)
+        tables = {name: getattr(self, name).checkpoint() for name in SILVER_MODELS}
+        built = Models(self.raw, tables)
+        for name in GOLD_MODELS:
+            tables[name] = getattr(built, name).checkpoint()
+        return Models(self.raw, tables)

@@ -125,7 +125,10 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
     """Active customers per first-order month cohort and month offset.
 
     Each cohort gets every offset from 0 to the last month in which one of its
-    customers ordered; months without activity show 0 active customers.
+    customers ordered; months without activity show 0 active customers.  The
+    gaps are filled from the active months themselves (each active month
+    emits the empty offsets up to the next active one), so the counts are
+    computed once and never joined back.
     """
     months = (orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
               .select("customer_id", F.trunc(F.to_date("order_ts"), "month").alias("month"))
@@ -136,15 +139,19 @@ def customer_cohort_retention(orders: DataFrame) -> DataFrame:
                             F.months_between("month", "cohort_month").cast("int")))
     active = activity.groupBy("cohort_month", "month_offset").agg(
         F.count(F.lit(1)).alias("active_customers"))
-    cohorts = active.groupBy("cohort_month").agg(
-        F.max(F.when(F.col("month_offset") == 0, F.col("active_customers"))).alias("cohort_size"),
-        F.max("month_offset").alias("last_offset"))
-    grid = cohorts.select("cohort_month", "cohort_size",
-                          F.explode(F.sequence(F.lit(0), F.col("last_offset"))).alias("month_offset"))
-    return (grid.join(active, on=["cohort_month", "month_offset"], how="left")
-            .select("cohort_month", "month_offset",
-                    F.coalesce("active_customers", F.lit(0)).cast("bigint").alias("active_customers"),
-                    F.col("cohort_size").cast("bigint").alias("cohort_size")))
+    cohort = Window.partitionBy("cohort_month")
+    following = F.lead("month_offset").over(cohort.orderBy("month_offset"))
+    filled = (active
+              .withColumn("cohort_size", F.max(F.when(F.col("month_offset") == 0, F.col("active_customers")))
+                          .over(cohort))
+              .withColumn("offsets", F.sequence(F.col("month_offset"),
+                                                F.coalesce(following - 1, F.col("month_offset")))))
+    return filled.select(
+        "cohort_month", F.explode("offsets").alias("offset"), "month_offset", "active_customers", "cohort_size"
+    ).select("cohort_month", F.col("offset").alias("month_offset"),
+             F.when(F.col("offset") == F.col("month_offset"), F.col("active_customers"))
+             .otherwise(F.lit(0)).cast("bigint").alias("active_customers"),
+             F.col("cohort_size").cast("bigint").alias("cohort_size"))
 
 
 def revenue_anomaly(orders: DataFrame, threshold: float = 0.5, lookback: int = 7) -> DataFrame:
