@@ -47,10 +47,22 @@ def dedupe_table(root: str) -> KeyedChangelog:
     return KeyedChangelog(root, ["event_type", "event_id"], "inserted_at", RANK_COLUMNS)
 
 
+COMPACT_EVERY = 50
+
+
+def merge_and_compact(table: KeyedChangelog, rows: DataFrame, epoch: int, schema,
+                      compact_every: int = COMPACT_EVERY) -> None:
+    """Merge a batch as version ``epoch``; every ``compact_every`` batches fold
+    the versions into a base."""
+    table.merge(rows, epoch)
+    if compact_every and (epoch + 1) % compact_every == 0:
+        table.compact(rows.sparkSession, schema)
+
+
 def dedupe_batch(table: KeyedChangelog):
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(*[f.name for f in RAW_EVENT_SCHEMA.fields], F.md5("payload").alias(silver.DIGEST))
-        table.merge(rows, epoch)
+        merge_and_compact(table, rows, epoch, DEDUPE_SCHEMA)
     return handle
 
 
@@ -88,7 +100,7 @@ def order_fact_rows(raw: DataFrame) -> DataFrame:
 
 def order_fact_batch(table: KeyedChangelog):
     def handle(batch: DataFrame, epoch: int) -> None:
-        table.merge(order_fact_rows(batch), epoch)
+        merge_and_compact(table, order_fact_rows(batch), epoch, ORDER_FACT_SCHEMA)
     return handle
 
 

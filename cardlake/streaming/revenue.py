@@ -104,6 +104,26 @@ def best_copy_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd
         yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
 
 
+def best_copies_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Keep the best copy per event id within one input partition.
+
+    A stateless pre-reduction before the keyed state update: a redelivery
+    storm of one event id then reaches its state task as at most one row
+    per input partition instead of every copy.
+    """
+    warnings.simplefilter("ignore", FutureWarning)
+    frames = [pdf for pdf in batches if len(pdf)]
+    if not frames:
+        return
+    pdf = pd.concat(frames, ignore_index=True)
+    key = pd.Series([rank_key(_micros(a), _micros(b), c, d) for a, b, c, d in
+                     zip(pdf["inserted_at"], pdf["ingested_at"], pdf["payload_digest"], pdf["source"])],
+                    index=pdf.index)
+    pdf = pdf.assign(__rank=key, __id=pdf["event_id"].fillna("\x00null"))
+    best = pdf.sort_values("__rank").groupby("__id", sort=False).tail(1)
+    yield best.drop(columns=["__rank", "__id"])
+
+
 def window_deltas(raw_stream: DataFrame) -> DataFrame:
     """Stream of window deltas from a raw event stream.
 
@@ -114,7 +134,8 @@ def window_deltas(raw_stream: DataFrame) -> DataFrame:
     typed = silver.typed_orders(raw_stream)
     facts = typed.select("event_id", "inserted_at", "ingested_at", silver.DIGEST, "source", "order_ts",
                          "quantity", exact_product(F.col("price_amount"), F.col("quantity")).alias("order_total"))
-    return facts.groupBy("event_id").applyInPandasWithState(
+    reduced = facts.mapInPandas(best_copies_in_partition, facts.schema)
+    return reduced.groupBy("event_id").applyInPandasWithState(
         best_copy_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 
 

@@ -42,11 +42,14 @@ class IncrementalSilver:
         self.tables = {name: KeyedChangelog(f"{self.root}/{name}", ["event_id"], "inserted_at", silver.TIEBREAK)
                        for name in SCHEMAS}
 
-    def apply(self, raw_batch: DataFrame, version: int) -> None:
-        """Merge one arrival batch into all three tables as ``version``."""
+    def apply(self, raw_batch: DataFrame, version: int, compact_every: int = 50) -> None:
+        """Merge one arrival batch into all three tables as ``version``; every
+        ``compact_every`` versions fold the tables into a base."""
         for name, table in self.tables.items():
             rows = TYPERS[name](raw_batch).select(*[f.name for f in SCHEMAS[name].fields])
             table.merge(rows, version)
+            if compact_every and (version + 1) % compact_every == 0:
+                table.compact(raw_batch.sparkSession, SCHEMAS[name])
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The current silver table (``orders``, ``catalog`` or ``batches``)."""

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from cardlake.operators.dedupe import latest_per_key
 
 VERSION = "__version"
-_FOLDER = re.compile(r"^v=(\d+)-([0-9a-f]+)$")
+_FOLDER = re.compile(r"^(v|base)=(\d+)-([0-9a-f]+)$")
 
 
 def _fs(spark: SparkSession, path: str):
@@ -42,8 +42,7 @@ class VersionedTable:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
 
-    def committed(self, spark: SparkSession) -> dict[int, str]:
-        """Committed versions: number -> folder (one folder per number)."""
+    def _listing(self, spark: SparkSession, kind: str) -> dict[int, str]:
         fs, root = _fs(spark, self.root)
         if not fs.exists(root):
             return {}
@@ -51,13 +50,21 @@ class VersionedTable:
         for status in fs.listStatus(root):
             name = status.getPath().getName()
             match = _FOLDER.match(name)
-            if not match or not status.isDirectory():
+            if not match or match.group(1) != kind or not status.isDirectory():
                 continue
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
             if fs.exists(marker):
-                found.setdefault(int(match.group(1)), f"{self.root}/{name}")
+                found.setdefault(int(match.group(2)), f"{self.root}/{name}")
         return dict(sorted(found.items()))
 
+    def committed(self, spark: SparkSession) -> dict[int, str]:
+        """Committed versions: number -> folder (one folder per number)."""
+        return self._listing(spark, "v")
+
+    def bases(self, spark: SparkSession) -> dict[int, str]:
+        """Committed compacted bases: the version they include up to -> folder."""
+        return self._listing(spark, "base")
+
     def write_version(self, df: DataFrame, version: int, partition_by: Sequence[str] = ()) -> bool:
         """Write ``df`` as version ``version``; False when it was already committed."""
         spark = df.sparkSession
@@ -71,12 +78,18 @@ class VersionedTable:
         return True
 
     def read(self, spark: SparkSession, schema, upto: int | None = None) -> DataFrame:
-        """All committed versions up to ``upto`` in one scan, with a ``__version`` column."""
-        folders = [f for n, f in self.committed(spark).items() if upto is None or n <= upto]
+        """The newest compacted base at or below ``upto`` and every committed
+        version after it, in one scan, with a ``__version`` column."""
+        bases = [n for n in self.bases(spark) if upto is None or n <= upto]
+        start = max(bases) if bases else None
+        folders = [f for n, f in self.committed(spark).items()
+                   if (upto is None or n <= upto) and (start is None or n > start)]
+        if start is not None:
+            folders.insert(0, self.bases(spark)[start])
         if not folders:
             return spark.createDataFrame([], schema).withColumn(VERSION, F.lit(0).cast("long"))
         rows = spark.read.schema(schema).parquet(*folders)
-        version = F.regexp_extract(F.col("_metadata.file_path"), r"/v=(\d+)-[0-9a-f]+/", 1)
+        version = F.regexp_extract(F.col("_metadata.file_path"), r"/(?:v|base)=(\d+)-[0-9a-f]+/", 1)
         return rows.withColumn(VERSION, version.cast("long"))
 
     def latest_version(self, spark: SparkSession) -> int | None:
@@ -102,6 +115,16 @@ class KeyedChangelog(VersionedTable):
         versions = self.read(spark, schema, upto)
         return latest_per_key(versions, self.keys, self.ts, self.tiebreak).drop(VERSION)
 
+    def compact(self, spark: SparkSession, schema) -> bool:
+        """Write the merged table up to the newest version as a base, so later
+        reads start there; False when that base already exists."""
+        latest = self.latest_version(spark)
+        if latest is None or latest in self.bases(spark):
+            return False
+        merged = self.current(spark, schema, upto=latest)
+        merged.write.mode("errorifexists").parquet(f"{self.root}/base={latest:012d}-{uuid.uuid4().hex[:12]}")
+        return True
+
 
 class Snapshots(VersionedTable):
     """Each version is the whole table; the newest is current."""
