@@ -40,3 +40,13 @@ def backfill_journal(journal: DataFrame, bronze_root: str, since=None, until=Non
     records = backfill_records(journal, since, until)
     write_bronze(records, bronze_root, now_column(ingested_at))
     return records
+
+
+def read_journal_jdbc(spark, url: str, table: str, properties: dict[str, str],
+                      lower_id: int, upper_id: int, partitions: int) -> DataFrame:
+    """The journal table of a relational database, read in ``partitions``
+    parallel slices of ``journal_id``.  Filters applied to the result (such as
+    the backfill window on ``inserted_at``) are pushed into each slice's SQL
+    by Spark's JDBC source."""
+    return spark.read.jdbc(url, table, column="journal_id", lowerBound=lower_id, upperBound=upper_id,
+                           numPartitions=partitions, properties=properties)
