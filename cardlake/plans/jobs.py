@@ -201,7 +201,7 @@ def defect_rate_out_of_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, tables_dir: str, fail_on_error: bool = False) -> DataFrame:
     """All 24 declared tests; with ``fail_on_error`` a failing test raises."""
-    report = quality.quality_report(models(spark, tables_dir).checkpointed())
+    report = quality.quality_report(models(spark, tables_dir).checkpointed(gold=True))
     if fail_on_error:
         quality.enforce(report)
     return report

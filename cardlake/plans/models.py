@@ -57,13 +57,16 @@ class Models:
     def dim_card_history(self) -> DataFrame:
         return self._model("dim_card_history", lambda: gold.dim_card_history(self.stg_card_catalog_entry_inserted))
 
-    def checkpointed(self) -> "Models":
-        """The silver and gold models computed once and written to the
-        checkpoint folder, for jobs that read each model many times (Spark
-        does not share work between differently pruned copies of a plan)."""
+    def checkpointed(self, gold: bool = False) -> "Models":
+        """The silver models (and with ``gold`` the gold models) computed once
+        and written to the checkpoint folder, for jobs that read a model many
+        times: Spark does not share work between differently pruned copies of
+        one plan, so each reader would otherwise rescan raw.  The three silver
+        models come from one scan and one shuffle (``latest_routed``)."""
         checkpoint_root(self.raw.sparkSession)
-        tables = {name: getattr(self, name).checkpoint() for name in SILVER_MODELS}
-        built = Models(self.raw, tables)
-        for name in GOLD_MODELS:
-            tables[name] = getattr(built, name).checkpoint()
+        tables = silver.split_routed(silver.latest_routed(self.raw).checkpoint())
+        if gold:
+            built = Models(self.raw, dict(tables))
+            for name in GOLD_MODELS:
+                tables[name] = getattr(built, name).checkpoint()
         return Models(self.raw, tables)

@@ -24,13 +24,14 @@ class Published:
 def publish_marts(raw: DataFrame, root: str) -> Published:
     """Rebuild silver and gold in full from ``raw`` under ``root``.
 
-    Silver is materialised once and exposed as temporary views of the same
-    names; gold is built from it and overwritten.  Rebuilding from raw every
+    The three silver models are computed in one pass, written, and exposed as
+    temporary views of the same names; gold is built from them and
+    overwritten.  Rebuilding from raw every
     time is also how a replay or a rule change is applied.
     """
     spark = raw.sparkSession
     tables: dict[str, DataFrame] = {}
-    staged = Models(raw)
+    staged = Models(raw).checkpointed()
     for name in SILVER_MODELS:
         path = f"{root}/silver/{name}"
         getattr(staged, name).write.mode("overwrite").parquet(path)

@@ -52,7 +52,8 @@ def typed_rows(raw: DataFrame, event_type: str, fields: list[str], convert) -> D
     rows = raw.where(F.col("event_type") == F.lit(event_type))
     parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
                          object_fields(F.col("payload"), fields).alias("p"))
-    return parsed.select(*ENVELOPE, "ingested_at", DIGEST, *convert(F.col("p")))
+    fields = convert(F.col("p"))
+    return parsed.select(*ENVELOPE, "ingested_at", DIGEST, *[c.alias(n) for n, c in fields.items()])
 
 
 def latest_copies(typed: DataFrame) -> DataFrame:
@@ -60,14 +61,14 @@ def latest_copies(typed: DataFrame) -> DataFrame:
     return latest_per_key(typed, ["event_id"], "inserted_at", TIEBREAK)
 
 
-def _order_fields(p: Column) -> list[Column]:
+def _order_fields(p: Column) -> dict[str, Column]:
     price = object_fields(p["price"], ["units", "scale"])
-    return [p["order_id"].alias("order_id"), parse_instant(p["order_ts"]).alias("order_ts"),
-            p["customer_id"].alias("customer_id"), p["sku"].alias("sku"),
-            to_rounded_long(p["quantity"]).alias("quantity"),
-            to_rounded_long(price["units"]).alias("price_units"),
-            to_rounded_long(price["scale"]).alias("price_scale"),
-            p["status"].alias("status")]
+    return {"order_id": p["order_id"], "order_ts": parse_instant(p["order_ts"]),
+            "customer_id": p["customer_id"], "sku": p["sku"],
+            "quantity": to_rounded_long(p["quantity"]),
+            "price_units": to_rounded_long(price["units"]),
+            "price_scale": to_rounded_long(price["scale"]),
+            "status": p["status"]}
 
 
 def typed_orders(raw: DataFrame) -> DataFrame:
@@ -82,9 +83,9 @@ def stg_order_created(raw: DataFrame) -> DataFrame:
     return latest_copies(typed_orders(raw)).select(*ORDER_COLUMNS)
 
 
-def _catalog_fields(p: Column) -> list[Column]:
+def _catalog_fields(p: Column) -> dict[str, Column]:
     text = ["sku", "card_name", "sport", "player_name", "team_name", "parallel"]
-    return [p[c].alias(c) for c in text] + [to_rounded_long(p["print_run"]).alias("print_run")]
+    return {**{c: p[c] for c in text}, "print_run": to_rounded_long(p["print_run"])}
 
 
 def typed_catalog(raw: DataFrame) -> DataFrame:
@@ -98,13 +99,13 @@ def stg_card_catalog_entry_inserted(raw: DataFrame) -> DataFrame:
     return latest_copies(typed_catalog(raw)).select(*CATALOG_COLUMNS)
 
 
-def _batch_fields(p: Column) -> list[Column]:
+def _batch_fields(p: Column) -> dict[str, Column]:
     rate = object_fields(p["defect_rate_estimate"], ["units", "scale"])
-    return [p["batch_id"].alias("batch_id"), p["sku"].alias("sku"),
-            parse_date(p["production_date"]).alias("production_date"),
-            to_rounded_long(p["quantity_produced"]).alias("quantity_produced"),
-            to_rounded_long(rate["units"]).alias("defect_rate_units"),
-            to_rounded_long(rate["scale"]).alias("defect_rate_scale")]
+    return {"batch_id": p["batch_id"], "sku": p["sku"],
+            "production_date": parse_date(p["production_date"]),
+            "quantity_produced": to_rounded_long(p["quantity_produced"]),
+            "defect_rate_units": to_rounded_long(rate["units"]),
+            "defect_rate_scale": to_rounded_long(rate["scale"])}
 
 
 def typed_batches(raw: DataFrame) -> DataFrame:
@@ -120,6 +121,45 @@ def stg_manufacturing_batch(raw: DataFrame) -> DataFrame:
     return latest_copies(typed_batches(raw)).select(*BATCH_COLUMNS)
 
 
+# All three models in one pass ------------------------------------------------
+
+SILVER_TYPES = {"stg_order_created": ORDER_CREATED,
+                "stg_card_catalog_entry_inserted": CARD_CATALOG_ENTRY_INSERTED,
+                "stg_manufacturing_batch": MANUFACTURING_BATCH}
+SILVER_COLUMNS = {"stg_order_created": ORDER_COLUMNS,
+                  "stg_card_catalog_entry_inserted": CATALOG_COLUMNS,
+                  "stg_manufacturing_batch": BATCH_COLUMNS}
+ROUTED_FIELDS = ["order_id", "order_ts", "customer_id", "sku", "quantity", "price", "status", "card_name",
+                 "sport", "player_name", "team_name", "parallel", "print_run", "batch_id", "production_date",
+                 "quantity_produced", "defect_rate_estimate"]
+
+
+def _routed_fields(p: Column) -> list[Column]:
+    columns = {**_order_fields(p), **_catalog_fields(p), **_batch_fields(p)}
+    return [c.alias(n) for n, c in columns.items()]
+
+
+def latest_routed(raw: DataFrame) -> DataFrame:
+    """The latest copy of every routed event, all three types together: one
+    scan of raw, one payload parse per row and one shuffle on (event_type,
+    event_id), which is the same grouping as three per-type dedupes."""
+    rows = raw.where(F.col("event_type").isin(*ROUTED_TYPES))
+    parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
+                         object_fields(F.col("payload"), ROUTED_FIELDS).alias("p"))
+    typed = parsed.select(*ENVELOPE, "ingested_at", DIGEST, *_routed_fields(F.col("p")))
+    latest = latest_per_key(typed, ["event_type", "event_id"], "inserted_at", TIEBREAK)
+    return (latest
+            .withColumn("price_amount", scaled_decimal(F.col("price_units"), F.col("price_scale")))
+            .withColumn("defect_rate_estimate",
+                        scaled_decimal(F.col("defect_rate_units"), F.col("defect_rate_scale"))))
+
+
+def split_routed(latest: DataFrame) -> dict[str, DataFrame]:
+    """The three silver models from ``latest_routed`` (ideally materialised)."""
+    return {name: latest.where(F.col("event_type") == F.lit(event_type)).select(*SILVER_COLUMNS[name])
+            for name, event_type in SILVER_TYPES.items()}
+
+
 # Reference SQL (DuckDB) stating what each silver model returns over a view
 # named raw_events.  Used by the tests as an independent statement of the rules.
 _LATEST_FIRST_SQL = ("inserted_at DESC NULLS FIRST, ingested_at DESC NULLS LAST, "

@@ -143,3 +143,13 @@ def test_models_keep_reference_columns(spark, sf0001):
     assert m.fct_orders.columns == gold.FCT_ORDERS_COLUMNS
     assert m.dim_card.columns == gold.DIM_CARD_COLUMNS
     assert dict(m.fct_orders.dtypes)["order_total"] == "decimal(38,9)"
+
+
+def test_one_pass_silver_equals_per_type_models(spark, odd_dir):
+    from cardlake.plans import jobs
+    from tests.helpers import normalized
+    m = jobs.models(spark, odd_dir)
+    together = silver.split_routed(silver.latest_routed(m.raw))
+    for name in ("stg_order_created", "stg_card_catalog_entry_inserted", "stg_manufacturing_batch"):
+        assert together[name].columns == getattr(m, name).columns
+        assert normalized(map(tuple, together[name].collect())) == normalized(map(tuple, getattr(m, name).collect()))
