@@ -11,15 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cardlake.plans import forecasting, gold, ingest, metrics, monitoring, quality, raw_load, reports, runs
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
-from cardlake.session import run_folder
+from cardlake.session import apply_settings, run_folder
 from cardlake.sources import bronze, journal, messages
 from cardlake.sources.messages import read_message_batches
 from cardlake.sources.tables import (BRONZE_LINES, JOURNAL_EVENTS, LAMBDA_METRICS, MESSAGE_BATCHES, RAW_EVENTS,
                                      read_table, table_path)
 
 
+def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """Read an input table after applying the session settings the jobs rely on
+    (UTC time zone, adaptive execution, last-wins repeated JSON keys), so a
+    job gives the same answer in any session it is handed."""
+    apply_settings(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, RAW_EVENTS)
+    return table(spark, tables_dir, RAW_EVENTS)
 
 
 def models(spark: SparkSession, tables_dir: str) -> Models:
@@ -222,7 +230,7 @@ def payload_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reconcile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    journal = read_table(spark, tables_dir, JOURNAL_EVENTS)
+    journal = table(spark, tables_dir, JOURNAL_EVENTS)
     return monitoring.reconcile_counts(journal, raw_events(spark, tables_dir))
 
 
@@ -250,11 +258,11 @@ def approx_top_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.approx_duration_percentiles(read_table(spark, tables_dir, LAMBDA_METRICS))
+    return metrics.approx_duration_percentiles(table(spark, tables_dir, LAMBDA_METRICS))
 
 
 def window_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.window_alarms(read_table(spark, tables_dir, LAMBDA_METRICS))
+    return metrics.window_alarms(table(spark, tables_dir, LAMBDA_METRICS))
 
 
 # Ingestion ----------------------------------------------------------------
@@ -263,6 +271,7 @@ BRONZE_PREFIX = "lake/bronze/events"
 
 
 def message_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    apply_settings(spark)
     return read_message_batches(spark, table_path(tables_dir, MESSAGE_BATCHES))
 
 
@@ -323,24 +332,24 @@ def ingest_broker_batches(spark: SparkSession, tables_dir: str, prefix: str = BR
 
 
 def read_bronze(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.read_bronze(read_table(spark, tables_dir, BRONZE_LINES))
+    return bronze.read_bronze(table(spark, tables_dir, BRONZE_LINES))
 
 
 def load_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bronze.load_raw(bronze.read_bronze(read_table(spark, tables_dir, BRONZE_LINES)))
+    return bronze.load_raw(bronze.read_bronze(table(spark, tables_dir, BRONZE_LINES)))
 
 
 def load_bronze_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load every landed bronze line into a new raw event table; return it read back."""
     path = f"{run_folder(spark, 'raw')}/raw_events"
-    loaded = raw_load.load_lines_to_raw(read_table(spark, tables_dir, BRONZE_LINES), path)
+    loaded = raw_load.load_lines_to_raw(table(spark, tables_dir, BRONZE_LINES), path)
     return loaded.table.select(*bronze.RAW_COLUMNS)
 
 
 def backfill_journal(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Land the journal rows of ``[since, until)`` (all dated rows by default) in bronze."""
     root = f"{run_folder(spark, 'bronze')}/{BRONZE_PREFIX}"
-    return journal.backfill_journal(read_table(spark, tables_dir, JOURNAL_EVENTS), root, since, until,
+    return journal.backfill_journal(table(spark, tables_dir, JOURNAL_EVENTS), root, since, until,
                                     ingested_at=ingest.run_clock())
 
 
