@@ -382,3 +382,7 @@ def demand_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 def statistical_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
     return forecasting.statistical_anomalies(m.raw, m.fct_orders, m.fct_batch_performance)
+
+
+def late_copy_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monitoring.late_copy_corrections(raw_events(spark, tables_dir))

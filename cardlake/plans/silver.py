@@ -167,21 +167,21 @@ _LATEST_FIRST_SQL = ("inserted_at DESC NULLS FIRST, ingested_at DESC NULLS LAST,
 _TS_SQL = r"^\d{4}-\d{2}-\d{2}[Tt ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?([Zz]|[+-]\d{2}(:?\d{2})?)?$"
 
 
-def _text_sql(path: str) -> str:
+def text_sql(path: str) -> str:
     return f"CASE WHEN json_valid(payload) THEN json_extract_string(payload, '{path}') END"
 
 
-def _long_sql(path: str) -> str:
-    return f"TRY_CAST(ROUND(TRY_CAST({_text_sql(path)} AS DECIMAL(38,18)), 0) AS BIGINT)"
+def long_sql(path: str) -> str:
+    return f"TRY_CAST(ROUND(TRY_CAST({text_sql(path)} AS DECIMAL(38,18)), 0) AS BIGINT)"
 
 
-def _ts_sql(path: str) -> str:
-    t = _text_sql(path)
+def ts_sql(path: str) -> str:
+    t = text_sql(path)
     return (f"timezone('UTC', CASE WHEN regexp_matches({t}, '{_TS_SQL}') "
             f"THEN TRY_CAST({t} AS TIMESTAMPTZ) END)")
 
 
-def _amount_sql(units: str, scale: str) -> str:
+def amount_sql(units: str, scale: str) -> str:
     return (f"TRY_CAST(CAST({units} AS VARCHAR) || 'E' || CAST(-{scale} AS VARCHAR) "
             f"AS DECIMAL(24,9))")
 
@@ -195,37 +195,37 @@ def _latest_sql(event_type: str, select: str) -> str:
 STG_ORDER_CREATED_SQL = f"""
 SELECT event_id, source, event_type, inserted_at, order_id, order_ts, customer_id, sku,
        quantity, price_units, price_scale,
-       {_amount_sql('price_units', 'price_scale')} AS price_amount, status
+       {amount_sql('price_units', 'price_scale')} AS price_amount, status
 FROM (
   SELECT event_id, source, event_type, timezone('UTC', inserted_at) AS inserted_at,
-         {_text_sql('$.order_id')} AS order_id, {_ts_sql('$.order_ts')} AS order_ts,
-         {_text_sql('$.customer_id')} AS customer_id, {_text_sql('$.sku')} AS sku,
-         {_long_sql('$.quantity')} AS quantity, {_long_sql('$.price.units')} AS price_units,
-         {_long_sql('$.price.scale')} AS price_scale, {_text_sql('$.status')} AS status
+         {text_sql('$.order_id')} AS order_id, {ts_sql('$.order_ts')} AS order_ts,
+         {text_sql('$.customer_id')} AS customer_id, {text_sql('$.sku')} AS sku,
+         {long_sql('$.quantity')} AS quantity, {long_sql('$.price.units')} AS price_units,
+         {long_sql('$.price.scale')} AS price_scale, {text_sql('$.status')} AS status
   FROM {_latest_sql(ORDER_CREATED, '*')})
 """
 
 STG_CARD_CATALOG_ENTRY_INSERTED_SQL = f"""
 SELECT event_id, source, event_type, timezone('UTC', inserted_at) AS inserted_at,
-       {_text_sql('$.sku')} AS sku, {_text_sql('$.card_name')} AS card_name,
-       {_text_sql('$.sport')} AS sport, {_text_sql('$.player_name')} AS player_name,
-       {_text_sql('$.team_name')} AS team_name, {_text_sql('$.parallel')} AS parallel,
-       {_long_sql('$.print_run')} AS print_run
+       {text_sql('$.sku')} AS sku, {text_sql('$.card_name')} AS card_name,
+       {text_sql('$.sport')} AS sport, {text_sql('$.player_name')} AS player_name,
+       {text_sql('$.team_name')} AS team_name, {text_sql('$.parallel')} AS parallel,
+       {long_sql('$.print_run')} AS print_run
 FROM {_latest_sql(CARD_CATALOG_ENTRY_INSERTED, '*')}
 """
 
 STG_MANUFACTURING_BATCH_SQL = f"""
 SELECT event_id, source, event_type, inserted_at, batch_id, sku, production_date,
        quantity_produced, defect_rate_units, defect_rate_scale,
-       {_amount_sql('defect_rate_units', 'defect_rate_scale')} AS defect_rate_estimate
+       {amount_sql('defect_rate_units', 'defect_rate_scale')} AS defect_rate_estimate
 FROM (
   SELECT event_id, source, event_type, timezone('UTC', inserted_at) AS inserted_at,
-         {_text_sql('$.batch_id')} AS batch_id, {_text_sql('$.sku')} AS sku,
-         CASE WHEN regexp_matches({_text_sql('$.production_date')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
-              THEN TRY_CAST({_text_sql('$.production_date')} AS DATE) END AS production_date,
-         {_long_sql('$.quantity_produced')} AS quantity_produced,
-         {_long_sql('$.defect_rate_estimate.units')} AS defect_rate_units,
-         {_long_sql('$.defect_rate_estimate.scale')} AS defect_rate_scale
+         {text_sql('$.batch_id')} AS batch_id, {text_sql('$.sku')} AS sku,
+         CASE WHEN regexp_matches({text_sql('$.production_date')}, '^\\d{{4}}-\\d{{2}}-\\d{{2}}$')
+              THEN TRY_CAST({text_sql('$.production_date')} AS DATE) END AS production_date,
+         {long_sql('$.quantity_produced')} AS quantity_produced,
+         {long_sql('$.defect_rate_estimate.units')} AS defect_rate_units,
+         {long_sql('$.defect_rate_estimate.scale')} AS defect_rate_scale
   FROM {_latest_sql(MANUFACTURING_BATCH, '*')})
 """
 

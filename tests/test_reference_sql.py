@@ -48,6 +48,7 @@ CASES = {
     "payload_schema_drift": monitoring.PAYLOAD_SCHEMA_DRIFT_SQL,
     "reconcile_counts": monitoring.RECONCILE_COUNTS_SQL,
     "quarantine_invalid_events": monitoring.QUARANTINE_INVALID_EVENTS_SQL,
+    "late_copy_corrections": monitoring.LATE_COPY_CORRECTIONS_SQL,
     "window_alarms": metrics.WINDOW_ALARMS_SQL,
 }
 
