@@ -19,7 +19,7 @@ from cardlake.functions.times import iso_utc_text, parse_instant
 ENVELOPE_FIELDS = ["event_id", "source", "event_type", "payload", "inserted_at", "ingested_at"]
 RAW_COLUMNS = ["event_id", "source", "event_type", "payload", "inserted_at"]
 PARTITION_COLUMNS = ["source", "type", "dt", "hour"]
-MAX_RECORDS_PER_FILE = 1_000_000
+MAX_RECORDS_PER_FILE = 100_000
 
 
 def canonical_line(event_id: Column, source: Column, event_type: Column, payload_json: Column,
@@ -57,8 +57,9 @@ def read_bronze_files(spark, root: str) -> DataFrame:
     """Landed lines as ``file_path, line_number, line`` (line numbers from 1).
 
     Each file is read whole and split on line breaks, so line numbers are
-    exact however Spark assigns files to tasks.  Bronze files are bounded by
-    the writer's records-per-file limit.
+    exact however Spark assigns files to tasks.  Files written by
+    ``write_bronze`` hold at most ``MAX_RECORDS_PER_FILE`` lines, which keeps
+    one file's text comfortably within a task's memory.
     """
     files = (spark.read.option("recursiveFileLookup", "true")
              .text(root, wholetext=True).select(F.input_file_name().alias("file_path"), "value"))
