@@ -46,10 +46,16 @@ def dedupe_events(raw: DataFrame) -> DataFrame:
     return latest.select(*DEDUPE_COLUMNS)
 
 
+def route_events(raw: DataFrame, event_type: str) -> DataFrame:
+    """Raw rows of exactly one event type (case and spelling must match);
+    other types stay in raw and reach no model."""
+    return raw.where(F.col("event_type") == F.lit(event_type))
+
+
 def typed_rows(raw: DataFrame, event_type: str, fields: list[str], convert) -> DataFrame:
     """Rows of one type with the payload parsed once and converted; every copy
     is kept, with ``ingested_at`` and the payload digest for ranking."""
-    rows = raw.where(F.col("event_type") == F.lit(event_type))
+    rows = route_events(raw, event_type)
     parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
                          object_fields(F.col("payload"), fields).alias("p"))
     fields = convert(F.col("p"))

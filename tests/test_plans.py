@@ -37,3 +37,9 @@ def test_orders_are_aggregated_before_the_dimension_join(spark, sf001):
 def test_top_k_does_not_sort_globally(spark, sf001):
     text = plan(jobs.top_skus_by_revenue(spark, sf001))
     assert "TakeOrderedAndProject" in text
+
+
+def test_ingestion_is_one_narrow_stage(spark, sf001):
+    for name in ("canonicalize_messages", "bronze_partition_path", "load_raw"):
+        text = plan(getattr(jobs, name)(spark, sf001))
+        assert "Exchange" not in text, name
