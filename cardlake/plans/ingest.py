@@ -78,9 +78,10 @@ def _payload_field(name: str) -> Column:
     return F.when(variant_truthy(value), variant_text(value))
 
 
-def generated_id(run_id: str) -> Column:
-    """A UUID-shaped id from the run id, batch id and position."""
-    digest = F.sha2(F.concat_ws(":", F.lit(run_id), F.col("batch_id").cast("string"),
+def generated_id(run_id: str, purpose: str = "event") -> Column:
+    """A UUID-shaped id from the run id, batch id and position (and what the id
+    is for), so recomputing a task reproduces it."""
+    digest = F.sha2(F.concat_ws(":", F.lit(purpose), F.lit(run_id), F.col("batch_id").cast("string"),
                                 F.col("position").cast("string")), 256)
     parts = [F.substring(digest, start, length) for start, length in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
     return F.concat_ws("-", *parts)
@@ -130,11 +131,13 @@ def bronze_partition_path(batches: DataFrame, prefix: str, ingested_at, now=None
                                        now_column(ingested_at)).alias("path"))
 
 
-def ingest_manifest(batches: DataFrame, prefix: str, now=None, ingested_at=None) -> DataFrame:
+def ingest_manifest(batches: DataFrame, prefix: str, now=None, ingested_at=None,
+                    run_id: str | None = None) -> DataFrame:
     """Dry run: each canonical record with the key it would be written to."""
-    events = canonicalize_messages(batches, now)
+    run_id = run_id or uuid.uuid4().hex
+    events = canonicalize_messages(batches, now, run_id)
     folder = bronze_folder(prefix, F.col("source"), F.col("event_type"), now_column(ingested_at))
-    key = F.concat(folder, F.lit("part-"), F.expr("uuid()"), F.lit(".json"))
+    key = F.concat(folder, F.lit("part-"), generated_id(run_id, "file"), F.lit(".json"))
     return events.select("batch_id", "position", "source", "event_type", "payload", "inserted_at",
                          key.alias("target_key"))
 
