@@ -43,7 +43,10 @@ def defect_rate_prediction(batches_silver: DataFrame, cutoff=None, shrinkage: in
     """Predicted defect rate of every batch produced on or after ``cutoff``
     (default: 14 days before the latest production date), learned only from
     batches before it with a rate in [0, 1]."""
-    dated = batches_silver.where(F.col("production_date").isNotNull())
+    checkpoint_root(batches_silver.sparkSession)
+    # Read by every branch below (cutoff, medians, targets): computed once.
+    dated = batches_silver.where(F.col("production_date").isNotNull()).select(
+        "event_id", "batch_id", "sku", "production_date", "defect_rate_estimate").checkpoint()
     if cutoff is None:
         bound = dated.agg(F.date_sub(F.max("production_date"), 14)).scalar()
     else:

@@ -39,23 +39,39 @@ BATCH_COLUMNS = ENVELOPE + ["batch_id", "sku", "production_date", "quantity_prod
 DEDUPE_COLUMNS = ["event_type", "event_id", "source", "payload", "inserted_at", "ingested_at"]
 
 
+def with_landing_time(raw: DataFrame) -> DataFrame:
+    """Raw events with ``ingested_at``; the five-column raw table has none, and
+    it only breaks ties, so it is NULL there."""
+    if "ingested_at" in raw.columns:
+        return raw
+    return raw.withColumn("ingested_at", F.lit(None).cast("timestamp"))
+
+
 def dedupe_events(raw: DataFrame) -> DataFrame:
     """Latest copy of every (event_type, event_id); NULLs form their own groups."""
-    keyed = raw.select(*DEDUPE_COLUMNS, F.md5("payload").alias(DIGEST))
+    keyed = with_landing_time(raw).select(*DEDUPE_COLUMNS, F.md5("payload").alias(DIGEST))
     latest = latest_per_key(keyed, ["event_type", "event_id"], "inserted_at", TIEBREAK)
     return latest.select(*DEDUPE_COLUMNS)
 
 
 def route_events(raw: DataFrame, event_type: str) -> DataFrame:
     """Raw rows of exactly one event type (case and spelling must match);
-    other types stay in raw and reach no model."""
-    return raw.where(F.col("event_type") == F.lit(event_type))
+    other types stay in raw and reach no model.
+
+    A raw table written by ``cardlake.sources.bronze.write_raw`` carries the
+    type again as its ``type`` partition column; filtering that too lets Spark
+    skip the other types' folders entirely.
+    """
+    routed = F.col("event_type") == F.lit(event_type)
+    if "type" in raw.columns:
+        routed = routed & (F.col("type") == F.lit(event_type))
+    return raw.where(routed)
 
 
 def typed_rows(raw: DataFrame, event_type: str, fields: list[str], convert) -> DataFrame:
     """Rows of one type with the payload parsed once and converted; every copy
     is kept, with ``ingested_at`` and the payload digest for ranking."""
-    rows = route_events(raw, event_type)
+    rows = with_landing_time(route_events(raw, event_type))
     parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
                          object_fields(F.col("payload"), fields).alias("p"))
     fields = convert(F.col("p"))
@@ -149,7 +165,10 @@ def latest_routed(raw: DataFrame) -> DataFrame:
     """The latest copy of every routed event, all three types together: one
     scan of raw, one payload parse per row and one shuffle on (event_type,
     event_id), which is the same grouping as three per-type dedupes."""
-    rows = raw.where(F.col("event_type").isin(*ROUTED_TYPES))
+    routed = F.col("event_type").isin(*ROUTED_TYPES)
+    if "type" in raw.columns:
+        routed = routed & F.col("type").isin(*ROUTED_TYPES)
+    rows = with_landing_time(raw.where(routed))
     parsed = rows.select(*ENVELOPE, "ingested_at", F.md5("payload").alias(DIGEST),
                          object_fields(F.col("payload"), ROUTED_FIELDS).alias("p"))
     typed = parsed.select(*ENVELOPE, "ingested_at", DIGEST, *_routed_fields(F.col("p")))

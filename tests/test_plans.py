@@ -43,3 +43,11 @@ def test_ingestion_is_one_narrow_stage(spark, sf001):
     for name in ("canonicalize_messages", "bronze_partition_path", "load_raw"):
         text = plan(getattr(jobs, name)(spark, sf001))
         assert "Exchange" not in text, name
+
+
+def test_silver_prunes_type_partitions_of_a_written_raw_table(spark, sf0001, scratch_dir):
+    from cardlake.plans import raw_load, silver
+    from cardlake.sources.tables import read_table
+    loaded = raw_load.load_lines_to_raw(read_table(spark, sf0001, "bronze_lines"), f"{scratch_dir}/raw")
+    text = plan(silver.stg_order_created(loaded.table))
+    assert "PartitionFilters: [isnotnull(type" in text and "(type#" in text and "= OrderCreated)" in text
