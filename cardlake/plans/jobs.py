@@ -386,3 +386,7 @@ def statistical_volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFram
 
 def late_copy_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monitoring.late_copy_corrections(raw_events(spark, tables_dir))
+
+
+def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.customer_repeat_rate(models(spark, tables_dir).fct_orders)

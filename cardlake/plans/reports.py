@@ -306,3 +306,37 @@ SELECT o.event_id, o.order_id, o.order_ts, o.sku, o.quantity,
 FROM stg_order_created o LEFT JOIN dim_card_history h
   ON o.sku = h.sku AND h.valid_from <= o.order_ts AND (h.valid_to IS NULL OR o.order_ts < h.valid_to)
 """)
+
+
+def customer_repeat_rate(orders: DataFrame, days: int = 30) -> DataFrame:
+    """Per weekly cohort of first orders: customers, customers who ordered again
+    within ``days`` days after their first order, and the rate.
+
+    A customer's first order time comes from one aggregation; joining it back
+    to the orders is a join on customer id, which adaptive execution splits
+    when one customer places a large share of all orders.
+    """
+    rows = (orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+            .select("customer_id", "order_ts"))
+    first = rows.groupBy("customer_id").agg(F.min("order_ts").alias("first_ts"))
+    again = (F.col("order_ts") > F.col("first_ts")) & \
+        (F.col("order_ts") <= F.col("first_ts") + F.make_interval(days=F.lit(days)))
+    per_customer = rows.join(first, "customer_id").groupBy("customer_id", "first_ts").agg(
+        F.max(again.cast("int")).alias("repeated"))
+    return (per_customer.groupBy(F.to_date(F.date_trunc("week", "first_ts")).alias("cohort_week"))
+            .agg(F.count(F.lit(1)).alias("customers"), F.sum("repeated").cast("bigint").alias("repeat_customers"))
+            .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
+
+
+CUSTOMER_REPEAT_RATE_SQL = with_models("""
+, r AS (SELECT customer_id, order_ts FROM fct_orders WHERE customer_id IS NOT NULL AND order_ts IS NOT NULL),
+f AS (SELECT customer_id, MIN(order_ts) AS first_ts FROM r GROUP BY customer_id),
+c AS (SELECT f.customer_id, f.first_ts,
+             MAX(CASE WHEN r.order_ts > f.first_ts AND r.order_ts <= f.first_ts + INTERVAL 30 DAY THEN 1 ELSE 0 END)
+               AS repeated
+      FROM f JOIN r USING (customer_id) GROUP BY f.customer_id, f.first_ts)
+SELECT CAST(date_trunc('week', first_ts) AS DATE) AS cohort_week, COUNT(*) AS customers,
+       CAST(SUM(repeated) AS BIGINT) AS repeat_customers,
+       CAST(SUM(repeated) AS DOUBLE) / COUNT(*) AS repeat_rate
+FROM c GROUP BY 1
+""")
