@@ -390,3 +390,7 @@ def late_copy_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.customer_repeat_rate(models(spark, tables_dir).fct_orders)
+
+
+def alarm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return metrics.alarm_incidents(window_alarms(spark, tables_dir))
