@@ -24,44 +24,3 @@ def text_schema(names: Iterable[str]) -> T.StructType:
 def object_fields(text: Column, names: Iterable[str]) -> Column:
     """A struct holding the named top-level fields of a JSON object as text."""
     return F.from_json(text, text_schema(names))
-
-
-def field_text(text: Column, path: str) -> Column:
-    """One field, addressed by a ``$.a.b`` path, as text."""
-    return F.get_json_object(text, path)
-
-
-def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object."""
-    return F.substring(F.ltrim(text), 1, 1).eqNullSafe("{") & F.json_object_keys(text).isNotNull()
-
-
-def object_keys(text: Column) -> Column:
-    """Top-level keys of a JSON object, NULL when the text is not an object."""
-    return F.json_object_keys(text)
-
-
-def truthy_text(value: Column) -> Column:
-    """True when a JSON value (given as text from ``object_fields``) counts as set.
-
-    A value counts unless it is NULL, an empty string, the number zero, false,
-    an empty array or an empty object.  The string "0" counts; since a field's
-    text does not tell a JSON string from a number, callers that must make that
-    distinction pass the raw JSON text of the field instead (see
-    ``truthy_json``).
-    """
-    return value.isNotNull() & (value != F.lit(""))
-
-
-def truthy_json(raw: Column) -> Column:
-    """Truthiness of a JSON value given as its raw JSON text.
-
-    ``""``, ``0`` (any spelling of the number zero), ``false``, ``null``,
-    ``[]`` and ``{}`` do not count; every other value, including the string
-    ``"0"``, does.
-    """
-    trimmed = F.trim(raw)
-    is_zero_number = trimmed.rlike(r"^-?0+(\.0*)?([eE][+-]?[0-9]+)?$")
-    empty_container = F.regexp_replace(trimmed, r"\s", "").isin("[]", "{}")
-    return (raw.isNotNull() & ~trimmed.isin('""', "false", "null")
-            & ~is_zero_number & ~empty_container)

@@ -39,11 +39,6 @@ def single_json_value(text: Column) -> Column:
     return F.when(variant_type(value) != F.lit("VOID"), value)
 
 
-def parse_value(json_text: Column) -> Column:
-    """A VARIANT of well-formed JSON text (repeated keys keep the last value)."""
-    return F.try_parse_json(json_text)
-
-
 def as_object(value: Column) -> Column:
     """The top-level fields of a VARIANT object as a map; NULL for non-objects."""
     return F.try_variant_get(value, "$", "map<string,variant>")

@@ -44,7 +44,7 @@ def exact_product(amount: Column, count: Column) -> Column:
     decimal(13,0)`` keeps scale 9).  Larger counts multiply the unscaled
     integers and rescale, since Spark would otherwise drop to scale 6.
     """
-    small = F.abs(count) < F.lit(10 ** 13)
+    small = count.between(-(10 ** 13) + 1, 10 ** 13 - 1)
     fast = amount * count.try_cast("decimal(13,0)")
     unscaled = (amount * F.lit(10 ** 9)).try_cast("decimal(38,0)")
     product = F.try_multiply(unscaled, count.try_cast("decimal(38,0)"))

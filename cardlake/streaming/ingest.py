@@ -56,12 +56,6 @@ def start_broker_ingest(batches: DataFrame, bronze_root: str, checkpoint: str, t
     return query
 
 
-def read_landed_lines(spark: SparkSession, bronze_root: str) -> DataFrame:
-    """Committed bronze lines of a streamed folder, with their files."""
-    return spark.read.text(bronze_root).select(F.input_file_name().alias("file_path"),
-                                               F.col("value").alias("line"))
-
-
 def bronze_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
     """Landed bronze files as a stream, one row per whole file."""
     return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
