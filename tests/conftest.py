@@ -15,9 +15,7 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="cardlake-tests-")
     session = build_session(
         master="local[4]", app_name="cardlake-tests", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": f"{scratch}/checkpoints",
-               "spark.sql.warehouse.dir": f"{scratch}/warehouse",
-               "spark.driver.memory": "4g"})
+        extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
