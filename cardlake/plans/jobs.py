@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import forecasting, gold, ingest, metrics, monitoring, quality, raw_load, reports, runs
+from cardlake.plans import forecasting, ingest, metrics, monitoring, quality, raw_load, reports, runs
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
 from cardlake.session import apply_settings, run_folder

@@ -8,7 +8,6 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from cardlake.plans import raw_load
 from cardlake.sources import bronze
