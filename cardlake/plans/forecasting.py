@@ -28,6 +28,7 @@ from cardlake.session import checkpoint_root
 
 SHRINKAGE = 50
 METHODS = ["history", "level", "seasonal"]
+SERIES = "series"
 # A method replaces the long-run mean only when its backtest error is this
 # much lower, so noise in a short backtest does not pick a worse method.
 SWITCH_MARGIN = 0.10
@@ -72,17 +73,24 @@ def defect_rate_prediction(batches_silver: DataFrame, cutoff=None, shrinkage: in
     return joined.select("event_id", "batch_id", "sku", clipped.alias("predicted_rate"))
 
 
-def daily_units_by_sport(orders: DataFrame, dim: DataFrame) -> DataFrame:
-    """Units ordered per UTC day and sport (orders aggregated per SKU and day
-    before the dimension join)."""
+def daily_units(orders: DataFrame, dim: DataFrame, by: str = "sport") -> DataFrame:
+    """Units ordered per UTC day and ``by`` (``sku`` or a card attribute such
+    as ``sport``); orders are aggregated per SKU and day before any dimension
+    join."""
     per_sku_day = (orders.where(F.col("order_ts").isNotNull())
                    .groupBy("sku", utc_date(F.col("order_ts")).alias("order_date"))
                    .agg(F.sum("quantity").alias("units")))
-    cards = dim.where(F.col("sku").isNotNull()).select("sku", "sport")
-    return (per_sku_day.join(cards, "sku", "left").groupBy("sport", "order_date")
+    if by == "sku":
+        return per_sku_day.withColumn("units", F.col("units").cast("bigint"))
+    cards = dim.where(F.col("sku").isNotNull()).select("sku", by)
+    return (per_sku_day.join(cards, "sku", "left").groupBy(by, "order_date")
             .agg(F.sum("units").cast("bigint").alias("units")))
 
 
+def daily_units_by_sport(orders: DataFrame, dim: DataFrame) -> DataFrame:
+    return daily_units(orders, dim, "sport")
+
+
 def _calendar(daily: DataFrame, first, last) -> DataFrame:
     """The days from ``first`` to ``last`` (one row per calendar day)."""
     return (daily.agg(F.min("order_date").alias("d")).select(F.explode(F.sequence(first, last)).alias("day"))
@@ -90,12 +98,12 @@ def _calendar(daily: DataFrame, first, last) -> DataFrame:
 
 
 def _method_forecasts(daily: DataFrame, last, horizon_days: int, weeks: int) -> DataFrame:
-    """The candidate forecasts per sport and day after ``last``, fitted on
+    """The candidate forecasts per series and day after ``last``, fitted on
     days up to ``last`` (a day without orders counts as zero):
 
     * ``history``: the mean daily units over all history;
     * ``level``: the mean daily units of the last ``weeks`` weeks;
-    * ``seasonal``: that level times the sport's weekday index over all
+    * ``seasonal``: that level times the series' weekday index over all
       history (mean units on that weekday over mean units per day).
     """
     history = daily.where(F.col("order_date") <= last)
@@ -104,10 +112,10 @@ def _method_forecasts(daily: DataFrame, last, horizon_days: int, weeks: int) ->
     day_count = days.agg(F.count(F.lit(1))).scalar()
     weekday_days = days.groupBy("weekday").agg(F.count(F.lit(1)).alias("weekday_days"))
     recent_from = F.date_sub(last, 7 * weeks)
-    totals = history.groupBy("sport").agg(
+    totals = history.groupBy(SERIES).agg(
         F.sum("units").alias("total"),
         F.sum(F.when(F.col("order_date") > recent_from, F.col("units"))).alias("recent"))
-    by_weekday = (history.groupBy("sport", F.dayofweek("order_date").alias("weekday"))
+    by_weekday = (history.groupBy(SERIES, F.dayofweek("order_date").alias("weekday"))
                   .agg(F.sum("units").alias("weekday_units")))
     horizon = (totals.select("*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
                              .alias("forecast_date"))
@@ -116,22 +124,23 @@ def _method_forecasts(daily: DataFrame, last, horizon_days: int, weeks: int) ->
     level = F.coalesce(F.col("recent"), F.lit(0)) / F.lit(7.0 * weeks)
     index = F.try_divide(F.coalesce(F.col("weekday_units"), F.lit(0)) / F.col("weekday_days"),
                          F.col("total") / day_count)
-    joined = _join_null_safe(horizon, by_weekday, ["sport", "weekday"], "left")
+    joined = _join_null_safe(horizon, by_weekday, [SERIES, "weekday"], "left")
     overall = F.col("total") / day_count
-    return joined.select("sport", "forecast_date", level.alias("level"), overall.alias("history"),
+    return joined.select(SERIES, "forecast_date", level.alias("level"), overall.alias("history"),
                          (level * F.coalesce(index, F.lit(1.0))).alias("seasonal"))
 
 
 def _join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Join on ``keys`` treating NULL as a value (the NULL sport is a group)."""
+    """Join on ``keys`` treating NULL as a value (a NULL series is a group)."""
     r = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
     cond = [F.col(k).eqNullSafe(F.col(f"__r_{k}")) for k in keys]
     return left.join(r, cond, how).drop(*[f"__r_{k}" for k in keys])
 
 
 def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
-                    weeks: int = 4, folds: int = 3) -> DataFrame:
-    """Forecast daily units per sport for ``horizon_days`` after the last order day.
+                    weeks: int = 4, folds: int = 3, by: str = "sport") -> DataFrame:
+    """Forecast daily units per sport (or per ``by``: ``sku`` or another card
+    attribute) for ``horizon_days`` after the last order day.
 
     Three methods are fitted (see ``_method_forecasts``).  Each sport keeps
     the long-run mean unless another method's mean absolute error is lower
@@ -139,33 +148,33 @@ def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
     history before a ``horizon_days`` window and scored on that window.
     Sparse sports keep the steady long-run mean; busy ones with a weekly
     cycle get the seasonal forecast.  Output: ``sport, forecast_date,
-    forecast_units, method``.
+    forecast_units, method`` (with ``by`` in place of ``sport``).
     """
     checkpoint_root(orders.sparkSession)
-    # One row per sport and day: small, and read by every backtest, so it is
-    # computed once and written to the checkpoint folder.
-    daily = daily_units_by_sport(orders, dim).checkpoint()
+    # One row per series and day: small next to the orders, and read by every
+    # backtest, so it is computed once and written to the checkpoint folder.
+    daily = daily_units(orders, dim, by).withColumnRenamed(by, SERIES).checkpoint()
     last = daily.agg(F.max("order_date")).scalar()
-    actual = daily.select("sport", F.col("order_date").alias("forecast_date"), "units")
+    actual = daily.select(SERIES, F.col("order_date").alias("forecast_date"), "units")
     trials = []
     for fold in range(1, folds + 1):
         end = F.date_sub(last, horizon_days * fold)
         trial = _method_forecasts(daily.where(F.col("order_date") <= end), end, horizon_days, weeks)
-        trials.append(_join_null_safe(trial, actual, ["sport", "forecast_date"], "left"))
+        trials.append(_join_null_safe(trial, actual, [SERIES, "forecast_date"], "left"))
     scored = (reduce(DataFrame.unionByName, trials)
               .withColumn("units", F.coalesce("units", F.lit(0)))
-              .groupBy("sport").agg(*[F.avg(F.abs(F.col("units") - F.col(m))).alias(m) for m in METHODS]))
+              .groupBy(SERIES).agg(*[F.avg(F.abs(F.col("units") - F.col(m))).alias(m) for m in METHODS]))
     rivals = F.least(*[F.col(m) for m in METHODS[1:]])
     pick = F.when(~(rivals < F.col("history") * F.lit(1.0 - SWITCH_MARGIN)), "history")
     for m in METHODS[1:]:
         pick = pick.when(F.col(m) == rivals, m)
-    choice = scored.select("sport", pick.alias("method"))
+    choice = scored.select(SERIES, pick.alias("method"))
     final = _method_forecasts(daily, last, horizon_days, weeks)
-    chosen = _join_null_safe(final, choice, ["sport"], "left").withColumn(
+    chosen = _join_null_safe(final, choice, [SERIES], "left").withColumn(
         "method", F.coalesce("method", F.lit("history")))
     value = F.when(F.col("method") == "seasonal", F.col("seasonal")).when(
         F.col("method") == "level", F.col("level")).otherwise(F.col("history"))
-    return chosen.select("sport", "forecast_date", value.alias("forecast_units"), "method")
+    return chosen.select(F.col(SERIES).alias(by), "forecast_date", value.alias("forecast_units"), "method")
 
 
 def _zscores(series: DataFrame, metric: str, lookback: int, min_history: int, threshold: float) -> DataFrame:

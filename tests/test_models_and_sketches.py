@@ -98,3 +98,12 @@ def test_top_skus_cover_heavy_hitters(spark, sf001):
         if count > 0.01 * n:
             assert sku in got and abs(got[sku] - count) <= 0.002 * n
     assert not any(math.isnan(v) for v in got.values())
+
+
+def test_demand_forecast_per_sku(spark, sf001):
+    m = jobs.models(spark, sf001)
+    forecast = forecasting.demand_forecast(m.fct_orders, m.dim_card, horizon_days=7, by="sku")
+    assert forecast.columns == ["sku", "forecast_date", "forecast_units", "method"]
+    skus = m.fct_orders.where(F.col("order_ts").isNotNull()).select("sku").distinct().count()
+    assert forecast.count() == 7 * skus
+    assert forecast.where(F.col("forecast_units") < 0).count() == 0
