@@ -394,3 +394,13 @@ def customer_repeat_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def alarm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.alarm_incidents(window_alarms(spark, tables_dir))
+
+
+def sku_inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return reports.sku_inventory_position(m.fct_orders, m.fct_batch_performance)
+
+
+def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return reports.weekly_price_index(m.fct_orders, m.dim_card)

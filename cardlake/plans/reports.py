@@ -340,3 +340,93 @@ SELECT CAST(date_trunc('week', first_ts) AS DATE) AS cohort_week, COUNT(*) AS cu
        CAST(SUM(repeated) AS DOUBLE) / COUNT(*) AS repeat_rate
 FROM c GROUP BY 1
 """)
+
+
+def sku_inventory_position(orders: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per SKU and day: estimated good units produced, units ordered and the
+    running position (all good units produced so far minus all units ordered so
+    far), to see when a card runs short.
+
+    Production counts on its production date and an order on the UTC date of
+    its order time; cancelled orders ship nothing and are left out.  Rows
+    without a SKU or a date cannot be placed and are left out too.  Both inputs
+    are reduced to one row per SKU and day (map-side partial aggregation) before
+    the running sum, so the window sees one row per active day of a SKU however
+    many orders that SKU has.
+    """
+    zero_total = F.lit(0).cast(TOTAL_TYPE)
+    ordered = (orders
+               .where(F.col("sku").isNotNull() & F.col("order_ts").isNotNull()
+                      & ~F.coalesce(F.col("status") == "CANCELLED", F.lit(False)))
+               .select("sku", utc_date(F.col("order_ts")).alias("day"),
+                       zero_total.alias("good_units"),
+                       F.coalesce(F.col("quantity"), F.lit(0)).cast("bigint").alias("units_ordered")))
+    produced = (batches
+                .where(F.col("sku").isNotNull() & F.col("production_date").isNotNull())
+                .select("sku", F.col("production_date").alias("day"),
+                        F.coalesce(F.col("estimated_good_units"), zero_total).cast(TOTAL_TYPE).alias("good_units"),
+                        F.lit(0).cast("bigint").alias("units_ordered")))
+    per_day = ordered.unionByName(produced).groupBy("sku", "day").agg(
+        F.sum("good_units").cast(TOTAL_TYPE).alias("good_units"),
+        F.sum("units_ordered").cast("bigint").alias("units_ordered"))
+    so_far = Window.partitionBy("sku").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    position = F.sum("good_units").over(so_far) - F.sum("units_ordered").over(so_far).cast(TOTAL_TYPE)
+    return per_day.select("sku", "day", "good_units", "units_ordered",
+                          position.cast(TOTAL_TYPE).alias("position"))
+
+
+SKU_INVENTORY_POSITION_SQL = with_models("""
+, d AS (
+  SELECT sku, CAST(order_ts AS DATE) AS day, CAST(0 AS DECIMAL(38,9)) AS good_units,
+         CAST(COALESCE(quantity, 0) AS BIGINT) AS units_ordered
+  FROM fct_orders
+  WHERE sku IS NOT NULL AND order_ts IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED'
+  UNION ALL
+  SELECT sku, production_date, CAST(COALESCE(estimated_good_units, 0) AS DECIMAL(38,9)), CAST(0 AS BIGINT)
+  FROM fct_batch_performance
+  WHERE sku IS NOT NULL AND production_date IS NOT NULL),
+g AS (SELECT sku, day, CAST(SUM(good_units) AS DECIMAL(38,9)) AS good_units,
+             CAST(SUM(units_ordered) AS BIGINT) AS units_ordered
+      FROM d GROUP BY sku, day)
+SELECT sku, day, good_units, units_ordered,
+       CAST(SUM(good_units) OVER w - SUM(units_ordered) OVER w AS DECIMAL(38,9)) AS position
+FROM g
+WINDOW w AS (PARTITION BY sku ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""")
+
+
+def weekly_price_index(orders: DataFrame, dim: DataFrame) -> DataFrame:
+    """Mean unit price per sport and week, and that mean relative to the sport's
+    first priced week (1.0 in the first week), to watch pricing over time.
+
+    Weeks start on Monday (UTC).  Every order with a price and an order time
+    counts, whatever its status, since a price is quoted either way; orders
+    whose SKU has no catalog entry form the NULL sport.  Orders are reduced to
+    a price sum and count per SKU and week before the join with the card
+    dimension, and the index window holds one row per week of a sport.
+    """
+    priced = orders.where(F.col("unit_price").isNotNull() & F.col("order_ts").isNotNull())
+    per_sku_week = priced.groupBy("sku", F.to_date(F.date_trunc("week", "order_ts")).alias("week")).agg(
+        F.sum("unit_price").cast(TOTAL_TYPE).alias("price_sum"), F.count(F.lit(1)).alias("priced_orders"))
+    per_sport_week = _with_card(per_sku_week, dim, ["sport"]).groupBy("sport", "week").agg(
+        F.sum("price_sum").cast(TOTAL_TYPE).alias("price_sum"),
+        F.sum("priced_orders").cast("bigint").alias("priced_orders"))
+    mean = (F.col("price_sum").cast("double") / F.col("priced_orders")).alias("mean_unit_price")
+    by_week = Window.partitionBy("sport").orderBy("week")
+    return (per_sport_week.select("sport", "week", "priced_orders", mean)
+            .withColumn("price_index", F.col("mean_unit_price")
+                        / F.nullif(F.first("mean_unit_price").over(by_week), F.lit(0.0))))
+
+
+WEEKLY_PRICE_INDEX_SQL = with_models("""
+, s AS (
+  SELECT d.sport, CAST(date_trunc('week', o.order_ts) AS DATE) AS week,
+         COUNT(*) AS priced_orders, CAST(SUM(o.unit_price) AS DOUBLE) / COUNT(*) AS mean_unit_price
+  FROM fct_orders o LEFT JOIN (SELECT sku, sport FROM dim_card WHERE sku IS NOT NULL) d ON o.sku = d.sku
+  WHERE o.unit_price IS NOT NULL AND o.order_ts IS NOT NULL
+  GROUP BY 1, 2)
+SELECT sport, week, priced_orders, mean_unit_price,
+       mean_unit_price / NULLIF(first_value(mean_unit_price) OVER (PARTITION BY sport ORDER BY week), 0.0)
+         AS price_index
+FROM s
+""")

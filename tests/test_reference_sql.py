@@ -50,6 +50,8 @@ CASES = {
     "quarantine_invalid_events": monitoring.QUARANTINE_INVALID_EVENTS_SQL,
     "late_copy_corrections": monitoring.LATE_COPY_CORRECTIONS_SQL,
     "customer_repeat_rate": reports.CUSTOMER_REPEAT_RATE_SQL,
+    "sku_inventory_position": reports.SKU_INVENTORY_POSITION_SQL,
+    "weekly_price_index": reports.WEEKLY_PRICE_INDEX_SQL,
     "alarm_incidents": metrics.ALARM_INCIDENTS_SQL,
     "window_alarms": metrics.WINDOW_ALARMS_SQL,
 }
