@@ -312,17 +312,22 @@ def customer_repeat_rate(orders: DataFrame, days: int = 30) -> DataFrame:
     """Per weekly cohort of first orders: customers, customers who ordered again
     within ``days`` days after their first order, and the rate.
 
-    A customer's first order time comes from one aggregation; joining it back
-    to the orders is a join on customer id, which adaptive execution splits
-    when one customer places a large share of all orders.
+    Orders are first reduced to one row per customer and UTC day holding that
+    day's earliest and latest order time (map-side partial aggregation), so a
+    customer who places a large share of all orders contributes one row per
+    active day.  This is exact: an order on the first day repeats when that
+    day's latest time is after the first order, and an order on a later day
+    when that day's earliest time is within ``days`` days of it.  The first
+    order time is a window minimum over a customer's active days.
     """
-    rows = (orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
-            .select("customer_id", "order_ts"))
-    first = rows.groupBy("customer_id").agg(F.min("order_ts").alias("first_ts"))
-    again = (F.col("order_ts") > F.col("first_ts")) & \
-        (F.col("order_ts") <= F.col("first_ts") + F.make_interval(days=F.lit(days)))
-    per_customer = rows.join(first, "customer_id").groupBy("customer_id", "first_ts").agg(
-        F.max(again.cast("int")).alias("repeated"))
+    rows = orders.where(F.col("customer_id").isNotNull() & F.col("order_ts").isNotNull())
+    per_day = rows.groupBy("customer_id", utc_date(F.col("order_ts")).alias("day")).agg(
+        F.min("order_ts").alias("earliest"), F.max("order_ts").alias("latest"))
+    with_first = per_day.withColumn("first_ts", F.min("earliest").over(Window.partitionBy("customer_id")))
+    limit = F.col("first_ts") + F.make_interval(days=F.lit(days))
+    again = F.when(F.col("day") == utc_date(F.col("first_ts")), F.col("latest") > F.col("first_ts")) \
+        .otherwise(F.col("earliest") <= limit)
+    per_customer = with_first.groupBy("customer_id", "first_ts").agg(F.max(again.cast("int")).alias("repeated"))
     return (per_customer.groupBy(F.to_date(F.date_trunc("week", "first_ts")).alias("cohort_week"))
             .agg(F.count(F.lit(1)).alias("customers"), F.sum("repeated").cast("bigint").alias("repeat_customers"))
             .withColumn("repeat_rate", F.col("repeat_customers") / F.col("customers")))
