@@ -404,3 +404,7 @@ def sku_inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
     return reports.weekly_price_index(m.fct_orders, m.dim_card)
+
+
+def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.order_status_summary(models(spark, tables_dir).stg_order_created)

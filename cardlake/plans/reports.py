@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.numeric import TOTAL_TYPE, exact_product
 from cardlake.functions.times import utc_date
+from cardlake.operators.dedupe import latest_per_key
 from cardlake.operators.rolling import deviation_anomalies
 from cardlake.plans.gold import CARD_ATTRIBUTES, with_models
 
@@ -435,3 +436,38 @@ SELECT sport, week, priced_orders, mean_unit_price,
          AS price_index
 FROM s
 """)
+
+
+def order_status_summary(orders_silver: DataFrame) -> DataFrame:
+    """Orders, units and revenue per UTC order day and current status, counting
+    each order once.
+
+    The order fact keeps every order event, so an order delivered again with
+    a new status counts once per event there.  Here each order id keeps only
+    its latest event (greatest ``inserted_at``, a NULL time counting as
+    latest, then the greatest event id), and that event's order time, status,
+    quantity and total are summed.  Orders without an id cannot be told apart
+    and are left out; statuses are reported as sent.  The latest event is
+    chosen with a per-key top-1 that each map task applies before the shuffle,
+    so an order id repeated many times crosses the network once per task.
+    """
+    identified = orders_silver.where(F.col("order_id").isNotNull())
+    current = latest_per_key(identified, ["order_id"], "inserted_at", ["event_id"])
+    totals = current.select(utc_date(F.col("order_ts")).alias("order_date"), "status", "quantity",
+                            exact_product(F.col("price_amount"), F.col("quantity")).alias("order_total"))
+    return totals.groupBy("order_date", "status").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").alias("units"),
+        _revenue().alias("revenue"))
+
+
+ORDER_STATUS_SUMMARY_SQL = with_models("""
+, latest AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY inserted_at DESC NULLS FIRST, event_id DESC NULLS LAST) AS rn
+  FROM stg_order_created WHERE order_id IS NOT NULL)
+SELECT CAST(order_ts AS DATE) AS order_date, status, COUNT(*) AS orders, SUM(quantity) AS units,
+       CAST(SUM(CAST(CAST(price_amount AS DECIMAL(38,9)) * CAST(quantity AS DECIMAL(38,0)) AS DECIMAL(38,9)))
+            AS DECIMAL(38,9)) AS revenue
+FROM latest WHERE rn = 1
+GROUP BY 1, 2
+""")

@@ -52,6 +52,7 @@ CASES = {
     "customer_repeat_rate": reports.CUSTOMER_REPEAT_RATE_SQL,
     "sku_inventory_position": reports.SKU_INVENTORY_POSITION_SQL,
     "weekly_price_index": reports.WEEKLY_PRICE_INDEX_SQL,
+    "order_status_summary": reports.ORDER_STATUS_SUMMARY_SQL,
     "alarm_incidents": metrics.ALARM_INCIDENTS_SQL,
     "window_alarms": metrics.WINDOW_ALARMS_SQL,
 }
