@@ -18,6 +18,7 @@ summaries; nothing gathers raw rows in one task.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -97,28 +98,28 @@ def _calendar(daily: DataFrame, first, last) -> DataFrame:
             .withColumn("weekday", F.dayofweek("day")))
 
 
-def _method_forecasts(daily: DataFrame, last, horizon_days: int, weeks: int) -> DataFrame:
+def _method_forecasts(daily: DataFrame, first, last, horizon_days: int, weeks: int) -> DataFrame:
     """The candidate forecasts per series and day after ``last``, fitted on
-    days up to ``last`` (a day without orders counts as zero):
+    days from ``first`` (the first order day of the table) up to ``last``
+    (a day without orders counts as zero):
 
     * ``history``: the mean daily units over all history;
     * ``level``: the mean daily units of the last ``weeks`` weeks;
     * ``seasonal``: that level times the series' weekday index over all
       history (mean units on that weekday over mean units per day).
     """
-    history = daily.where(F.col("order_date") <= last)
-    first = history.agg(F.min("order_date")).scalar()
-    days = _calendar(history, first, last)
-    day_count = days.agg(F.count(F.lit(1))).scalar()
+    history = daily.where(F.col("order_date") <= F.lit(last))
+    days = _calendar(history, F.lit(first), F.lit(last))
+    day_count = (last - first).days + 1 if first is not None and first <= last else 0
     weekday_days = days.groupBy("weekday").agg(F.count(F.lit(1)).alias("weekday_days"))
-    recent_from = F.date_sub(last, 7 * weeks)
+    recent_from = F.date_sub(F.lit(last), 7 * weeks)
     totals = history.groupBy(SERIES).agg(
         F.sum("units").alias("total"),
         F.sum(F.when(F.col("order_date") > recent_from, F.col("units"))).alias("recent"))
     by_weekday = (history.groupBy(SERIES, F.dayofweek("order_date").alias("weekday"))
                   .agg(F.sum("units").alias("weekday_units")))
-    horizon = (totals.select("*", F.explode(F.sequence(F.date_add(last, 1), F.date_add(last, horizon_days)))
-                             .alias("forecast_date"))
+    future = F.sequence(F.date_add(F.lit(last), 1), F.date_add(F.lit(last), horizon_days))
+    horizon = (totals.select("*", F.explode(future).alias("forecast_date"))
                .withColumn("weekday", F.dayofweek("forecast_date"))
                .join(weekday_days, "weekday"))
     level = F.coalesce(F.col("recent"), F.lit(0)) / F.lit(7.0 * weeks)
@@ -154,12 +155,15 @@ def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
     # One row per series and day: small next to the orders, and read by every
     # backtest, so it is computed once and written to the checkpoint folder.
     daily = daily_units(orders, dim, by).withColumnRenamed(by, SERIES).checkpoint()
-    last = daily.agg(F.max("order_date")).scalar()
+    first, last = daily.agg(F.min("order_date"), F.max("order_date")).first()
+    if last is None:
+        last = first = datetime.date(1970, 1, 1)
     actual = daily.select(SERIES, F.col("order_date").alias("forecast_date"), "units")
     trials = []
     for fold in range(1, folds + 1):
-        end = F.date_sub(last, horizon_days * fold)
-        trial = _method_forecasts(daily.where(F.col("order_date") <= end), end, horizon_days, weeks)
+        end = last - datetime.timedelta(days=horizon_days * fold)
+        fitted = daily.where(F.col("order_date") <= F.lit(end))
+        trial = _method_forecasts(fitted, first, end, horizon_days, weeks)
         trials.append(_join_null_safe(trial, actual, [SERIES, "forecast_date"], "left"))
     scored = (reduce(DataFrame.unionByName, trials)
               .withColumn("units", F.coalesce("units", F.lit(0)))
@@ -169,7 +173,7 @@ def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
     for m in METHODS[1:]:
         pick = pick.when(F.col(m) == rivals, m)
     choice = scored.select(SERIES, pick.alias("method"))
-    final = _method_forecasts(daily, last, horizon_days, weeks)
+    final = _method_forecasts(daily, first, last, horizon_days, weeks)
     chosen = _join_null_safe(final, choice, [SERIES], "left").withColumn(
         "method", F.coalesce("method", F.lit("history")))
     value = F.when(F.col("method") == "seasonal", F.col("seasonal")).when(
