@@ -136,7 +136,7 @@ def test_quality_report_has_every_test(spark, sf0001):
             raise AssertionError("a failing test must stop the run")
 
 
-def test_models_keep_reference_columns(spark, sf0001):
+def test_models_keep_their_published_columns(spark, sf0001):
     from cardlake.plans import jobs
     m = jobs.models(spark, sf0001)
     assert m.stg_order_created.columns == silver.ORDER_COLUMNS
