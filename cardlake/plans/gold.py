@@ -64,12 +64,25 @@ def dim_card_history(catalog: DataFrame) -> DataFrame:
     Entries of one SKU with equal ``inserted_at`` are one version.  The
     intervals of a SKU chain without gaps; the newest is open (NULL
     ``valid_to``) and current.
+
+    A version ends where the SKU's next version starts.  That next start is
+    found per SKU and UTC day, so a SKU with a large share of all versions is
+    spread over as many tasks as it has active days: within a day it is the
+    following version of that day, and for a day's last version it is the
+    first version of the SKU's next active day, taken from one row per SKU
+    and day.  The versions keep their (SKU, day) partitioning through the
+    day aggregate and the join back, so only the per-day rows move again.
     """
     dated = catalog.where(F.col("sku").isNotNull() & F.col("inserted_at").isNotNull())
-    versions = latest_per_key(dated, ["sku", "inserted_at"], "inserted_at", ["event_id"])
-    by_time = Window.partitionBy("sku").orderBy("inserted_at")
-    return (versions
-            .withColumn("valid_to", F.lead("inserted_at").over(by_time))
+    versions = (latest_per_key(dated, ["sku", "inserted_at"], "inserted_at", ["event_id"])
+                .withColumn("__day", F.to_date("inserted_at")))
+    within_day = Window.partitionBy("sku", "__day").orderBy("inserted_at")
+    chained = versions.withColumn("__next_in_day", F.lead("inserted_at").over(within_day))
+    day_starts = chained.groupBy("sku", "__day").agg(F.min("inserted_at").alias("__start"))
+    next_day = day_starts.select(
+        "sku", "__day", F.lead("__start").over(Window.partitionBy("sku").orderBy("__day")).alias("__next_day"))
+    return (chained.join(next_day, ["sku", "__day"], "inner")
+            .withColumn("valid_to", F.coalesce(F.col("__next_in_day"), F.col("__next_day")))
             .select("sku", F.col("inserted_at").alias("valid_from"), "valid_to",
                     F.col("valid_to").isNull().alias("is_current"), *CARD_ATTRIBUTES))
 

@@ -70,3 +70,30 @@ def test_sku_inventory_position(spark):
         ("s2", d(2024, 1, 2), Decimal("0"), 1, Decimal("-1")),
         ("s3", d(2024, 1, 2), Decimal("7"), 0, Decimal("7")),
     ]
+
+
+def test_card_history_chains_versions_across_days(spark):
+    from cardlake.plans import gold
+    base = T(2024, 1, 1, 22)
+    times = [base + dt.timedelta(hours=h) for h in (0, 1, 1.5, 3, 30, 30.5, 100)]
+    rows = [(f"e{i}", "hot", ts, f"v{i}") for i, ts in enumerate(times)]
+    rows += [("x1", "hot", times[3], "tie-low"), ("zz", "hot", times[3], "tie-high")]   # same instant: one version
+    rows += [("c1", "cold", T(2024, 2, 1), "only"), ("n1", None, T(2024, 2, 1), "no sku"),
+             ("n2", "cold", None, "no time")]
+    catalog = spark.createDataFrame(
+        [(e, s, ts, name, None, None, None, None, None) for e, s, ts, name in rows],
+        "event_id string, sku string, inserted_at timestamp, card_name string, sport string, "
+        "player_name string, team_name string, parallel string, print_run bigint")
+    got = sorted((r["sku"], r["valid_from"], r["valid_to"], r["is_current"], r["card_name"])
+                 for r in gold.dim_card_history(catalog).collect())
+    expected = []
+    for sku in ("cold", "hot"):
+        chosen = {}
+        for e, s, ts, name in rows:
+            if s == sku and ts is not None and (ts not in chosen or e > chosen[ts][0]):
+                chosen[ts] = (e, name)
+        starts = sorted(chosen)
+        for i, ts in enumerate(starts):
+            end = starts[i + 1] if i + 1 < len(starts) else None
+            expected.append((sku, ts, end, end is None, chosen[ts][1]))
+    assert got == sorted(expected)
