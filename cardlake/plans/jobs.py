@@ -408,3 +408,8 @@ def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.order_status_summary(models(spark, tables_dir).stg_order_created)
+
+
+def sku_stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = models(spark, tables_dir)
+    return reports.sku_stockout_days(m.fct_orders, m.fct_batch_performance)

@@ -401,6 +401,34 @@ WINDOW w AS (PARTITION BY sku ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND
 """)
 
 
+def sku_stockout_days(orders: DataFrame, batches: DataFrame) -> DataFrame:
+    """Per SKU whose running inventory position ever goes below zero: the
+    active days ending short, the first such day, and the deepest shortfall
+    (the lowest position), to rank cards for the next production run.
+
+    Built on ``sku_inventory_position``; the grouping is on SKU, which the
+    running-sum window already partitions by, so it adds no shuffle.
+    """
+    short = sku_inventory_position(orders, batches).where(F.col("position") < 0)
+    return short.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("short_days"), F.min("day").alias("first_short_day"),
+        F.min("position").alias("deepest_position"))
+
+
+SKU_STOCKOUT_DAYS_SQL = SKU_INVENTORY_POSITION_SQL.replace("""SELECT sku, day, good_units, units_ordered,
+       CAST(SUM(good_units) OVER w - SUM(units_ordered) OVER w AS DECIMAL(38,9)) AS position
+FROM g
+WINDOW w AS (PARTITION BY sku ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+""", """, p AS (
+  SELECT sku, day,
+         CAST(SUM(good_units) OVER w - SUM(units_ordered) OVER w AS DECIMAL(38,9)) AS position
+  FROM g
+  WINDOW w AS (PARTITION BY sku ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT sku, COUNT(*) AS short_days, MIN(day) AS first_short_day, MIN(position) AS deepest_position
+FROM p WHERE position < 0 GROUP BY sku
+""")
+
+
 def weekly_price_index(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """Mean unit price per sport and week, and that mean relative to the sport's
     first priced week (1.0 in the first week), to watch pricing over time.

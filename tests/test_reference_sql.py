@@ -51,6 +51,7 @@ CASES = {
     "late_copy_corrections": monitoring.LATE_COPY_CORRECTIONS_SQL,
     "customer_repeat_rate": reports.CUSTOMER_REPEAT_RATE_SQL,
     "sku_inventory_position": reports.SKU_INVENTORY_POSITION_SQL,
+    "sku_stockout_days": reports.SKU_STOCKOUT_DAYS_SQL,
     "weekly_price_index": reports.WEEKLY_PRICE_INDEX_SQL,
     "order_status_summary": reports.ORDER_STATUS_SUMMARY_SQL,
     "alarm_incidents": metrics.ALARM_INCIDENTS_SQL,
