@@ -51,3 +51,16 @@ def test_silver_prunes_type_partitions_of_a_written_raw_table(spark, sf0001, scr
     loaded = raw_load.load_lines_to_raw(read_table(spark, sf0001, "bronze_lines"), f"{scratch_dir}/raw")
     text = plan(silver.stg_order_created(loaded.table))
     assert "PartitionFilters: [isnotnull(type" in text and "(type#" in text and "= OrderCreated)" in text
+
+
+def test_keyed_windows_run_over_reduced_rows(spark, sf001):
+    import re
+    m = jobs.models(spark, sf001)
+    repeat = plan(reports.customer_repeat_rate(m.fct_orders))
+    assert "Join" not in repeat
+    optimized = reports.sku_inventory_position(m.fct_orders, m.fct_batch_performance) \
+        ._jdf.queryExecution().optimizedPlan().toString()
+    window_at = optimized.find("Window [")
+    assert 0 <= window_at < optimized.find("Aggregate [sku")
+    history = plan(jobs.dim_card_history(spark, sf001))
+    assert re.search(r"hashpartitioning\(sku#\d+, __day#\d+", history)
