@@ -182,6 +182,8 @@ def demand_forecast(orders: DataFrame, dim: DataFrame, horizon_days: int = 14,
 
 
 def _zscores(series: DataFrame, metric: str, lookback: int, min_history: int, threshold: float) -> DataFrame:
+    """Score a daily series (one row per observed day, so the unpartitioned
+    window holds one row per day whatever the event volume)."""
     window = Window.orderBy("day").rowsBetween(-lookback, -1)
     scored = (series.withColumn("baseline", F.avg("value").over(window))
               .withColumn("spread", F.stddev_samp("value").over(window))
