@@ -5,21 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import decimal
 import math
-import os
 from collections import Counter
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["raw_events", "journal_events", "message_batches", "bronze_lines", "lambda_metrics"]
-
 
 def duck_rows(sql: str, tables_dir: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for path in sorted(Path(tables_dir).glob("*.parquet")):
+        con.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
