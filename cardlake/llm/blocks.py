@@ -40,13 +40,27 @@ def blocks_of(ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.maximum(np.searchsorted(bounds, ids, side="right") - 1, 0)
 
 
-def with_block(docs: DataFrame, bounds: np.ndarray) -> DataFrame:
-    """``doc_id`` and ``text`` with the block each document belongs to."""
+def with_block(docs: DataFrame, bounds: np.ndarray, with_next: bool = False) -> DataFrame:
+    """``doc_id`` and ``text`` with the block each document belongs to.
+
+    ``with_next`` adds the column ``next`` and, for each block, a copy of the
+    document that follows it, marked there; the first document follows the last
+    block.
+    """
+    names = ["doc_id", "text", "block", "next"]
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            blocks = pa.array(blocks_of(ids_of(batch), bounds), pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, blocks], ["doc_id", "text", "block"])
+            ids = ids_of(batch)
+            blocks = blocks_of(ids, bounds)
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(blocks, pa.int64()), pa.array(np.zeros(len(ids), bool))], names)
+            heads = np.flatnonzero(np.isin(ids, bounds)) if with_next else []
+            if len(heads):
+                copies = batch.take(pa.array(heads))
+                before = (blocks[heads] - 1) % len(bounds)
+                yield pa.RecordBatch.from_arrays(
+                    [*copies.columns, pa.array(before, pa.int64()), pa.array(np.ones(len(heads), bool))], names)
 
     return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-            .mapInArrow(add, "doc_id long, text string, block long"))
+            .mapInArrow(add, "doc_id long, text string, block long, next boolean"))
