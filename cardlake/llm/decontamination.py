@@ -17,7 +17,7 @@ task, so its size is checked: items are taken in groups of at most
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 import numpy as np
@@ -30,6 +30,7 @@ from cardlake.sources.tables import read_table
 
 WINDOW_WORDS = 10
 GROUP_WORDS = 1_000_000
+MAX_COVERAGE = 0.5
 
 _HITS = "doc_id long, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
 
@@ -174,22 +175,28 @@ def _merged_spans(spans: Column) -> Column:
     return F.aggregate(spans, F.array().cast("array<struct<start: long, end: long>>"), add)
 
 
-def _matcher(automaton: ItemAutomaton):
+def _word_numbers(automaton: ItemAutomaton) -> Callable[[np.ndarray], np.ndarray]:
+    """Maps word hashes to the automaton's numbers; -1 for words of no item."""
     codes = np.array(sorted(automaton.vocabulary), dtype=np.uint64)
     ids = np.array([automaton.vocabulary[int(c)] for c in codes], dtype=np.int64)
 
-    def known(hashes: np.ndarray) -> np.ndarray:
-        """The automaton's number of each word; -1 for words of no item."""
+    def numbers(hashes: np.ndarray) -> np.ndarray:
         if not len(codes):
             return np.full(len(hashes), -1)
         at = np.minimum(np.searchsorted(codes, hashes), len(codes) - 1)
         return np.where(codes[at] == hashes, ids[at], -1)
 
+    return numbers
+
+
+def _matcher(automaton: ItemAutomaton):
+    numbers = _word_numbers(automaton)
+
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = _hashed_words(part.column("text"))
-                hits, items = _document_hits(automaton, known(words.hashes), words.first)
+                hits, items = _document_hits(automaton, numbers(words.hashes), words.first)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), pa.array(np.diff(words.first), pa.int64()),
                      pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
@@ -198,6 +205,31 @@ def _matcher(automaton: ItemAutomaton):
     return match
 
 
+def _cutter(automaton: ItemAutomaton, max_coverage: float):
+    numbers = _word_numbers(automaton)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                words = _hashed_words(part.column("text"))
+                hits, _ = _document_hits(automaton, numbers(words.hashes), words.first)
+                texts, kept = part.column("text").to_pylist(), np.ones(part.num_rows, dtype=bool)
+                data, offsets = text_bytes(part.column("text"))
+                for row in (r for r, spans in enumerate(hits) if spans):
+                    first, last = words.first[row], words.first[row + 1]
+                    kept[row] = sum(s["end"] - s["start"] for s in hits[row]) <= max_coverage * (last - first)
+                    edges = [offsets[row]]
+                    for span in hits[row]:
+                        edges += [words.starts[first + span["start"]], words.ends[first + span["end"] - 1]]
+                    edges.append(offsets[row + 1])
+                    texts[row] = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
+                at = part.schema.get_field_index("text")
+                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).filter(
+                    pa.array(kept))
+
+    return cut
+
+
 def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
     hits: list[list[dict]] = [[] for _ in first[1:]]
     items: list[set[str]] = [set() for _ in first[1:]]
@@ -223,6 +255,19 @@ def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarra
     return hits, [sorted(x) for x in items]
 
 
+def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
+                               max_coverage: float = MAX_COVERAGE) -> DataFrame:
+    """``docs`` without the passages that ``benchmark_hits`` finds.
+
+    A passage goes from the first letter of its first word to the last of its
+    last.  Documents with more than ``max_coverage`` of their words in passages
+    go as a whole.  All other columns and rows stay as they are.
+    """
+    for automaton in item_automata(items, window):
+        docs = docs.mapInArrow(_cutter(automaton, max_coverage), docs.schema)
+    return docs
+
+
 def hit_words(hits: Column) -> Column:
     return F.aggregate(hits, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
 

@@ -69,11 +69,6 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS,
                     .otherwise(max_passes * F.col("source_size")).cast("double").alias("target")))
 
 
-def measured(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``size``, the words of the text (null: 0)."""
-    return docs.withColumn("size", word_count(F.col("text")))
-
-
 def laid_out(sized: DataFrame) -> DataFrame:
     """``sized`` with ``start``, the position of the row's first word in its
     source's stream.  Streams follow lanes of hashed ids, then ids."""
@@ -165,23 +160,34 @@ def mixed_texts(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passe
     ``shard``, ``source``, ``block``, ``doc_id``, first word (``skip``) and
     number of words (``taken``).  Input rules are those of ``source_mix``."""
     placed, targets = _placed(docs.select("doc_id", "source", "text"), weights, max_passes)
-    placed = placed.withColumnRenamed("source", "at_source").withColumnRenamed("doc_id", "at_id")
-    words = docs.select("doc_id", "source", word_list(F.col("text")).alias("list"))
-    begin = F.expr(f"greatest(piece_block * {block_words} - start, 0)")
-    end = F.expr(f"least(size, (piece_block + 1) * {block_words} - start)")
-    pieces = block_pieces(words.join(placed.distinct(), (F.col("doc_id") == F.col("at_id"))
-                                     & F.col("source").eqNullSafe(F.col("at_source"))
-                                     & (F.size("list") == F.col("size"))), block_words)
-    pieces = (pieces.where("piece_block is not null")
-              .withColumn("list", F.slice("list", (begin + 1).cast("int"), (end - begin).cast("int"))))
+    # Equal rows are placed one by one but share one text.
+    texts = docs.select(*_row_key(), "text").dropDuplicates(["key_a", "key_b"])
+    numbers = F.sequence(F.expr(f"start div {block_words}"), F.expr(f"(start + size - 1) div {block_words}"))
+    words = word_list(F.col("text"))
+
+    def piece(block: Column) -> Column:
+        begin = F.greatest(block * block_words - F.col("start"), F.lit(0))
+        end = F.least(F.col("size"), (block + 1) * block_words - F.col("start"))
+        return F.struct(block.alias("piece_block"), (end - begin).alias("held"),
+                        F.array_join(F.slice("words", (begin + 1).cast("int"), (end - begin).cast("int")), " ")
+                        .alias("text"))
+
+    pieces = (placed.where("size > 0").join(texts, ["key_a", "key_b"]).withColumn("words", words)
+              .select("doc_id", "source", "start", "size", F.inline(F.transform(numbers, piece))))
     taken = _taken(pieces, drawn_slots(targets, block_words), "inner", block_words).where("taken > 0")
-    return taken.select("shard", "source", "block", "doc_id", "skip", "taken",
-                        F.array_join(F.slice("list", F.lit(1), F.col("taken").cast("int")), " ").alias("text"))
+    text = F.expr("if(taken = held, text, substring_index(text, ' ', cast(taken as int)))")
+    return taken.select("shard", "source", "block", "doc_id", "skip", "taken", text.alias("text"))
+
+
+def _row_key() -> list[Column]:
+    """Two hashes that tell rows with different content apart."""
+    row = ["doc_id", "source", "text"]
+    return [F.xxhash64(*row).alias("key_a"), F.hash(*row).alias("key_b")]
 
 
 def _placed(docs: DataFrame, weights: tuple[float, ...], max_passes: int) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(docs.sparkSession)
-    sized = measured(docs).drop("text").checkpoint()
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *_row_key()).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return laid_out(sized), source_targets(sizes, weights, max_passes).checkpoint()
 
