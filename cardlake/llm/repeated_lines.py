@@ -4,11 +4,13 @@ Every line gets a key: the line without white space at its ends, A-Z as a-z.
 Lines travel as hashes of their keys, never as text, and what comes back to a
 document is a compressed bitmap of the lines it loses.
 
-Plan: line hashes are range-partitioned by (key, document) and sorted by
-document and position inside each partition, so a line that a third of all
-documents hold spreads over many tasks.  Each task streams its sorted rows into
-one first occurrence per key and document, and those are counted per key with
-partial sums before the next shuffle.  All steps are DataFrame expressions.
+Plan: line hashes are computed once and written to the checkpoint folder, as
+both the sampling and the sorting of a range partitioning read them.  They are
+range-partitioned by (key, document) and sorted by document and position inside
+each partition, so a line that a third of all documents hold spreads over many
+tasks.  Each task streams its sorted rows into one first occurrence per key and
+document, and those are counted per key with partial sums before the next
+shuffle.  All steps are DataFrame expressions.
 
 Keys are compared by two hashes of 96 bits together.
 """
@@ -18,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardlake.session import checkpoint_root
 from cardlake.sources.tables import read_table
 
 MIN_DOCUMENTS = 10
@@ -45,10 +48,11 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     lines: ``doc_id`` and ``dropped``, a map from the number of a 64-line
     stretch to its bits, holding only stretches with a dropped line.
     """
+    checkpoint_root(docs.sparkSession)
     lines = (docs.where(F.col("doc_id").isNotNull())
              .select("doc_id", F.posexplode(F.transform(text_lines(F.col("text")), _key_hashes))
                      .alias("position", "key"))
-             .where("key is not null"))
+             .where("key is not null").checkpoint())
     ranged = (lines.repartitionByRange("key", "doc_id")
               .sortWithinPartitions("key", "doc_id", "position"))
     holders = ranged.groupBy("key", "doc_id").agg(F.min("position").alias("position"))
