@@ -16,8 +16,9 @@ Plan, made for large groups of copies:
   This joins most of a large group in a number of comparisons that grows with
   the group's size, not its square.
 * Members whose band still spans several components are then compared across
-  components only.  No link between components is missed, and no pair inside a
-  component is made.
+  components only, and only where they share one of their rarest shingles, as
+  every link does.  No link between components is missed, no pair inside a
+  component is made, and a document whose edits are all its own meets nobody.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import connected_components
@@ -38,6 +39,7 @@ PERMUTATIONS = 100
 BAND_VALUES = 5
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
+RARITY_SLOTS = 1 << 16
 
 
 def _signatures(size: int):
@@ -60,18 +62,24 @@ def _signatures(size: int):
                         values[:, 2 * i + 1] = np.maximum.reduceat(permuted, starts)
                     for i in (0, 1):
                         sums[i, full] = np.add.reduceat(mix(hashes ^ factors[i]), starts)
-                values = mix(values * weights).reshape(len(full), -1, BAND_VALUES).sum(axis=2, dtype=np.uint64)
-                bands = mix(values + np.arange(values.shape[1], dtype=np.uint64)).view(np.int64)
-                offsets = np.concatenate([[0], np.cumsum((counts > 0) * bands.shape[1])])
+                values = mix(values * weights)
+                bands = values.reshape(len(full), -1, BAND_VALUES).sum(axis=2, dtype=np.uint64)
+                bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),
                      pa.array(sums[0].view(np.int64)), pa.array(sums[1].view(np.int64)),
-                     pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(bands.ravel()))],
+                     _lists(bands, counts)],
                     ["doc_id", "n_shingles", "set_a", "set_b", "bands"])
 
     return sign
 
 
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    """A row of values for each document with shingles, none for the others."""
+    offsets = np.concatenate([[0], np.cumsum((counts > 0) * values.shape[1])])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values.ravel()))
+
+
 def _shingle_sets(size: int):
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -124,7 +132,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
             .mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>").checkpoint())
     pairs = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
     links = _confirmed(pairs, sets, percent).checkpoint()
-    links = links.union(_confirmed(_across(members, connected_components(links), percent), sets, percent))
+    apart = _across(members, signed, _rarest(sets, percent), connected_components(links), percent)
+    links = links.union(_confirmed(apart, sets, percent))
     components = connected_components(links)
 
     grouped = classes.join(components.withColumnRenamed("node", "class_id"), "class_id", "left")
@@ -135,20 +144,76 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         component.eqNullSafe(F.col("doc_id")).alias("kept"))
 
 
-def _across(members: DataFrame, components: DataFrame, percent: int) -> DataFrame:
-    """Pairs of band members in different components, each made from the side
-    outside the band's most common component."""
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of each set, so many that the rest alone cannot reach
+    the similarity: two sets that are similar enough share at least one of them.
+
+    Rarity only has to be the same order for all sets, so it is read from a
+    table of ``RARITY_SLOTS`` counters, whatever the size of the corpus.
+    """
+    shift = np.uint64(64 - RARITY_SLOTS.bit_length() + 1)
+
+    def slots(column: pa.Array) -> np.ndarray:
+        return (column.flatten().to_numpy().view(np.uint64) >> shift).astype(np.int64)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbers = np.bincount(slots(batch.column("shingles")))
+            used = np.flatnonzero(numbers)
+            yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(numbers[used])], ["slot", "number"])
+
+    totals = sets.mapInArrow(count, "slot long, number long").groupBy("slot").agg(F.sum("number").alias("number"))
+    table = np.zeros(RARITY_SLOTS, dtype=np.int64)
+    for row in totals.collect():
+        table[row.slot] = row.number
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            column = batch.column("shingles")
+            hashes, sizes = column.flatten().to_numpy(), column.value_lengths().to_numpy()
+            rows = np.repeat(np.arange(len(sizes)), sizes)
+            order = np.lexsort((hashes, table[slots(column)], rows))
+            needed = sizes - -(-sizes * percent // 100) + 1
+            first = np.cumsum(sizes) - sizes
+            chosen = order[np.arange(len(rows)) - first[rows] < needed[rows]]
+            offsets = np.concatenate([[0], np.cumsum(needed)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(offsets, pa.int32()),
+                                                                  pa.array(hashes[chosen]))], ["doc_id", "rarest"])
+
+    return sets.mapInArrow(choose, "doc_id long, rarest array<long>")
+
+
+def _share_a_rare_shingle(a: str, b: str, percent: int) -> Column:
+    """Whether two sets have a common shingle among the rarest of both, which
+    are as many as each may have without the other at this similarity."""
+    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
+    common = F.ceil(percent * (sizes[0] + sizes[1]) / (100 + percent))
+    first = [F.slice(f"{side}.rarest", F.lit(1), F.greatest(size - common + 1, F.lit(0)).cast("int"))
+             for side, size in zip((a, b), sizes)]
+    return F.arrays_overlap(*first)
+
+
+def _across(members: DataFrame, signed: DataFrame, rarest: DataFrame, components: DataFrame,
+            percent: int) -> DataFrame:
+    """Candidate pairs of band members in different components.
+
+    Each pair is made from the side outside the band's most common component,
+    in one of the bands it shares, and only if both have a rare shingle in
+    common, which every link has.
+    """
     placed = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
     split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                         F.mode("component", True).alias("main"))
              .where("low <> high").select("band", "main"))
-    placed = placed.join(split, "band")
+    placed = placed.join(split, "band").join(signed.select("doc_id", "n_shingles", "bands"), "doc_id").join(rarest, "doc_id")
     near, far = placed.alias("near"), placed.where("component <> main").alias("far")
-    return (far.join(near, "band")
-            .where(F.col("near.component") != F.col("far.component"))
-            .where(100 * F.least("near.n_shingles", "far.n_shingles")
-                   >= percent * F.greatest("near.n_shingles", "far.n_shingles"))
+    return (far.join(near, (F.col("near.band") == F.col("far.band"))
+                     & (F.col("near.component") != F.col("far.component"))
+                     & ((F.col("near.component") == F.col("near.main")) | (F.col("near.doc_id") < F.col("far.doc_id")))
+                     & _share_a_rare_shingle("near", "far", percent)
+                     & (F.array_min(F.array_intersect("near.bands", "far.bands")) == F.col("far.band")))
             .select(F.least("near.doc_id", "far.doc_id").alias("a"), F.greatest("near.doc_id", "far.doc_id").alias("b"))
             .distinct())
 
