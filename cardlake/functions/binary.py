@@ -5,14 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Standard base64 alphabet with optional trailing padding; nothing else.
-BASE64_PATTERN = r"^[A-Za-z0-9+/]*={0,2}$"
+# Standard base64 alphabet with optional trailing padding; nothing else, not
+# even a line break at the end.
+BASE64_PATTERN = r"\A[A-Za-z0-9+/]*={0,2}\z"
 
 
 def decode_base64(text: Column) -> Column:
     """Bytes of standard base64 text, missing padding accepted; NULL when the
     text has characters outside the alphabet or cannot be decoded."""
-    return F.when(text.rlike(BASE64_PATTERN), F.try_to_binary(text, F.lit("base64")))
+    bare = F.rtrim(text, F.lit("="))
+    padded = F.concat(bare, F.substring(F.lit("==="), F.lit(1), F.pmod(-F.length(bare), F.lit(4))))
+    return F.when(text.rlike(BASE64_PATTERN), F.try_to_binary(padded, F.lit("base64")))
 
 
 def encode_base64(data: Column) -> Column:

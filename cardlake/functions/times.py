@@ -23,6 +23,12 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
+def parse_zoned_instant(text: Column) -> Column:
+    """ISO-8601 text with 'Z' or an offset as a UTC instant; text without a zone
+    and anything else is NULL."""
+    return F.when(text.rlike(ISO_ZONED_PATTERN), text.try_cast("timestamp"))
+
+
 def is_zoned_instant(text: Column) -> Column:
     return text.rlike(ISO_ZONED_PATTERN) & text.try_cast("timestamp").isNotNull()
 

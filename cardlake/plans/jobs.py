@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardlake.plans import forecasting, ingest, metrics, monitoring, quality, raw_load, reports, runs
 from cardlake.plans import silver as silver_models
-from cardlake.plans.models import Models
+from cardlake.plans.models import Models, publish_table
 from cardlake.session import apply_settings, run_folder
 from cardlake.sources import bronze, journal, messages
 from cardlake.sources.messages import read_message_batches
@@ -34,12 +34,6 @@ def models(spark: SparkSession, tables_dir: str) -> Models:
     return Models(raw_events(spark, tables_dir))
 
 
-def write_table(df: DataFrame, path: str) -> DataFrame:
-    """Replace the table at ``path`` with ``df`` and return it read back."""
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
-
-
 # Silver -------------------------------------------------------------------
 
 def dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,21 +55,19 @@ def stg_manufacturing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Gold ---------------------------------------------------------------------
 
 def dim_card(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the card dimension and write it as a gold table."""
-    path = f"{run_folder(spark, 'gold')}/dim_card"
-    return write_table(models(spark, tables_dir).dim_card, path)
+    """Build the card dimension and publish it as the gold table ``dim_card``."""
+    return publish_table(models(spark, tables_dir).dim_card, "dim_card", run_folder(spark, "gold"))
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the order fact and write it as a gold table."""
-    path = f"{run_folder(spark, 'gold')}/fct_orders"
-    return write_table(models(spark, tables_dir).fct_orders, path)
+    """Build the order fact and publish it as the gold table ``fct_orders``."""
+    return publish_table(models(spark, tables_dir).fct_orders, "fct_orders", run_folder(spark, "gold"))
 
 
 def fct_batch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the batch fact and write it as a gold table."""
-    path = f"{run_folder(spark, 'gold')}/fct_batch_performance"
-    return write_table(models(spark, tables_dir).fct_batch_performance, path)
+    """Build the batch fact and publish it as the gold table ``fct_batch_performance``."""
+    return publish_table(models(spark, tables_dir).fct_batch_performance, "fct_batch_performance",
+                         run_folder(spark, "gold"))
 
 
 def dim_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -149,24 +141,27 @@ def daily_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.daily_event_counts(raw_events(spark, tables_dir))
 
 
-def volume_anomaly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.volume_anomaly(raw_events(spark, tables_dir))
+def volume_anomaly(spark: SparkSession, tables_dir: str, threshold_pct: float = 0.5,
+                   lookback_days: int = 7) -> DataFrame:
+    return quality.volume_anomaly(raw_events(spark, tables_dir), threshold_pct, lookback_days)
 
 
-def volume_anomaly_adhoc(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return quality.volume_anomaly(raw_events(spark, tables_dir), keep_undated=True)
+def volume_anomaly_adhoc(spark: SparkSession, tables_dir: str, threshold_pct: float = 0.5,
+                         lookback_days: int = 7) -> DataFrame:
+    return quality.volume_anomaly(raw_events(spark, tables_dir), threshold_pct, lookback_days, keep_undated=True)
 
 
 def hours_since_latest_event(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
     return quality.hours_since_latest_event(raw_events(spark, tables_dir), now)
 
 
-def freshness_violation(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    return quality.freshness_violation(raw_events(spark, tables_dir), now)
+def freshness_violation(spark: SparkSession, tables_dir: str, now=None, error_hours: int = 48) -> DataFrame:
+    return quality.freshness_violation(raw_events(spark, tables_dir), now, error_hours)
 
 
-def source_freshness(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
-    return quality.source_freshness(raw_events(spark, tables_dir), now)
+def source_freshness(spark: SparkSession, tables_dir: str, now=None, warn_hours: float = 24,
+                     error_hours: float = 48) -> DataFrame:
+    return quality.source_freshness(raw_events(spark, tables_dir), now, warn_hours, error_hours)
 
 
 def negative_order_qty(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -261,8 +256,10 @@ def approx_duration_percentiles(spark: SparkSession, tables_dir: str) -> DataFra
     return metrics.approx_duration_percentiles(table(spark, tables_dir, LAMBDA_METRICS))
 
 
-def window_alarms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return metrics.window_alarms(table(spark, tables_dir, LAMBDA_METRICS))
+def window_alarms(spark: SparkSession, tables_dir: str, error_limit: int = 0, throttle_limit: int = 0,
+                  duration_limit_ms: float = metrics.DURATION_LIMIT_MS) -> DataFrame:
+    return metrics.window_alarms(table(spark, tables_dir, LAMBDA_METRICS), error_limit, throttle_limit,
+                                 duration_limit_ms)
 
 
 # Ingestion ----------------------------------------------------------------
@@ -346,6 +343,13 @@ def load_bronze_to_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loaded.table.select(*bronze.RAW_COLUMNS)
 
 
+def load_bronze_folder(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """Load every file of a bronze folder into a new raw event table; return it read back."""
+    apply_settings(spark)
+    path = f"{run_folder(spark, 'raw')}/raw_events"
+    return raw_load.load_lines_to_raw(bronze.read_bronze_lines(spark, bronze_root), path).table
+
+
 def backfill_journal(spark: SparkSession, tables_dir: str, since=None, until=None) -> DataFrame:
     """Land the journal rows of ``[since, until)`` (all dated rows by default) in bronze."""
     root = f"{run_folder(spark, 'bronze')}/{BRONZE_PREFIX}"
@@ -398,7 +402,7 @@ def alarm_incidents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_inventory_position(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
-    return reports.sku_inventory_position(m.fct_orders, m.fct_batch_performance)
+    return reports.sku_inventory_position(m.stg_order_created, m.fct_batch_performance)
 
 
 def weekly_price_index(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -412,4 +416,4 @@ def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
-    return reports.sku_stockout_days(m.fct_orders, m.fct_batch_performance)
+    return reports.sku_stockout_days(m.stg_order_created, m.fct_batch_performance)

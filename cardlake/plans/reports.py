@@ -348,20 +348,22 @@ FROM c GROUP BY 1
 """)
 
 
-def sku_inventory_position(orders: DataFrame, batches: DataFrame) -> DataFrame:
+def sku_inventory_position(orders_silver: DataFrame, batches: DataFrame) -> DataFrame:
     """Per SKU and day: estimated good units produced, units ordered and the
     running position (all good units produced so far minus all units ordered so
     far), to see when a card runs short.
 
     Production counts on its production date and an order on the UTC date of
-    its order time; cancelled orders ship nothing and are left out.  Rows
+    its order time.  An order counts once, at its latest event (as in
+    ``order_status_summary``), so a cancelled order ships nothing.  Rows
     without a SKU or a date cannot be placed and are left out too.  Both inputs
     are reduced to one row per SKU and day (map-side partial aggregation) before
     the running sum, so the window sees one row per active day of a SKU however
     many orders that SKU has.
     """
     zero_total = F.lit(0).cast(TOTAL_TYPE)
-    ordered = (orders
+    identified = orders_silver.where(F.col("order_id").isNotNull())
+    ordered = (latest_per_key(identified, ["order_id"], "inserted_at", ["event_id"])
                .where(F.col("sku").isNotNull() & F.col("order_ts").isNotNull()
                       & ~F.coalesce(F.col("status") == "CANCELLED", F.lit(False)))
                .select("sku", utc_date(F.col("order_ts")).alias("day"),
@@ -382,11 +384,15 @@ def sku_inventory_position(orders: DataFrame, batches: DataFrame) -> DataFrame:
 
 
 SKU_INVENTORY_POSITION_SQL = with_models("""
+, placed AS (
+  SELECT *, row_number() OVER (PARTITION BY order_id
+                               ORDER BY inserted_at DESC NULLS FIRST, event_id DESC NULLS LAST) AS rn
+  FROM stg_order_created WHERE order_id IS NOT NULL)
 , d AS (
   SELECT sku, CAST(order_ts AS DATE) AS day, CAST(0 AS DECIMAL(38,9)) AS good_units,
          CAST(COALESCE(quantity, 0) AS BIGINT) AS units_ordered
-  FROM fct_orders
-  WHERE sku IS NOT NULL AND order_ts IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED'
+  FROM placed
+  WHERE rn = 1 AND sku IS NOT NULL AND order_ts IS NOT NULL AND status IS DISTINCT FROM 'CANCELLED'
   UNION ALL
   SELECT sku, production_date, CAST(COALESCE(estimated_good_units, 0) AS DECIMAL(38,9)), CAST(0 AS BIGINT)
   FROM fct_batch_performance
@@ -401,7 +407,7 @@ WINDOW w AS (PARTITION BY sku ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND
 """)
 
 
-def sku_stockout_days(orders: DataFrame, batches: DataFrame) -> DataFrame:
+def sku_stockout_days(orders_silver: DataFrame, batches: DataFrame) -> DataFrame:
     """Per SKU whose running inventory position ever goes below zero: the
     active days ending short, the first such day, and the deepest shortfall
     (the lowest position), to rank cards for the next production run.
@@ -409,7 +415,7 @@ def sku_stockout_days(orders: DataFrame, batches: DataFrame) -> DataFrame:
     Built on ``sku_inventory_position``; the grouping is on SKU, which the
     running-sum window already partitions by, so it adds no shuffle.
     """
-    short = sku_inventory_position(orders, batches).where(F.col("position") < 0)
+    short = sku_inventory_position(orders_silver, batches).where(F.col("position") < 0)
     return short.groupBy("sku").agg(
         F.count(F.lit(1)).alias("short_days"), F.min("day").alias("first_short_day"),
         F.min("position").alias("deepest_position"))

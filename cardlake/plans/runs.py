@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.plans import quality
-from cardlake.plans.models import GOLD_MODELS, SILVER_MODELS, Models
+from cardlake.plans.models import GOLD_MODELS, SILVER_MODELS, Models, publish_table
 
 
 class Published:
@@ -25,9 +25,8 @@ def publish_marts(raw: DataFrame, root: str) -> Published:
     """Rebuild silver and gold in full from ``raw`` under ``root``.
 
     The three silver models are computed in one pass, written, and exposed as
-    temporary views of the same names; gold is built from them and
-    overwritten.  Rebuilding from raw every
-    time is also how a replay or a rule change is applied.
+    temporary views of the same names; gold is built from them and replaces the
+    current gold tables.  Rebuilding from raw every time is also how a replay or a rule change is applied.
     """
     spark = raw.sparkSession
     tables: dict[str, DataFrame] = {}
@@ -39,9 +38,7 @@ def publish_marts(raw: DataFrame, root: str) -> Published:
         tables[name].createOrReplaceTempView(name)
     built = Models(raw, dict(tables))
     for name in GOLD_MODELS:
-        path = f"{root}/gold/{name}"
-        getattr(built, name).write.mode("overwrite").parquet(path)
-        tables[name] = spark.read.parquet(path)
+        tables[name] = publish_table(getattr(built, name), name, f"{root}/gold")
     counts = reduce(DataFrame.unionByName, [
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in SILVER_MODELS + GOLD_MODELS])

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cardlake.functions.json_fields import object_fields
 from cardlake.functions.numeric import scaled_decimal, to_rounded_long
-from cardlake.functions.times import parse_date, parse_instant
+from cardlake.functions.times import parse_date, parse_zoned_instant
 from cardlake.operators.dedupe import latest_per_key
 
 # Event types routed to a silver model; matching is exact.
@@ -85,7 +85,7 @@ def latest_copies(typed: DataFrame) -> DataFrame:
 
 def _order_fields(p: Column) -> dict[str, Column]:
     price = object_fields(p["price"], ["units", "scale"])
-    return {"order_id": p["order_id"], "order_ts": parse_instant(p["order_ts"]),
+    return {"order_id": p["order_id"], "order_ts": parse_zoned_instant(p["order_ts"]),
             "customer_id": p["customer_id"], "sku": p["sku"],
             "quantity": to_rounded_long(p["quantity"]),
             "price_units": to_rounded_long(price["units"]),

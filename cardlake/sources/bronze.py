@@ -25,13 +25,16 @@ MAX_RECORDS_PER_FILE = 100_000
 def canonical_line(event_id: Column, source: Column, event_type: Column, payload_json: Column,
                    inserted_at_text: Column, ingested_at_text: Column,
                    lineage: dict[str, Column] | None = None) -> Column:
-    """One canonical event as a JSON object; the payload is nested JSON.
+    """One canonical event as a JSON object; the payload is nested JSON, or a
+    JSON string where its text is not exactly one JSON value.
 
     ``lineage`` adds delivery fields (such as batch id and position) after the
     six envelope fields; loading into raw ignores them.
     """
+    payload = (F.when(is_single_json_value(payload_json), F.try_parse_json(payload_json))
+               .otherwise(payload_json.cast("variant")))
     fields = [event_id.alias("event_id"), source.alias("source"), event_type.alias("event_type"),
-              F.try_parse_json(payload_json).alias("payload"), inserted_at_text.alias("inserted_at"),
+              payload.alias("payload"), inserted_at_text.alias("inserted_at"),
               ingested_at_text.alias("ingested_at")]
     fields += [value.alias(name) for name, value in (lineage or {}).items()]
     return F.to_json(F.struct(*fields))
@@ -68,6 +71,14 @@ def read_bronze_files(spark, root: str) -> DataFrame:
     return lines.select("file_path", (F.col("i") + 1).cast("int").alias("line_number"), "line")
 
 
+def read_bronze_lines(spark, root: str) -> DataFrame:
+    """Landed lines for loading: large files are split over tasks, so a line's
+    number in its file is not known (``line_number`` is NULL)."""
+    return (spark.read.option("recursiveFileLookup", "true").text(root)
+            .select(F.input_file_name().alias("file_path"), F.lit(None).cast("int").alias("line_number"),
+                    F.col("value").alias("line")))
+
+
 def read_bronze(lines: DataFrame, observation=None) -> DataFrame:
     """One record per JSON element of each line: ``file_path, line_number,
     element, record``.  A top-level array gives one record per element; empty,
@@ -119,18 +130,17 @@ def load_raw(records: DataFrame) -> DataFrame:
 def write_raw(raw: DataFrame, path: str, mode: str = "append") -> None:
     """Write raw events partitioned by type and UTC day, sorted by time.
 
-    Rows are sorted within each task by (type, day, inserted_at) and written
-    without a shuffle: each task writes one sorted file per type and day it
-    holds, so a type or day with most of the rows is spread over as many
-    tasks as its input, and no sampling pass re-reads the input.  The
-    partition folders are ``type=`` and ``day=``; ``event_type`` itself stays
+    Rows are rebalanced by (type, day) first: adaptive execution merges small
+    days into one task and splits a type or day with most of the rows over many,
+    so the number of files follows the amount of data, not the number of input
+    tasks.  Each file is sorted by time.  The partition folders are ``type=`` and ``day=``; ``event_type`` itself stays
     a data column so its exact value (including NULL versus empty) survives
     the round trip.
     """
     laid_out = (raw.select(*RAW_COLUMNS)
                 .withColumn("type", F.col("event_type"))
                 .withColumn("day", F.to_date("inserted_at")))
-    (laid_out.sortWithinPartitions("type", "day", "inserted_at")
+    (laid_out.hint("rebalance", "type", "day").sortWithinPartitions("type", "day", "inserted_at")
      .write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy("type", "day").parquet(path))
 

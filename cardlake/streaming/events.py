@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.plans import gold, silver
-from cardlake.streaming.runner import run, start_foreach_batch
+from cardlake.streaming.runner import ALL_FILES, run, start_foreach_batch
 from cardlake.streaming.tables import KeyedChangelog, Snapshots
 
 RAW_EVENT_SCHEMA = T.StructType([
@@ -32,10 +32,10 @@ RAW_EVENT_SCHEMA = T.StructType([
 RANK_COLUMNS = ["ingested_at", silver.DIGEST, "source"]
 
 
-def raw_event_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def raw_event_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Raw event files as a stream, oldest file first."""
     return (spark.readStream.schema(RAW_EVENT_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_trigger or ALL_FILES).parquet(folder))
 
 
 # Dedupe ---------------------------------------------------------------------

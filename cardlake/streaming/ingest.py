@@ -18,12 +18,13 @@ from cardlake.functions.times import iso_utc_text
 from cardlake.plans.ingest import canonicalize_messages
 from cardlake.sources import bronze
 from cardlake.sources.messages import MESSAGE_BATCH
+from cardlake.streaming.runner import ALL_FILES
 
 
-def message_batch_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
+def message_batch_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
     """Delivered batches as a stream, read with their declared schema."""
     return (spark.readStream.schema(MESSAGE_BATCH)
-            .option("maxFilesPerTrigger", files_per_trigger).parquet(folder))
+            .option("maxFilesPerTrigger", files_per_trigger or ALL_FILES).parquet(folder))
 
 
 def bronze_lines_of(batches: DataFrame, run_id: str) -> DataFrame:
@@ -56,31 +57,29 @@ def start_broker_ingest(batches: DataFrame, bronze_root: str, checkpoint: str, t
     return query
 
 
-def bronze_file_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed bronze files as a stream, one row per whole file."""
-    return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
-            .option("recursiveFileLookup", "true").text(folder, wholetext=True)
-            .select(F.input_file_name().alias("file_path"), "value"))
+def bronze_file_stream(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Lines of landed bronze files as a stream; large files are split over tasks."""
+    return (spark.readStream.option("maxFilesPerTrigger", files_per_trigger or ALL_FILES)
+            .option("recursiveFileLookup", "true").text(folder)
+            .select(F.input_file_name().alias("file_path"), F.lit(None).cast("int").alias("line_number"),
+                    F.col("value").alias("line")))
 
 
-def raw_rows_of(files: DataFrame) -> DataFrame:
-    """Raw event rows of whole bronze files (the same rules as the batch load)."""
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = (files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
-             .select("file_path", (F.col("i") + 1).cast("int").alias("line_number"), "line"))
+def raw_rows_of(lines: DataFrame) -> DataFrame:
+    """Raw event rows of bronze lines (the same rules as the batch load)."""
     records = bronze.load_raw(bronze.read_bronze(lines))
     return (records.select(*bronze.RAW_COLUMNS)
             .withColumn("type", F.col("event_type")).withColumn("day", F.to_date("inserted_at")))
 
 
-def start_incremental_raw_load(files: DataFrame, raw_root: str, checkpoint: str, trigger=None):
+def start_incremental_raw_load(lines: DataFrame, raw_root: str, checkpoint: str, trigger=None):
     """Append newly landed bronze files to the raw table, each file once.
 
     The file source records processed files in the checkpoint, so a rerun or
     restart skips files already loaded; the file sink commits each
     micro-batch's output atomically.
     """
-    query = (raw_rows_of(files).writeStream.format("parquet").partitionBy("type", "day")
+    query = (raw_rows_of(lines).writeStream.format("parquet").partitionBy("type", "day")
              .option("path", raw_root).option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
     if trigger is None or trigger.get("availableNow"):

@@ -1,5 +1,6 @@
 """Predictions judged on held-out rows, sketches against exact answers."""
 
+import datetime as dt
 import math
 import os
 
@@ -7,6 +8,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from cardlake.plans.models import Models
 from cardlake.plans import forecasting, jobs, metrics
 
 
@@ -58,6 +60,34 @@ def test_statistical_anomalies_flag_large_deviations(spark, sf001):
             assert abs(r.z_score) > 3
 
 
+def test_statistical_anomalies_find_a_planted_spike(spark):
+    """Forty quiet days of about 20 events, then one day with 400."""
+    m = spark.sql("""
+        SELECT concat(d, '-', i) AS event_id, 'orders-svc' AS source, 'Other' AS event_type, '{}' AS payload,
+               timestamp'2024-01-01' + make_interval(0, 0, 0, d) AS inserted_at,
+               timestamp'2024-01-01' + make_interval(0, 0, 0, d) AS ingested_at
+        FROM (SELECT explode(sequence(0, 40)) AS d) LATERAL VIEW explode(sequence(1, if(d = 40, 400, 18 + d % 5))) e AS i
+        """)
+    built = Models(m)
+    flagged = [r for r in forecasting.statistical_anomalies(m, built.fct_orders, built.fct_batch_performance).collect()
+               if r.metric == "event_volume" and r.is_anomaly]
+    assert [r.day for r in flagged] == [dt.date(2024, 2, 10)]
+
+
+def test_approx_duration_percentiles_lie_between_exact_ranks(spark, sf001):
+    rows = jobs.table(spark, sf001, "lambda_metrics").dropDuplicates(["request_id"]).where("duration_ms is not null")
+    durations = {}
+    for r in rows.select("function_name", F.to_date("ts").alias("day"), "duration_ms").collect():
+        durations.setdefault((r.function_name, r.day), []).append(r.duration_ms)
+    got = jobs.approx_duration_percentiles(spark, sf001).collect()
+    assert len(got) == len(durations)
+    for r in got:
+        own = sorted(durations[r.function_name, r.day])
+        for share, value in ((0.5, r.p50_ms), (0.95, r.p95_ms), (0.99, r.p99_ms)):
+            rank = share * len(own)
+            assert own[max(0, int(rank * 0.99) - 2)] <= value <= own[min(len(own) - 1, int(rank * 1.01) + 1)]
+
+
 def test_approx_distinct_within_five_percent(spark, sf001):
     orders = jobs.models(spark, sf001).fct_orders
     est = {r.order_date: r.est_customers for r in metrics.approx_daily_distinct_customers(orders).collect()}

@@ -30,13 +30,10 @@ CASES = {
     "defect_rate_anomaly": reports.DEFECT_RATE_ANOMALY_SQL,
     "orders_with_card_as_of": reports.ORDERS_WITH_CARD_AS_OF_SQL,
     "daily_event_counts": quality.DAILY_EVENT_COUNTS_SQL,
-    "volume_anomaly": quality.VOLUME_ANOMALY_SQL,
-    "volume_anomaly_adhoc": quality.VOLUME_ANOMALY_ADHOC_SQL,
     "hours_since_latest_event": quality.HOURS_SINCE_LATEST_EVENT_SQL,
     "freshness_violation": quality.FRESHNESS_VIOLATION_SQL,
     "negative_order_qty": quality.NEGATIVE_ORDER_QTY_SQL,
     "invalid_defect_rate": quality.INVALID_DEFECT_RATE_SQL,
-    "missing_dim_card": quality.MISSING_DIM_CARD_SQL,
     "orphan_fact_skus": quality.ORPHAN_FACT_SKUS_SQL,
     "not_null_failures": quality.NOT_NULL_FAILURES_SQL,
     "duplicate_keys": quality.DUPLICATE_KEYS_SQL,

@@ -43,15 +43,19 @@ def test_customer_repeat_rate_boundaries(spark):
 
 def test_sku_inventory_position(spark):
     orders = spark.createDataFrame([
-        ("s1", T(2024, 1, 1, 5), 2, "PAID"),
-        ("s1", T(2024, 1, 1, 23), 1, None),
-        ("s1", T(2024, 1, 3, 1), 4, "CANCELLED"),    # cancelled: ships nothing
-        ("s1", T(2024, 1, 3, 2), 3, "SHIPPED"),
-        ("s1", T(2024, 1, 4, 0), None, "CREATED"),   # no quantity: a day with no units
-        (None, T(2024, 1, 1), 9, "PAID"),            # no SKU: left out
-        ("s2", None, 9, "PAID"),                     # no time: left out
-        ("s2", T(2024, 1, 2), 1, "PAID"),
-    ], "sku string, order_ts timestamp, quantity int, status string")
+        ("o1", 1, "s1", T(2024, 1, 1, 5), 5, "CREATED"),     # updated later: counts once, with 2 units
+        ("o1", 2, "s1", T(2024, 1, 1, 5), 2, "PAID"),
+        ("o2", 1, "s1", T(2024, 1, 1, 23), 1, None),
+        ("o3", 1, "s1", T(2024, 1, 3, 1), 4, "CREATED"),     # cancelled later: ships nothing
+        ("o3", 2, "s1", T(2024, 1, 3, 1), 4, "CANCELLED"),
+        ("o4", 1, "s1", T(2024, 1, 3, 2), 3, "SHIPPED"),
+        ("o5", 1, "s1", T(2024, 1, 4, 0), None, "CREATED"),  # no quantity: a day with no units
+        ("o6", 1, None, T(2024, 1, 1), 9, "PAID"),           # no SKU: left out
+        ("o7", 1, "s2", None, 9, "PAID"),                    # no time: left out
+        ("o8", 1, "s2", T(2024, 1, 2), 1, "PAID"),
+    ], "order_id string, version int, sku string, order_ts timestamp, quantity int, status string")
+    orders = orders.selectExpr("*", "concat(order_id, version) event_id",
+                               "timestamp'2024-02-01' + make_interval(0, 0, 0, version) inserted_at")
     batches = spark.createDataFrame([
         ("s1", dt.date(2024, 1, 1), Decimal("5.5")),
         ("s1", dt.date(2024, 1, 2), Decimal("1.25")),
