@@ -16,7 +16,7 @@ class Loaded:
         self.lines_skipped = lines_skipped
 
 
-def load_lines_to_raw(lines: DataFrame, path: str, mode: str = "overwrite") -> Loaded:
+def load_lines_to_raw(lines: DataFrame, path: str, mode: str = "errorifexists") -> Loaded:
     """Parse lines into records, map them onto raw columns, write the raw table
     partitioned by type and day, and report lines loaded and skipped."""
     counts = Observation("bronze_lines")

@@ -3,6 +3,7 @@ freshness check, build, declared tests and ad-hoc checks."""
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -22,18 +23,21 @@ class Published:
 
 
 def publish_marts(raw: DataFrame, root: str) -> Published:
-    """Rebuild silver and gold in full from ``raw`` under ``root``.
+    """Rebuild silver and gold in full from ``raw``, in a new folder under
+    ``root``.
 
     The three silver models are computed in one pass, written, and exposed as
     temporary views of the same names; gold is built from them and replaces the
-    current gold tables.  Rebuilding from raw every time is also how a replay or a rule change is applied.
+    current gold tables.  Rebuilding from raw every time is also how a replay or
+    a rule change is applied.
     """
     spark = raw.sparkSession
+    root = f"{root}/{uuid.uuid4().hex[:12]}"
     tables: dict[str, DataFrame] = {}
     staged = Models(raw).checkpointed()
     for name in SILVER_MODELS:
         path = f"{root}/silver/{name}"
-        getattr(staged, name).write.mode("overwrite").parquet(path)
+        getattr(staged, name).write.parquet(path)
         tables[name] = spark.read.parquet(path)
         tables[name].createOrReplaceTempView(name)
     built = Models(raw, dict(tables))
@@ -81,13 +85,13 @@ def transform_and_test_run(raw: DataFrame, root: str, now=None) -> DataFrame:
     published = publish_marts(raw, root)
     steps.append(("build", 2, "pass", 0))
     report = quality.quality_report(published.models)
-    report.write.mode("overwrite").parquet(f"{root}/tests")
+    report.write.parquet(f"{root}/tests")
     failures = spark.read.parquet(f"{root}/tests").where(F.col("status") == "fail").count()
     steps.append(("test", 3, "fail" if failures else "pass", failures))
     if failures:
         steps.append(("adhoc", 4, "skipped", 0))
         return spark.createDataFrame(steps, RUN_SCHEMA)
     for name, result in adhoc_checks(published.models, now).items():
-        result.write.mode("overwrite").parquet(f"{root}/adhoc/{name}")
+        result.write.parquet(f"{root}/adhoc/{name}")
     steps.append(("adhoc", 4, "pass", 0))
     return spark.createDataFrame(steps, RUN_SCHEMA)

@@ -11,7 +11,6 @@ settings below are the ones those plans rely on:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -76,7 +75,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, unique folder for one run of ``job`` under the checkpoint root."""
-    folder = f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
-    if "://" not in folder or folder.startswith("file:"):
-        os.makedirs(folder.replace("file:", ""), exist_ok=True)
-    return folder
+    return f"{checkpoint_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"

@@ -58,7 +58,7 @@ def test_keyed_windows_run_over_reduced_rows(spark, sf001):
     m = jobs.models(spark, sf001)
     repeat = plan(reports.customer_repeat_rate(m.fct_orders))
     assert "Join" not in repeat
-    optimized = reports.sku_inventory_position(m.fct_orders, m.fct_batch_performance) \
+    optimized = reports.sku_inventory_position(m.stg_order_created, m.fct_batch_performance) \
         ._jdf.queryExecution().optimizedPlan().toString()
     window_at = optimized.find("Window [")
     assert 0 <= window_at < optimized.find("Aggregate [sku")

@@ -19,7 +19,7 @@ def test_publishing_twice_gives_the_same_tables(spark, sf0001, scratch_dir):
     counts = {r.table_name: r.row_count for r in second.counts.collect()}
     assert set(counts) == set(SILVER_MODELS + GOLD_MODELS)
     for name in SILVER_MODELS + GOLD_MODELS:
-        table = spark.read.parquet(f"{scratch_dir}/a/{'silver' if name in SILVER_MODELS else 'gold'}/{name}")
+        table = spark.table(name if name in SILVER_MODELS else f"gold.{name}")
         assert table.count() == counts[name]
         assert before[name] == normalized(map(tuple, table.collect()))
     assert spark.table("stg_order_created").count() == counts["stg_order_created"]
