@@ -124,13 +124,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     classes = filled.groupBy(*key).agg(F.min("doc_id").alias("class_id"))
     banded = (filled.join(classes.select("class_id"), F.col("doc_id") == F.col("class_id"), "left_semi")
               .select("doc_id", "n_shingles", F.explode("bands").alias("band")))
-    crowded = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("other"))
-    members = banded.join(crowded.where("pivot <> other").drop("other"), "band").checkpoint()
+    first = F.min(F.struct("doc_id", "n_shingles"))
+    crowded = banded.groupBy("band").agg(first.alias("pivot"), F.max("doc_id").alias("other"))
+    members = banded.join(crowded.where("pivot.doc_id <> other").drop("other"), "band").checkpoint()
 
     candidates = members.select("doc_id").distinct()
     sets = (texts.join(candidates, "doc_id", "left_semi")
             .mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>").checkpoint())
-    pairs = members.where("doc_id <> pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
+    # Sets whose sizes differ too much cannot be similar enough.
+    pairs = (members.where("doc_id <> pivot.doc_id")
+             .where(100 * F.least("n_shingles", "pivot.n_shingles")
+                    >= percent * F.greatest("n_shingles", "pivot.n_shingles"))
+             .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = _confirmed(pairs, sets, percent).checkpoint()
     apart = _across(members, signed, _rarest(sets, percent), connected_components(links), percent)
     links = links.union(_confirmed(apart, sets, percent))
