@@ -8,14 +8,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import forecasting, ingest, metrics, monitoring, quality, raw_load, reports, runs
+from cardlake.plans import checkout, features, forecasting, ingest, metrics, monitoring, quality, raw_load, reports, runs
 from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models, publish_table
 from cardlake.session import apply_settings, run_folder
 from cardlake.sources import bronze, journal, messages
 from cardlake.sources.messages import read_message_batches
-from cardlake.sources.tables import (BRONZE_LINES, JOURNAL_EVENTS, LAMBDA_METRICS, MESSAGE_BATCHES, RAW_EVENTS,
-                                     read_table, table_path)
+from cardlake.sources.tables import (BRONZE_LINES, JOURNAL_EVENTS, LAMBDA_METRICS, MESSAGE_BATCHES, PAYMENT_EVENTS,
+                                     RAW_EVENTS, read_table, table_path)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -357,6 +357,20 @@ def backfill_journal(spark: SparkSession, tables_dir: str, since=None, until=Non
                                     ingested_at=ingest.run_clock())
 
 
+def repair_raw_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the journal events that never reached the raw table in bronze, and return them."""
+    root = f"{run_folder(spark, 'bronze')}/{BRONZE_PREFIX}"
+    return journal.repair_raw_gaps(table(spark, tables_dir, JOURNAL_EVENTS), raw_events(spark, tables_dir), root,
+                                   ingested_at=ingest.run_clock()).events
+
+
+def ingest_to_gold(spark: SparkSession, tables_dir: str, now=None) -> DataFrame:
+    """Messages and journal through bronze and raw to gold; the published order fact."""
+    flow = runs.ingest_to_gold(message_batches(spark, tables_dir), table(spark, tables_dir, JOURNAL_EVENTS),
+                               run_folder(spark, "flow"), now)
+    return flow.published.models.fct_orders
+
+
 # Runs, as-of enrichment and predictions ----------------------------------------
 
 def publish_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -417,3 +431,15 @@ def order_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_stockout_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = models(spark, tables_dir)
     return reports.sku_stockout_days(m.stg_order_created, m.fct_batch_performance)
+
+
+def order_to_payment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return checkout.order_to_payment_lag(models(spark, tables_dir).stg_order_created,
+                                         table(spark, tables_dir, PAYMENT_EVENTS))
+
+
+def sku_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the SKU features and publish them as the gold table ``sku_feature_store``."""
+    m = models(spark, tables_dir)
+    return publish_table(features.sku_features(m.fct_orders, m.fct_batch_performance), "sku_feature_store",
+                         run_folder(spark, "gold"))

@@ -284,20 +284,26 @@ WHERE rolling_avg > 0 AND abs(avg_rate - rolling_avg) / rolling_avg > 0.5
 def orders_with_card_as_of(orders_silver: DataFrame, history: DataFrame) -> DataFrame:
     """Each silver order with the card version valid at its order time.
 
-    An equi-join on SKU with the interval test as a join condition: each
-    order matches at most one version because a SKU's intervals do not
-    overlap.  Adaptive execution splits a SKU holding many orders across
-    tasks (skew join) and broadcasts the version table when it is small.
+    A SKU's intervals do not overlap, so an order matches at most one version:
+    the SKU's open one, joined on SKU, or a closed one, joined on SKU and day
+    with the version repeated for each day it covers.  An order so meets only
+    the versions of its own day, however many its SKU has had.  Adaptive
+    execution splits a SKU holding many orders across tasks (skew join) and
+    broadcasts versions when they are few.
     """
-    o = orders_silver.alias("o")
-    h = history.alias("h")
-    cond = ((F.col("o.sku") == F.col("h.sku")) & (F.col("h.valid_from") <= F.col("o.order_ts"))
-            & (F.col("h.valid_to").isNull() | (F.col("o.order_ts") < F.col("h.valid_to"))))
-    return o.join(h, cond, "left").select(
-        "o.event_id", "o.order_id", "o.order_ts", "o.sku", "o.quantity",
-        exact_product(F.col("o.price_amount"), F.col("o.quantity")).alias("order_total"),
-        F.col("h.valid_from").alias("card_valid_from"),
-        "h.player_name", "h.team_name", "h.sport", "h.parallel")
+    card = F.struct(F.col("valid_from").alias("card_valid_from"), "player_name", "team_name", "sport", "parallel")
+    versions = history.select("sku", "valid_from", "valid_to", card.alias("card"))
+    o = orders_silver.withColumn("day", utc_date(F.col("order_ts"))).alias("o")
+    opened = versions.where("valid_to IS NULL").alias("opened")
+    closed = versions.where("valid_to IS NOT NULL").withColumn(
+        "day", F.explode(F.sequence(utc_date(F.col("valid_from")), utc_date(F.col("valid_to"))))).alias("closed")
+    return (o.join(opened, F.expr("o.sku = opened.sku AND opened.valid_from <= o.order_ts"), "left")
+            .join(closed, F.expr("o.sku = closed.sku AND o.day = closed.day AND closed.valid_from <= o.order_ts "
+                                 "AND o.order_ts < closed.valid_to"), "left")
+            .select("o.event_id", "o.order_id", "o.order_ts", "o.sku", "o.quantity",
+                    exact_product(F.col("o.price_amount"), F.col("o.quantity")).alias("order_total"),
+                    F.coalesce("opened.card", "closed.card").alias("card"))
+            .select("event_id", "order_id", "order_ts", "sku", "quantity", "order_total", "card.*"))
 
 
 ORDERS_WITH_CARD_AS_OF_SQL = with_models("""

@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cardlake.plans import quality
+from cardlake.plans import ingest, quality
 from cardlake.plans.models import GOLD_MODELS, SILVER_MODELS, Models, publish_table
+from cardlake.plans.raw_load import load_lines_to_raw
+from cardlake.sources import journal
+from cardlake.sources.bronze import read_bronze_lines
 
 
 class Published:
@@ -49,6 +52,27 @@ def publish_marts(raw: DataFrame, root: str) -> Published:
     return Published(Models(raw, tables), counts)
 
 
+class Flow:
+    """Result of a whole ingestion run: the published tables, and how many
+    events were landed and loaded."""
+
+    def __init__(self, published: Published, landed: int, loaded: int):
+        self.published = published
+        self.landed = landed
+        self.loaded = loaded
+
+
+def ingest_to_gold(batches: DataFrame, history: DataFrame, root: str, now=None) -> Flow:
+    """Land broker messages and the dated journal events in one new bronze
+    folder under ``root``, load the raw table from its files alone, and rebuild
+    gold from that table."""
+    clock = now or ingest.run_clock()
+    landed = ingest.land_messages(batches, f"{root}/bronze", "", now=clock, ingested_at=clock)
+    backfilled = journal.backfill_journal(history, f"{root}/bronze", ingested_at=clock)
+    loaded = load_lines_to_raw(read_bronze_lines(batches.sparkSession, f"{root}/bronze"), f"{root}/raw_events")
+    return Flow(publish_marts(loaded.table, f"{root}/marts"), landed.records + backfilled.count(), loaded.lines_loaded)
+
+
 ADHOC_CHECKS = ["negative_order_qty", "invalid_defect_rate", "missing_dim_card",
                 "hours_since_latest_event", "freshness_violation", "volume_anomaly_adhoc"]
 RUN_SCHEMA = T.StructType([T.StructField("step", T.StringType()), T.StructField("step_order", T.IntegerType()),

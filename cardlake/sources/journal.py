@@ -7,11 +7,12 @@ are skipped) or, for a JDBC journal, into the database query.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cardlake.functions.clock import now_column
 from cardlake.functions.times import iso_utc_text
+from cardlake.session import checkpoint_root
 from cardlake.sources.bronze import write_bronze
 
 BACKFILL_SOURCE = "backfill"
@@ -42,6 +43,33 @@ def backfill_journal(journal: DataFrame, bronze_root: str, since=None, until=Non
     return records
 
 
+class Repaired:
+    """The journal events a repair landed, and its report: how many there were
+    and how many journal rows have no id to look for."""
+
+    def __init__(self, events: DataFrame, landed: int, without_id: int):
+        self.events = events
+        self.landed = landed
+        self.without_id = without_id
+
+
+def repair_raw_gaps(journal: DataFrame, raw: DataFrame, bronze_root: str, ingested_at=None) -> Repaired:
+    """Land the journal events whose id is nowhere in the raw table.
+
+    Ids compare exactly.  Repeated journal rows of a missing event all land.  The
+    missing rows are fixed in the checkpoint folder before they are written, so
+    they stay the same once the raw table has been loaded with them.
+    """
+    checkpoint_root(journal.sparkSession)
+    known = raw.where(F.col("event_id").isNotNull()).select("event_id").distinct()
+    missing = (journal.where(F.col("event_id").isNotNull()).join(known, "event_id", "left_anti")
+               .withColumn("source", F.lit(BACKFILL_SOURCE)).select(*BACKFILL_COLUMNS).checkpoint())
+    written = Observation("repaired")
+    write_bronze(missing.observe(written, F.count(F.lit(1)).alias("events"))
+                 .withColumn("inserted_at", iso_utc_text(F.col("inserted_at"))), bronze_root, now_column(ingested_at))
+    return Repaired(missing, written.get["events"], journal.where(F.col("event_id").isNull()).count())
+
+
 def read_journal_jdbc(spark, url: str, table: str, properties: dict[str, str],
                       lower_id: int, upper_id: int, partitions: int) -> DataFrame:
     """The journal table of a relational database, read in ``partitions``

@@ -9,6 +9,7 @@ JOURNAL_EVENTS = "journal_events"
 MESSAGE_BATCHES = "message_batches"
 BRONZE_LINES = "bronze_lines"
 LAMBDA_METRICS = "lambda_metrics"
+PAYMENT_EVENTS = "payment_events"
 
 
 def table_path(tables_dir: str, name: str) -> str:

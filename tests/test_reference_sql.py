@@ -3,7 +3,7 @@ and on the odd tables (NULLs, repeated rows and repeated keys)."""
 
 import pytest
 
-from cardlake.plans import gold, jobs, metrics, monitoring, quality, reports, silver
+from cardlake.plans import checkout, features, gold, jobs, metrics, monitoring, quality, reports, silver
 from tests.helpers import assert_same_rows
 
 CASES = {
@@ -53,6 +53,8 @@ CASES = {
     "order_status_summary": reports.ORDER_STATUS_SUMMARY_SQL,
     "alarm_incidents": metrics.ALARM_INCIDENTS_SQL,
     "window_alarms": metrics.WINDOW_ALARMS_SQL,
+    "order_to_payment_lag": checkout.ORDER_TO_PAYMENT_LAG_SQL,
+    "sku_feature_store": features.SKU_FEATURES_SQL,
 }
 
 
