@@ -27,6 +27,7 @@ MIN_DOCUMENTS = 10
 WHITE_SPACE = "\x20\x09\x0a\x0b\x0c\x0d"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD_BITS = 64
+JOIN_PARTS = 8
 
 
 def line_key(line: Column) -> Column:
@@ -59,7 +60,9 @@ def repeated_line_bitmaps(docs: DataFrame, min_documents: int = MIN_DOCUMENTS,
     repeated = (holders.groupBy("key")
                 .agg(F.count(F.lit(1)).alias("documents"), F.min(F.struct("doc_id", "position")).alias("first"))
                 .where(F.col("documents") >= min_documents).drop("documents"))
-    dropped = ranged.join(repeated, "key")
+    # A line may have most rows of the corpus: its documents meet it in several parts.
+    parts = repeated.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1))))
+    dropped = ranged.withColumn("part", F.pmod(F.hash("doc_id"), F.lit(JOIN_PARTS))).join(parts, ["key", "part"])
     if keep_first:
         dropped = dropped.where(F.struct("doc_id", "position") != F.col("first"))
     bit = F.expr(f"shiftleft(1L, position % {WORD_BITS})")
