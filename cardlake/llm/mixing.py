@@ -126,7 +126,9 @@ def block_pieces(placed: DataFrame, block_words: int = BLOCK_WORDS) -> DataFrame
 def _taken(pieces: DataFrame, slots: DataFrame, how: str, block_words: int) -> DataFrame:
     """Pieces joined to the slots that take them, with the taken stretch of the
     row's words as ``skip`` and ``taken``."""
-    slots = slots.withColumnRenamed("source", "slot_source")
+    # Slots are as many as the corpus has blocks, though made from a few rows of
+    # targets, which Spark would take as small enough to broadcast.
+    slots = slots.withColumnRenamed("source", "slot_source").hint("merge")
     begin = F.col("piece_block") * block_words
     skip = F.greatest(begin - F.col("start"), F.lit(0))
     end = F.least(F.col("size"), begin + F.coalesce("words", F.lit(0)) - F.col("start"))

@@ -79,3 +79,11 @@ def test_report(spark, sf0001, odd_dir):
 
 def test_empty_table(spark):
     assert source_mix(documents(spark, ["a"]).limit(0)).count() == 0
+
+
+def test_slots_are_never_broadcast(spark):
+    """Slots grow with the corpus, so they meet the texts by a shuffle."""
+    docs = spark.createDataFrame([(1, "a b c", "s")], "doc_id long, text string, source string")
+    for mix in (source_mix(docs), mixed_texts(docs)):
+        plan = mix._jdf.queryExecution().executedPlan().toString()
+        assert any("SortMergeJoin" in line and "piece_block" in line for line in plan.splitlines())
