@@ -5,9 +5,11 @@ substring, by hash, lies at one of its two ends.  Whether a run is chosen
 depends on its own bytes alone, so two texts choose the same anchors wherever
 they agree, no matter what surrounds them; about every fourth position is one.
 
-A fingerprint holds the ``SKETCH`` smallest anchor hashes of the whole text, 8
-hexadecimal digits each.  The likeness of two fingerprints estimates the share
-of anchors that the texts have in common, with a standard error of 0.06 or less.
+A fingerprint holds every anchor of the text in order: one byte for the distance
+from the anchor before it and four bytes of its hash.  The likeness of two
+fingerprints is the share of anchors that the texts have in common.  Anchors are
+matched by their places, so a phrase that a text repeats counts as often as the
+other text has it in the same surroundings.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from cardlake.sources.tables import read_table
 
 SPAN = 16
 INNER = 9
-SKETCH = 64
+ANCHOR = np.dtype([("step", "u1"), ("hash", "<u4")])
 _BASE = 0x9E3779B97F4A7C15
 
 
@@ -52,26 +54,61 @@ def closed_syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return range_hashes(letters, starts, ends, _BASE), starts, np.concatenate([rows, whole])
 
 
-def sketches(texts: pa.Array) -> list[str]:
+def signatures(texts: pa.Array) -> list[bytes]:
     """The fingerprint of each text; empty for null and empty texts."""
-    found: list[str] = []
+    found: list[bytes] = []
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
-        hashes, _, rows = closed_syncmers(*text_bytes(part.column("text")))
-        hashes = (hashes >> np.uint64(32)).astype(np.uint32)
-        keys = np.unique((rows.astype(np.uint64) << np.uint64(32)) | hashes)
-        first = np.searchsorted(keys >> np.uint64(32), np.arange(part.num_rows + 1, dtype=np.uint64))
-        digits = keys.astype(np.uint32).astype(">u4").tobytes().hex()
-        found += [digits[8 * a:8 * min(a + SKETCH, b)] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+        data, offsets = text_bytes(part.column("text"))
+        hashes, starts, rows = closed_syncmers(data, offsets)
+        order = np.argsort(starts, kind="stable")
+        starts, rows = starts[order], rows[order]
+        first = np.searchsorted(rows, np.arange(part.num_rows + 1))
+        anchors = np.empty(len(order), ANCHOR)
+        anchors["hash"] = hashes[order] >> np.uint64(32)
+        # Of SPAN - INNER consecutive runs at least one is chosen, so steps are short.
+        anchors["step"] = starts - np.where(np.isin(np.arange(len(rows)), first), offsets[rows], np.roll(starts, 1))
+        packed, size = anchors.tobytes(), ANCHOR.itemsize
+        found += [packed[size * a:size * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
     return found
 
 
-def likeness(a: str, b: str) -> float:
-    """Estimated share of common anchors, 0 to 1; two empty texts are alike."""
+def placed_anchors(fingerprint: bytes) -> np.ndarray:
+    """Anchors in text order: byte position times 2**32 plus hash."""
+    anchors = np.frombuffer(fingerprint, ANCHOR)
+    return (np.cumsum(anchors["step"], dtype=np.int64) << 32) + anchors["hash"]
+
+
+def _in_place(own: np.ndarray, other: np.ndarray, seeds: np.ndarray, partners: np.ndarray) -> np.ndarray:
+    """Which of ``own`` anchors ``other`` has too, as far away from the partner
+    of the nearest seed before or after them as they are from that seed."""
+    order = np.argsort(seeds)
+    seeds, shifts = seeds[order], (other[partners] - own[seeds])[order]
+    before = np.searchsorted(seeds, np.arange(len(own)), side="right") - 1
+    found = np.zeros(len(own), dtype=bool)
+    for seed in (np.maximum(before, 0), np.minimum(before + 1, len(seeds) - 1)):
+        places = own + shifts[seed]
+        found |= other[np.minimum(np.searchsorted(other, places), len(other) - 1)] == places
+    return found
+
+
+def common_anchors(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Byte positions, in each of two texts, of the anchors they have in common.
+    A run of such positions is a passage that the texts share."""
+    left, right = placed_anchors(a), placed_anchors(b)
+    # The first occurrences of each common anchor are the seeds.
+    _, seeds, partners = np.intersect1d(left & 0xFFFFFFFF, right & 0xFFFFFFFF, return_indices=True)
+    if not len(seeds):
+        return seeds, partners
+    return (left[_in_place(left, right, seeds, partners)] >> 32, right[_in_place(right, left, partners, seeds)] >> 32)
+
+
+def likeness(a: bytes, b: bytes) -> float:
+    """Share of common anchors among all of both texts, 0 to 1; two empty texts
+    are alike."""
     if a == b:
         return 1.0
-    left, right = ({x[i:i + 8] for i in range(0, len(x), 8)} for x in (a, b))
-    union = sorted(left | right)[:SKETCH]
-    return sum(x in left and x in right for x in union) / len(union)
+    common = min(map(len, common_anchors(a, b)))
+    return common / ((len(a) + len(b)) // ANCHOR.itemsize - common)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -81,10 +118,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sketches(batch.column("text")), pa.string())],
+                [batch.column("doc_id"), pa.array(signatures(batch.column("text")), pa.binary())],
                 ["doc_id", "fingerprint"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(sign, "doc_id long, fingerprint string")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(sign, "doc_id long, fingerprint binary")
 
 
 def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -98,8 +135,8 @@ def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Rows without an id come last; rows with equal ids follow each other by
     text.  Texts cross the network once, in blocks of consecutive ids.
     """
-    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
-             "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
+    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.binary(),
+             "edited_fingerprint": pa.binary(), "near_edited": pa.float64(), "near_next": pa.float64()}
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by([("next", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
@@ -107,15 +144,15 @@ def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         count = len(texts) - sum(block["next"].to_pylist())
         following = texts[1:count + 1] if count < len(texts) else texts[1:] + texts[:1]
         edited = [t[:len(t) - len(t) // 4] + n[:len(t) // 4] for t, n in zip(texts, following)]
-        own = sketches(pa.array(texts[:count + 1], pa.large_string()))
+        own = signatures(pa.array(texts[:count + 1], pa.large_string()))
         after = own[1:count + 1] if count < len(texts) else own[1:] + own[:1]
-        changed = sketches(pa.array(edited, pa.large_string()))
+        changed = signatures(pa.array(edited, pa.large_string()))
         columns = [block["doc_id"].to_pylist()[:count], [len(t) for t in texts[:count]],
                    [hashlib.sha256(t.encode()).hexdigest() for t in edited], own[:count], changed,
                    [likeness(a, b) for a, b in zip(own, changed)], [likeness(a, b) for a, b in zip(own, after)]]
         return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns)})
 
-    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
+    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
               "near_edited double, near_next double")
     bounds = block_bounds(docs, block_bytes)
     return with_block(docs, bounds, with_next=len(bounds) > 1).groupBy("block").applyInArrow(compare, schema)

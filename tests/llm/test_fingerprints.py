@@ -2,8 +2,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cardlake.llm.fingerprints import (INNER, SPAN, closed_syncmers, edit_sensitivity, fingerprint_report,
-                                       fingerprints, likeness)
+from cardlake.llm.fingerprints import (INNER, SPAN, closed_syncmers, common_anchors, edit_sensitivity,
+                                       fingerprint_report, fingerprints, likeness, placed_anchors, signatures)
 from cardlake.llm.words import range_hashes, text_bytes
 from tests.llm.helpers import digest, documents, prose
 
@@ -30,6 +30,30 @@ def test_anchors_follow_the_definition():
         assert found == (anchors(text) or ([0] if text else []))
 
 
+def test_fingerprints_hold_every_anchor_with_its_place():
+    texts = [prose(1, 3000), "", None, "short", "é" * 40, prose(2, 30), "x" * 100]
+    for text, mark in zip(texts, signatures(pa.array(texts))):
+        assert (placed_anchors(mark) >> 32).tolist() == (anchors(text or "") or ([0] if text else []))
+
+
+def test_small_differences_and_shared_passages_of_long_texts():
+    text, passage = prose(1, 30_000, 10 ** 6), prose(2, 40, 10 ** 6)
+    changed = text[:90_000] + "#" + text[90_001:]
+    other = f"{prose(3, 20_000, 10 ** 6)} {passage} {prose(4, 9_000, 10 ** 6)}"
+    own, edited, left, right = signatures(pa.array([text, changed, f"{text} {passage}", other]))
+    assert 0.999 < likeness(own, edited) < 1 and likeness(edited, own) == likeness(own, edited)
+    places, others = common_anchors(left, right)
+    inside = (places > len(text)) & (places < len(text) + len(passage))
+    assert inside.sum() > len(passage) / 8 and likeness(left, right) > 0
+    assert np.isin(places[inside] - len(text) - 1 + other.index(passage), others).all()
+
+
+def test_repeated_phrases_count_by_their_places():
+    phrase, rest = prose(1, 40), prose(2, 40)
+    twice, once = signatures(pa.array([f"{phrase} {rest} {phrase}", f"{rest} {phrase}"]))
+    assert likeness(twice, once) == pytest.approx(2 / 3, abs=0.05)
+
+
 def test_anchors_do_not_depend_on_context(spark):
     shared = prose(3, 300)
     rows = documents(spark, [shared, f"{prose(4, 20)} {shared} {prose(5, 20)}", prose(6, 300)])
