@@ -9,7 +9,8 @@ text with little markup.
 The clusters select regions: the article or main elements they lie in, or the
 page's body if it has none.  Within a region every line stays, however short,
 except where the markup says that it is something else, such as navigation, a
-form, an advert or reader comments.  In a page without such elements, link lists
+form, an advert or reader comments.  A class or id that says so is not believed of
+an article or of an element with most of the page's content.  In a page without such elements, link lists
 outside the clusters go as well.
 """
 
@@ -36,6 +37,8 @@ REGIONS = frozenset(("article", "main"))
 # Elements that never hold main text.
 SKIPPED = frozenset("aside audio button canvas dialog footer form head header iframe menu nav noscript object "
                     "script search select style svg template textarea title video".split())
+# Elements that may stand in a head; any other ends it, with or without an end tag.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # Words of class, id and role values that mark other parts of a page.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments consent cookie "
@@ -53,11 +56,15 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int]] = []
+        self.open: list[tuple[str, bool, int, int]] = []
         self.skipped = False
+        # Elements named as another part of the page, by number from 1: the named
+        # element around each, 0 for none.
+        self.around = [0]
+        self.part = 0
         self.region = self.regions = 0
         self.texts: list[str] = []
-        self.facts: list[tuple[int, int, int, bool]] = []
+        self.facts: list[tuple[int, int, int, bool, int]] = []
         self._new_line()
 
     def _new_line(self) -> None:
@@ -68,21 +75,32 @@ class PageLines(HTMLParser):
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
             self.texts.append(text)
-            self.facts.append((self.tags, self.linked, self.region, self.skipped))
+            self.facts.append((self.tags, self.linked, self.region, self.skipped, self.part))
         self._new_line()
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1][0] == "head":
+            self.end_line()
+            _, self.skipped, self.region, self.part = self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
         if tag in VOID:
             return
-        self.open.append((tag, self.skipped, self.region))
+        self.open.append((tag, self.skipped, self.region, self.part))
         if tag in REGIONS and not self.region:
             self.regions += 1
             self.region = self.regions
         if not self.skipped:
-            self.skipped = tag in SKIPPED or tag not in ("html", "body", "main") and _marks_other_part(attrs)
+            whole = tag in ("html", "body", "main")
+            self.skipped = tag in SKIPPED or not whole and _marks_other_part(attrs)
+            if not whole and tag != "article" and _names_other_part(attrs, ("class", "id")):
+                self.around.append(self.part)
+                self.part = len(self.around) - 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -95,23 +113,56 @@ class PageLines(HTMLParser):
         self.tags += 1
         for depth in range(len(self.open) - 1, -1, -1):
             if self.open[depth][0] == tag:
-                _, self.skipped, self.region = self.open[depth]
+                _, self.skipped, self.region, self.part = self.open[depth]
                 del self.open[depth:]
                 break
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self.parts.append(data)
         if self.open and self.open[-1][0] == "a":
             self.linked += len(data)
 
 
+def _names_other_part(attrs: list[tuple[str, str | None]], names: tuple[str, ...]) -> bool:
+    return any(name in names and value and not SKIPPED_NAMES.isdisjoint(_NAME.findall(value.lower()))
+               for name, value in attrs)
+
+
 def _marks_other_part(attrs: list[tuple[str, str | None]]) -> bool:
-    for name, value in attrs:
-        if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
-        if name in ("class", "id", "role") and value and not SKIPPED_NAMES.isdisjoint(_NAME.findall(value.lower())):
-            return True
-    return False
+    return _names_other_part(attrs, ("role",)) or any(
+        name == "hidden" or name == "aria-hidden" and value == "true" for name, value in attrs)
+
+
+def _clusters(lengths: np.ndarray, linked: np.ndarray, tags: np.ndarray, kept: np.ndarray) -> np.ndarray:
+    """Which of the ``kept`` lines are in content clusters."""
+    ratio = np.where(kept, (lengths - linked) / np.maximum(tags, 1), 0)
+    smooth = np.convolve(ratio, _KERNEL / _KERNEL.sum())[3:-3]
+    return kept & (smooth >= THRESHOLD * smooth.mean())
+
+
+def _in_other_parts(around: list[int], parts: np.ndarray, regions: np.ndarray, content: np.ndarray) -> np.ndarray:
+    """Which lines lie in elements named as another part of the page.
+
+    ``content`` has each line's characters in content clusters.  An element with
+    more than half of them is no other part, whatever its name.  If articles
+    outside such elements have content, only theirs counts.
+    """
+    believed = np.ones(len(around), dtype=bool)
+    believed[0] = False
+    while True:
+        outermost = [0]
+        for number in range(1, len(around)):
+            outermost.append(outermost[around[number]] or (number if believed[number] else 0))
+        outer = np.array(outermost)[parts]
+        own = content * ((outer == 0) & (regions > 0))
+        own = own if own.any() else content
+        held = np.bincount(outer, own, len(around))
+        held[0] = 0
+        if 2 * held.max() <= own.sum():
+            return outer > 0
+        believed[held.argmax()] = False
 
 
 def main_text(html: str) -> str:
@@ -124,12 +175,13 @@ def main_text(html: str) -> str:
     page.end_line()
     if not page.texts:
         return ""
-    tags, linked, regions, skipped = np.array(page.facts).T
+    tags, linked, regions, skipped, parts = np.array(page.facts).T
     lengths = np.array([len(t) for t in page.texts])
     kept = skipped == 0
-    ratio = np.where(kept, (lengths - linked) / np.maximum(tags, 1), 0)
-    smooth = np.convolve(ratio, _KERNEL / _KERNEL.sum())[3:-3]
-    content = kept & (smooth >= THRESHOLD * smooth.mean())
+    if parts.any():
+        content = _clusters(lengths, linked, tags, kept)
+        kept &= ~_in_other_parts(page.around, parts, regions, lengths * content)
+    content = _clusters(lengths, linked, tags, kept)
     chosen = np.unique(regions[content & (regions > 0)])
     if len(chosen):
         kept &= np.isin(regions, chosen)

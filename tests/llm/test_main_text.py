@@ -22,6 +22,14 @@ LONG = "This is a long sentence of the article that goes on for a while, as sent
     (f"<article><p>{LONG}</p><p>cut &am", f"{LONG} cut &am"),
     (f"<article><p>{LONG}</p><p>cut<a hre", f"{LONG} cut"),
     ("<nav><a>Home</a></nav><footer>x</footer>", ""),
+    (f"<html><head><meta charset=utf-8><title>Site</title><body><p>{LONG}</p></body></html>", LONG),
+    (f"<head><title>Site</title><article><p>{LONG}</p></article>", LONG),
+    (f"<head><title>Site</title>{LONG}", LONG),
+    (f"<p>Site</p><article class='post category-social'><h1>Title</h1><p>{LONG}</p></article>", f"Title {LONG}"),
+    (f"<div class='content no-sidebar'><h1>Title</h1><p>{LONG}</p><p>{LONG}</p><div class=share>Share</div></div>"
+     f"<div class=sidebar><p>{LONG}</p></div>", f"Title {LONG} {LONG}"),
+    (f"<div class='page no-sidebar'><article><p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div></article>"
+     f"<div class=related><p>{LONG}</p></div></div>", LONG),
 ])
 def test_pages(html, text):
     assert main_text(html) == text
