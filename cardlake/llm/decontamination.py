@@ -32,7 +32,8 @@ WINDOW_WORDS = 10
 GROUP_WORDS = 1_000_000
 MAX_COVERAGE = 0.5
 
-_HITS = "doc_id long, n_words long, hits array<struct<start: long, end: long>>, items array<string>"
+_SPANS = "array<struct<start: long, end: long>>"
+_HITS = f"doc_id long, n_words long, hits {_SPANS}, items array<string>"
 
 
 class ItemAutomaton:
@@ -172,7 +173,7 @@ def _merged_spans(spans: Column) -> Column:
                        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(longer)))
                 .otherwise(F.concat(done, F.array(span))))
 
-    return F.aggregate(spans, F.array().cast("array<struct<start: long, end: long>>"), add)
+    return F.aggregate(spans, F.array().cast(_SPANS), add)
 
 
 def _word_numbers(automaton: ItemAutomaton) -> Callable[[np.ndarray], np.ndarray]:
@@ -205,24 +206,41 @@ def _matcher(automaton: ItemAutomaton):
     return match
 
 
-def _cutter(automaton: ItemAutomaton, max_coverage: float):
+def _marker(automaton: ItemAutomaton):
+    """Adds the automaton's hits to the last column."""
     numbers = _word_numbers(automaton)
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = _hashed_words(part.column("text"))
                 hits, _ = _document_hits(automaton, numbers(words.hashes), words.first)
+                at = part.num_columns - 1
+                hits = [known + new for known, new in zip(part.column(at).to_pylist(), hits)]
+                yield part.set_column(at, part.schema.field(at), pa.array(hits, part.schema.field(at).type))
+
+    return mark
+
+
+def _cutter(max_coverage: float):
+    """Takes the hits in the last column out of the texts and drops the column."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                hits = part.column(part.num_columns - 1).to_pylist()
+                part = part.select(part.schema.names[:-1])
                 texts, kept = part.column("text").to_pylist(), np.ones(part.num_rows, dtype=bool)
-                data, offsets = text_bytes(part.column("text"))
                 for row in (r for r, spans in enumerate(hits) if spans):
-                    first, last = words.first[row], words.first[row + 1]
-                    kept[row] = sum(s["end"] - s["start"] for s in hits[row]) <= max_coverage * (last - first)
-                    edges = [offsets[row]]
-                    for span in hits[row]:
-                        edges += [words.starts[first + span["start"]], words.ends[first + span["end"] - 1]]
-                    edges.append(offsets[row + 1])
-                    texts[row] = b"".join(data[a:b].tobytes() for a, b in zip(edges[::2], edges[1::2])).decode()
+                    words = _hashed_words(part.column("text").slice(row, 1))
+                    spans = _joined(hits[row])
+                    kept[row] = sum(end - start for start, end in spans) <= max_coverage * len(words.starts)
+                    own = texts[row].encode()
+                    edges = [0]
+                    for start, end in spans:
+                        edges += [words.starts[start], words.ends[end - 1]]
+                    edges.append(len(own))
+                    texts[row] = b"".join(own[a:b] for a, b in zip(edges[::2], edges[1::2])).decode()
                 at = part.schema.get_field_index("text")
                 yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).filter(
                     pa.array(kept))
@@ -230,6 +248,17 @@ def _cutter(automaton: ItemAutomaton, max_coverage: float):
     return cut
 
 
+def _joined(spans: list[dict]) -> list[tuple[int, int]]:
+    """Spans in order, with those that touch or overlap as one."""
+    joined: list[tuple[int, int]] = []
+    for start, end in sorted((s["start"], s["end"]) for s in spans):
+        if joined and start <= joined[-1][1]:
+            start, last = joined.pop()
+            end = max(end, last)
+        joined.append((start, end))
+    return joined
+
+
 def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
     hits: list[list[dict]] = [[] for _ in first[1:]]
     items: list[set[str]] = [set() for _ in first[1:]]
@@ -261,11 +290,13 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int =
 
     A passage goes from the first letter of its first word to the last of its
     last.  Documents with more than ``max_coverage`` of their words in passages
-    go as a whole.  All other columns and rows stay as they are.
+    go as a whole.  All other columns and rows stay as they are.  Nothing is cut
+    before all groups of items have been looked for.
     """
+    marked = docs.withColumn("benchmark_spans", F.array().cast(_SPANS))
     for automaton in item_automata(items, window):
-        docs = docs.mapInArrow(_cutter(automaton, max_coverage), docs.schema)
-    return docs
+        marked = marked.mapInArrow(_marker(automaton), marked.schema)
+    return marked.mapInArrow(_cutter(max_coverage), docs.schema)
 
 
 def hit_words(hits: Column) -> Column:

@@ -2,7 +2,7 @@ import random
 import re
 
 from cardlake.llm import decontamination
-from cardlake.llm.decontamination import benchmark_hits, contamination_report
+from cardlake.llm.decontamination import benchmark_hits, contamination_report, without_benchmark_passages
 from tests.llm.helpers import digest, documents, prose
 
 
@@ -63,6 +63,20 @@ def test_items_in_several_groups(spark, monkeypatch):
     checked(spark, *sample(3))
 
 
+def test_cut_texts_do_not_depend_on_groups(spark, monkeypatch):
+    """Overlapping passages of two items, and a document that two items cover by more than half."""
+    own = [f"v{i}" for i in range(30)]
+    items = spark.createDataFrame([(1, " ".join(own[:18])), (2, " ".join(own[12:]))], "item_id long, text string")
+    texts = [f"{prose(1, 40)} {' '.join(own)} é {prose(2, 40)}", None, prose(3, 9),
+             f"{prose(4, 18)} {' '.join(own[:12])} {prose(5, 4)} {' '.join(own[18:])}"]
+    results = []
+    for group_words in (1000, 18):
+        monkeypatch.setattr(decontamination.item_automata, "__defaults__", (group_words,))
+        kept = without_benchmark_passages(documents(spark, texts), items)
+        results.append({r.doc_id: r.text for r in kept.collect()})
+    assert results[0] == results[1] == {0: f"{prose(1, 40)}  é {prose(2, 40)}", 1: None, 2: prose(3, 9)}
+
+
 def test_report(spark, sf0001, odd_dir):
     for folder in (sf0001, odd_dir):
         docs, items = (spark.read.parquet(f"{folder}/{t}.parquet").select(i, "text").collect()
