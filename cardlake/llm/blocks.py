@@ -17,17 +17,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 16 << 20
+UNITS = 1024
 LAST_ID = np.iinfo(np.int64).max
 
 
 def block_bounds(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> np.ndarray:
     """Ids at which blocks begin, ascending; every bound is an id of the table.
     Empty for a table without ids."""
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    count = max(1, math.ceil(size / block_bytes))
-    marks = [i / count for i in range(count)]
-    first, marked = docs.agg(F.min("doc_id"), F.percentile_approx("doc_id", marks, 20 * count)).first()
-    return np.unique(np.array([] if first is None else [first, *marked[1:]], dtype=np.int64))
+    sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
+    first, size = sized.agg(F.min("doc_id"), F.sum("size")).first()
+    count = max(1, math.ceil((size or 0) / block_bytes))
+    if first is None or count == 1:
+        return np.array([] if first is None else [first], dtype=np.int64)
+    # Each id counts once for every UNITS-th part of a block that its text fills;
+    # a remainder counts with the chance that it is of a part.
+    unit = max(1, block_bytes // UNITS)
+    rest = F.pmod(F.xxhash64("doc_id", "size"), F.lit(unit)) < F.col("size") % unit
+    parts = F.expr(f"size div {unit}") + rest.cast("long")
+    weighed = (sized.withColumn("parts", parts).where("parts > 0")
+               .select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("parts")))))
+    marked = weighed.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)], 20 * count)).first()[0]
+    return np.unique(np.array([first, *(marked or [])], dtype=np.int64))
 
 
 def ids_of(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
