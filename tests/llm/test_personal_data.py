@@ -52,6 +52,13 @@ def test_added_kinds():
                      ("iban", "GB82 WEST 1234 5698 7654 32")}
 
 
+def test_accounts_end_where_their_country_says():
+    for account in ("DE89370400440532013000", "NO93 8601 1117 947", "MT84MALT011000012345MTLCAST001S"):
+        for after in ("", " BIC COBADEFFXXX", " Please pay", " 12 EUR", ".", "\n"):
+            text = f"IBAN {account}{after}"
+            assert [text[a:b] for kind, a, b in SpanFinder().spans(text) if kind == "iban"] == [account], text
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["9" * 300_000, "a" * 300_000 + "@", "a.b@" * 50_000, "1." * 100_000, "+1" * 100_000, "@" * 100_000]
     rows = personal_data(documents(spark, texts)).collect()
