@@ -149,7 +149,7 @@ def source_mix(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_passes
     """
     placed, targets = _placed(docs.select("doc_id", "source", "text"), weights, max_passes)
     taken = _taken(block_pieces(placed, block_words), drawn_slots(targets, block_words), "left", block_words)
-    totals = (taken.groupBy("doc_id", "source", "start", "size")
+    totals = (taken.groupBy("row", "doc_id", "source", "size")
               .agg(F.coalesce(F.sum("taken"), F.lit(0)).alias("taken")))
     targets = targets.withColumnRenamed("source", "of")
     return (totals.join(targets, F.col("source").eqNullSafe(F.col("of")))
@@ -189,7 +189,9 @@ def _row_key() -> list[Column]:
 
 def _placed(docs: DataFrame, weights: tuple[float, ...], max_passes: int) -> tuple[DataFrame, DataFrame]:
     checkpoint_root(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *_row_key()).checkpoint()
+    # The checkpoint fixes the row numbers, which tell equal rows apart.
+    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size"), *_row_key(),
+                        F.monotonically_increasing_id().alias("row")).checkpoint()
     sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     return laid_out(sized), source_targets(sizes, weights, max_passes).checkpoint()
 

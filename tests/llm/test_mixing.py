@@ -55,6 +55,12 @@ def test_mix_of_small_documents(spark):
     assert sorted(rows) == sorted(source_mix(docs.repartition(2), block_words=16).collect())
 
 
+def test_equal_rows_without_words_stay_apart(spark):
+    docs = spark.createDataFrame([(None, "", "a"), (None, None, "a"), (4, " ", "a"), (4, " ", "a"), (5, "x y", "a")],
+                                 "doc_id long, text string, source string")
+    assert sorted(r.size for r in source_mix(docs).collect()) == [0, 0, 0, 0, 2]
+
+
 def test_mixed_texts_are_the_taken_words(spark):
     texts = [prose(i, 40 * i) for i in range(30)]
     docs = documents(spark, texts, ["abc"[i % 3] for i in range(30)])
