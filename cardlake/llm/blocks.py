@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 16 << 20
@@ -40,6 +40,13 @@ def block_bounds(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> np.ndarray:
     return np.unique(np.array([first, *(marked or [])], dtype=np.int64))
 
 
+def part_count(spark: SparkSession, rows: int, part_rows: int) -> int:
+    """Parts of at most about ``part_rows`` rows each; more, down to a thousandth of
+    that, if the session would have idle cores."""
+    return max(1, math.ceil(rows / part_rows),
+               min(2 * spark.sparkContext.defaultParallelism, math.ceil(1000 * rows / part_rows)))
+
+
 def ids_of(batch: pa.RecordBatch | pa.Table) -> np.ndarray:
     """The ids of a batch; a missing id counts as the greatest."""
     return batch.column("doc_id").cast(pa.int64()).fill_null(LAST_ID).to_numpy(zero_copy_only=False)
