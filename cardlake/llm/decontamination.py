@@ -11,14 +11,17 @@ Words that no item uses reset the automaton, so array operations first find the
 stretches made of item words only, and just those are streamed.
 
 The documents are read once, without a shuffle.  The automaton goes to every
-task, so its size is checked: items are taken in groups of at most
-``GROUP_WORDS`` words, and each further group is one more pass over the texts.
+task, so its size is bounded: items are taken in groups of at most ``GROUP_WORDS``
+words, which take about 300 bytes each.  With several groups the documents are
+written once with a row key, each group looks for its passages in turn, and what
+the groups found comes together by the key.
 """
 
 from __future__ import annotations
 
+import uuid
+from array import array
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +29,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.words import ALPHANUMERIC, slices, split_words, text_bytes
+from cardlake.session import run_folder
 from cardlake.sources.tables import read_table
 
 WINDOW_WORDS = 10
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 200_000
 MAX_COVERAGE = 0.5
 
 _SPANS = "array<struct<start: long, end: long>>"
-_HITS = f"doc_id long, n_words long, hits {_SPANS}, items array<string>"
+_FOUND = pa.struct([("n_words", pa.int64()),
+                    ("hits", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                    ("items", pa.list_(pa.string()))])
 
 
 class ItemAutomaton:
@@ -45,7 +51,7 @@ class ItemAutomaton:
         self.link = [-1]
         self.length = [0]
         self.whole: dict[int, tuple[int, list[str]]] = {}
-        self.holders: list[set[str]] = [set()]
+        self.ends: list[tuple[int, str]] = []
         self.vocabulary: dict[int, int] = {}
         self.shortest = window
 
@@ -57,7 +63,7 @@ class ItemAutomaton:
         last = 0
         for word in hashes:
             last = self._extend(last, self.vocabulary.setdefault(word, len(self.vocabulary)))
-            self.holders[last].add(item)
+            self.ends.append((last, item))
         if len(hashes) < self.window:
             self.whole.setdefault(last, (len(hashes), []))[1].append(item)
 
@@ -88,38 +94,62 @@ class ItemAutomaton:
         self.next.append(following)
         self.length.append(length)
         self.link.append(link)
-        self.holders.append(set())
         return len(self.next) - 1
 
-    def finish(self) -> ItemAutomaton:
-        """Pass each state's items on to the states of its suffixes."""
-        for state in sorted(range(1, len(self.next)), key=self.length.__getitem__, reverse=True):
+    def finish(self) -> PassageFinder:
+        """The matching half of the automaton, in flat tables."""
+        return PassageFinder(self)
+
+
+class PassageFinder:
+    """Finds item passages in a stream of words.
+
+    ``top`` is, for each state, the state of its shortest suffix that is still a
+    window long; the items that hold a window are kept there.
+    """
+
+    def __init__(self, automaton: ItemAutomaton):
+        self.window, self.shortest, self.whole = automaton.window, automaton.shortest, automaton.whole
+        self.vocabulary, self.size = automaton.vocabulary, max(1, len(automaton.vocabulary))
+        self.link, self.length = array("l", automaton.link), array("l", automaton.length)
+        self.steps = {state * self.size + word: target for state, steps in enumerate(automaton.next)
+                      for word, target in steps.items()}
+        self.top = array("l", range(len(self.link)))
+        holders: dict[int, set[str]] = {}
+        for state in sorted(range(1, len(self.link)), key=self.length.__getitem__):
             if self.length[self.link[state]] >= self.window:
-                self.holders[self.link[state]] |= self.holders[state]
-        return self
+                self.top[state] = self.top[self.link[state]]
+        for state, item in automaton.ends:
+            if self.length[state] >= self.window:
+                holders.setdefault(self.top[state], set()).add(item)
+        # Most windows of an item have the same holders and share one tuple.
+        shared: dict[tuple[str, ...], tuple[str, ...]] = {}
+        names = ((state, tuple(sorted(items))) for state, items in holders.items())
+        self.holders = {state: shared.setdefault(own, own) for state, own in names}
 
     def match(self, words: list[int]) -> tuple[list[tuple[int, int]], set[str]]:
         """Word intervals inside item passages, and the items they are from."""
         spans, items = [], set()
         state = matched = 0
+        steps, size = self.steps, self.size
         for end, word in enumerate(words, 1):
-            while state and word not in self.next[state]:
+            target = steps.get(state * size + word)
+            while target is None and state:
                 state = self.link[state]
                 matched = self.length[state]
-            if word not in self.next[state]:
+                target = steps.get(state * size + word)
+            if target is None:
                 continue
-            state = self.next[state][word]
+            state = target
             matched += 1
-            suffix = state
-            while self.length[self.link[suffix]] >= self.window:
-                suffix = self.link[suffix]
+            suffix = self.top[state]
             if matched >= self.window:
                 spans.append((end - self.window, end))
-                items |= self.holders[suffix]
-            while suffix > 0:
-                size, names = self.whole.get(suffix, (0, ()))
-                if names and size <= matched:
-                    spans.append((end - size, end))
+                items.update(self.holders[suffix])
+            while self.whole and suffix > 0:
+                length, names = self.whole.get(suffix, (0, ()))
+                if names and length <= matched:
+                    spans.append((end - length, end))
                     items.update(names)
                 suffix = self.link[suffix]
         return spans, items
@@ -129,8 +159,8 @@ def _hashed_words(texts: pa.Array):
     return split_words(*text_bytes(texts), word_bytes=ALPHANUMERIC, lower=True)
 
 
-def item_automata(items: DataFrame, window: int, group_words: int = GROUP_WORDS) -> Iterator[ItemAutomaton]:
-    """Automata of the items, each of about ``group_words`` words at most.  The
+def passage_finders(items: DataFrame, window: int, group_words: int = GROUP_WORDS) -> Iterator[PassageFinder]:
+    """Finders for the items, each for about ``group_words`` words at most.  The
     items are read one partition at a time."""
     automaton, size = ItemAutomaton(window), 0
     for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
@@ -143,26 +173,49 @@ def item_automata(items: DataFrame, window: int, group_words: int = GROUP_WORDS)
     yield automaton.finish()
 
 
-def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+def _marked(docs: DataFrame, items: DataFrame, window: int, group_words: int) -> DataFrame:
+    """``docs`` with one more column at the end: number of words, maximal hits and
+    items of each row."""
+    found, key = f"found_{uuid.uuid4().hex}", f"key_{uuid.uuid4().hex}"
+    column = F.lit(None).cast(f"struct<n_words: long, hits: {_SPANS}, items: array<string>>")
+    finders = passage_finders(items, window, group_words)
+    empty = docs.withColumn(found, column)
+    marked = empty.mapInArrow(_marker(next(finders)), empty.schema)
+    folder, others = "", []
+    for finder in finders:
+        if not others:
+            folder = run_folder(docs.sparkSession, "benchmark_passages")
+            marked.withColumn(key, F.monotonically_increasing_id()).write.parquet(f"{folder}/documents")
+            marked = docs.sparkSession.read.parquet(f"{folder}/documents")
+        texts = marked.select(key, "text", column.alias(found))
+        others.append(f"{folder}/group-{len(others) + 2}")
+        texts.mapInArrow(_marker(finder), texts.schema).where(F.size(f"{found}.hits") > 0).drop("text").write.parquet(others[-1])
+    if not others:
+        return marked
+    more = docs.sparkSession.read.parquet(*others).groupBy(key).agg(
+        F.flatten(F.collect_list(f"{found}.hits")).alias("more_hits"),
+        F.flatten(F.collect_list(f"{found}.items")).alias("more_items")).alias("more")
+    hits = F.concat(f"{found}.hits", F.coalesce("more.more_hits", F.array()))
+    names = F.concat(f"{found}.items", F.coalesce("more.more_items", F.array()))
+    both = F.struct(F.col(f"{found}.n_words").alias("n_words"), _merged_spans(F.array_sort(hits)).alias("hits"),
+                    F.array_distinct(names).alias("items"))
+    return marked.join(more, key, "left").select(*[marked[f"`{name}`"] for name in docs.columns], both.alias(found))
+
+
+def benchmark_hits(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
+                   group_words: int = GROUP_WORDS) -> DataFrame:
     """Where documents repeat benchmark items.
 
     ``docs`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and
     ``text``.  Words are runs of letters, digits and non-ASCII characters, A-Z
-    as a-z.  Returns per document its number of words, the maximal word
+    as a-z.  Returns for each row its number of words, the maximal word
     intervals inside item passages (end exclusive) and the ids of the items.
     Null texts and texts without words have no hits; neither has any document
-    if no item has words.  With several groups of items, equal ids are one
-    document.
+    if no item has words.  Every row stands for itself, whatever its id, and the
+    result does not depend on ``group_words``.
     """
-    passes = []
-    for automaton in item_automata(items, window):
-        passes.append(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_matcher(automaton), _HITS))
-    if len(passes) == 1:
-        return passes[0]
-    merged = reduce(DataFrame.unionAll, passes).groupBy("doc_id", "n_words").agg(
-        F.array_distinct(F.flatten(F.collect_list("hits"))).alias("hits"),
-        F.array_distinct(F.flatten(F.collect_list("items"))).alias("items"))
-    return merged.withColumn("hits", _merged_spans(F.array_sort("hits")))
+    marked = _marked(docs.select(F.col("doc_id").cast("long"), "text"), items, window, group_words)
+    return marked.select("doc_id", f"{marked.columns[-1]}.*")
 
 
 def _merged_spans(spans: Column) -> Column:
@@ -176,10 +229,10 @@ def _merged_spans(spans: Column) -> Column:
     return F.aggregate(spans, F.array().cast(_SPANS), add)
 
 
-def _word_numbers(automaton: ItemAutomaton) -> Callable[[np.ndarray], np.ndarray]:
-    """Maps word hashes to the automaton's numbers; -1 for words of no item."""
-    codes = np.array(sorted(automaton.vocabulary), dtype=np.uint64)
-    ids = np.array([automaton.vocabulary[int(c)] for c in codes], dtype=np.int64)
+def _word_numbers(finder: PassageFinder) -> Callable[[np.ndarray], np.ndarray]:
+    """Maps word hashes to the finder's numbers; -1 for words of no item."""
+    codes = np.array(sorted(finder.vocabulary), dtype=np.uint64)
+    ids = np.array([finder.vocabulary[int(c)] for c in codes], dtype=np.int64)
 
     def numbers(hashes: np.ndarray) -> np.ndarray:
         if not len(codes):
@@ -190,50 +243,34 @@ def _word_numbers(automaton: ItemAutomaton) -> Callable[[np.ndarray], np.ndarray
     return numbers
 
 
-def _matcher(automaton: ItemAutomaton):
-    numbers = _word_numbers(automaton)
-
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                words = _hashed_words(part.column("text"))
-                hits, items = _document_hits(automaton, numbers(words.hashes), words.first)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), pa.array(np.diff(words.first), pa.int64()),
-                     pa.array(hits, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                     pa.array(items, pa.list_(pa.string()))], ["doc_id", "n_words", "hits", "items"])
-
-    return match
-
-
-def _marker(automaton: ItemAutomaton):
-    """Adds the automaton's hits to the last column."""
-    numbers = _word_numbers(automaton)
+def _marker(finder: PassageFinder):
+    """Puts what the finder finds into the last column."""
+    numbers = _word_numbers(finder)
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
                 words = _hashed_words(part.column("text"))
-                hits, _ = _document_hits(automaton, numbers(words.hashes), words.first)
-                at = part.num_columns - 1
-                hits = [known + new for known, new in zip(part.column(at).to_pylist(), hits)]
-                yield part.set_column(at, part.schema.field(at), pa.array(hits, part.schema.field(at).type))
+                hits, items = _document_hits(finder, numbers(words.hashes), words.first)
+                found = pa.StructArray.from_arrays([pa.array(np.diff(words.first), pa.int64()), pa.array(hits, _FOUND[1].type),
+                                                    pa.array(items, _FOUND[2].type)], fields=list(_FOUND))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], part.schema.names)
 
     return mark
 
 
 def _cutter(max_coverage: float):
-    """Takes the hits in the last column out of the texts and drops the column."""
+    """Takes the passages in the last column out of the texts and drops the column."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                hits = part.column(part.num_columns - 1).to_pylist()
+                hits = part.column(part.num_columns - 1).field("hits").to_pylist()
                 part = part.select(part.schema.names[:-1])
                 texts, kept = part.column("text").to_pylist(), np.ones(part.num_rows, dtype=bool)
                 for row in (r for r, spans in enumerate(hits) if spans):
                     words = _hashed_words(part.column("text").slice(row, 1))
-                    spans = _joined(hits[row])
+                    spans = [(span["start"], span["end"]) for span in hits[row]]
                     kept[row] = sum(end - start for start, end in spans) <= max_coverage * len(words.starts)
                     own = texts[row].encode()
                     edges = [0]
@@ -248,18 +285,7 @@ def _cutter(max_coverage: float):
     return cut
 
 
-def _joined(spans: list[dict]) -> list[tuple[int, int]]:
-    """Spans in order, with those that touch or overlap as one."""
-    joined: list[tuple[int, int]] = []
-    for start, end in sorted((s["start"], s["end"]) for s in spans):
-        if joined and start <= joined[-1][1]:
-            start, last = joined.pop()
-            end = max(end, last)
-        joined.append((start, end))
-    return joined
-
-
-def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
+def _document_hits(finder: PassageFinder, words: np.ndarray, first: np.ndarray) -> tuple[list, list]:
     hits: list[list[dict]] = [[] for _ in first[1:]]
     items: list[set[str]] = [set() for _ in first[1:]]
     outside = np.union1d(np.flatnonzero(words < 0), first) if len(words) else first
@@ -267,9 +293,9 @@ def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarra
     starts = starts[starts < len(words)]
     stops = outside[np.searchsorted(outside, starts, side="right")] if len(starts) else starts
     stops = np.where(words[starts] < 0, starts, stops) if len(starts) else stops
-    long_enough = stops - starts >= automaton.shortest
+    long_enough = stops - starts >= finder.shortest
     for start, stop in zip(starts[long_enough].tolist(), stops[long_enough].tolist()):
-        spans, names = automaton.match(words[start:stop].tolist())
+        spans, names = finder.match(words[start:stop].tolist())
         if not spans:
             continue
         row = int(np.searchsorted(first, start, side="right")) - 1
@@ -285,7 +311,7 @@ def _document_hits(automaton: ItemAutomaton, words: np.ndarray, first: np.ndarra
 
 
 def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW_WORDS,
-                               max_coverage: float = MAX_COVERAGE) -> DataFrame:
+                               max_coverage: float = MAX_COVERAGE, group_words: int = GROUP_WORDS) -> DataFrame:
     """``docs`` without the passages that ``benchmark_hits`` finds.
 
     A passage goes from the first letter of its first word to the last of its
@@ -293,10 +319,7 @@ def without_benchmark_passages(docs: DataFrame, items: DataFrame, window: int =
     go as a whole.  All other columns and rows stay as they are.  Nothing is cut
     before all groups of items have been looked for.
     """
-    marked = docs.withColumn("benchmark_spans", F.array().cast(_SPANS))
-    for automaton in item_automata(items, window):
-        marked = marked.mapInArrow(_marker(automaton), marked.schema)
-    return marked.mapInArrow(_cutter(max_coverage), docs.schema)
+    return _marked(docs, items, window, group_words).mapInArrow(_cutter(max_coverage), docs.schema)
 
 
 def hit_words(hits: Column) -> Column:

@@ -127,7 +127,8 @@ class SpanFinder:
         if at >= done["ip"]:
             match = _ADDRESS.match(text, at)
             done["ip"] = (match or _DIGITS.match(text, at)).end()
-            if match and all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in match[0].split(".")):
+            parts = [part.lstrip("0") for part in match[0].split(".")] if match else []
+            if match and all(len(part) <= 3 and int(part or "0") <= 255 for part in parts):
                 found.append(("ip", at, match.end()))
         if at > done["phone"] and text[at - 1] == "+":
             match = _PHONE.match(text, at - 1)

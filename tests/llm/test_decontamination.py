@@ -1,8 +1,9 @@
 import random
 import re
+import tracemalloc
 
-from cardlake.llm import decontamination
-from cardlake.llm.decontamination import benchmark_hits, contamination_report, without_benchmark_passages
+from cardlake.llm.decontamination import (GROUP_WORDS, benchmark_hits, contamination_report, passage_finders,
+                                          without_benchmark_passages)
 from tests.llm.helpers import digest, documents, prose
 
 
@@ -30,10 +31,10 @@ def brute_force(docs, items, window=10):
     return result
 
 
-def checked(spark, texts, items):
+def checked(spark, texts, items, group_words=GROUP_WORDS):
     table = spark.createDataFrame(items, "item_id long, text string")
     expected = brute_force(enumerate(texts), items)
-    rows = benchmark_hits(documents(spark, texts), table).collect()
+    rows = benchmark_hits(documents(spark, texts), table, group_words=group_words).collect()
     assert len(rows) == len(texts)
     for r in rows:
         hit = {p for s in r.hits for p in range(s.start, s.end)}
@@ -58,12 +59,34 @@ def test_equals_comparison_of_all_windows(spark):
     checked(spark, [prose(1, 40)], [])
 
 
-def test_items_in_several_groups(spark, monkeypatch):
-    monkeypatch.setattr(decontamination.item_automata, "__defaults__", (60,))
-    checked(spark, *sample(3))
+def test_items_in_several_groups(spark):
+    checked(spark, *sample(3), group_words=60)
 
 
-def test_cut_texts_do_not_depend_on_groups(spark, monkeypatch):
+def test_repeated_and_missing_ids_keep_their_rows(spark):
+    """Also if columns have the names of results."""
+    items = spark.createDataFrame([(i, prose(i, 15)) for i in range(4)], "item_id long, text string")
+    texts = [prose(0, 15), prose(0, 15), prose(1, 15) + " x " + prose(3, 15), None, "", prose(9, 15)]
+    docs = documents(spark, texts).selectExpr("if(doc_id < 3, 7, null) doc_id", "text", "1 hits", "2 more_hits", "3 n_words")
+    one, many = ([(r.doc_id, r.n_words, r.hits, sorted(r["items"])) for r in
+                  benchmark_hits(docs, items, group_words=size).collect()] for size in (1000, 15))
+    assert len(one) == 6 and sorted(one, key=str) == sorted(many, key=str)
+    kept = [without_benchmark_passages(docs, items, group_words=size) for size in (1000, 15)]
+    assert kept[0].columns == docs.columns and sorted(kept[0].collect(), key=str) == sorted(kept[1].collect(), key=str)
+
+
+def test_size_of_a_group(spark):
+    """A finder of random words takes some 300 bytes for each."""
+    words = 20_000
+    items = spark.createDataFrame([(i, prose(i, 100, 5000)) for i in range(words // 100)], "item_id long, text string")
+    tracemalloc.start()
+    finder, = passage_finders(items, 10)
+    size = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert finder.holders and size < 400 * words
+
+
+def test_cut_texts_do_not_depend_on_groups(spark):
     """Overlapping passages of two items, and a document that two items cover by more than half."""
     own = [f"v{i}" for i in range(30)]
     items = spark.createDataFrame([(1, " ".join(own[:18])), (2, " ".join(own[12:]))], "item_id long, text string")
@@ -71,8 +94,7 @@ def test_cut_texts_do_not_depend_on_groups(spark, monkeypatch):
              f"{prose(4, 18)} {' '.join(own[:12])} {prose(5, 4)} {' '.join(own[18:])}"]
     results = []
     for group_words in (1000, 18):
-        monkeypatch.setattr(decontamination.item_automata, "__defaults__", (group_words,))
-        kept = without_benchmark_passages(documents(spark, texts), items)
+        kept = without_benchmark_passages(documents(spark, texts), items, group_words=group_words)
         results.append({r.doc_id: r.text for r in kept.collect()})
     assert results[0] == results[1] == {0: f"{prose(1, 40)}  é {prose(2, 40)}", 1: None, 2: prose(3, 9)}
 

@@ -21,7 +21,7 @@ def plain_spans(text):
     for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text):
         found.append(("email", m))
     for m in re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text):
-        if all(int(p) <= 255 for p in m[0].split(".")):
+        if all(re.fullmatch("0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])", p) for p in m[0].split(".")):
             found.append(("ip", m))
     for m in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
         digits = re.sub("[^0-9]", "", m[0])
@@ -59,6 +59,15 @@ def test_accounts_end_where_their_country_says():
             assert [text[a:b] for kind, a, b in SpanFinder().spans(text) if kind == "iban"] == [account], text
 
 
+def test_long_address_parts():
+    finder = SpanFinder()
+    for text in ("0" * 5_000 + ".1.2.3", "1.2.3." + "9" * 5_000, "0" * 5_000 + ".1.2.300"):
+        assert [s for s in finder.spans(text) if s[0] in KINDS[:4]] == plain_spans(text)
+    # Plain search takes quadratic time here, so the result is stated.
+    assert finder.spans("0" * 1_000_000 + ".1.2.3") == [("ip", 0, 1_000_006)]
+    assert finder.spans("1.2.3." + "9" * 1_000_000) == []
+
+
 def test_long_runs_take_linear_time(spark):
     texts = ["9" * 300_000, "a" * 300_000 + "@", "a.b@" * 50_000, "1." * 100_000, "+1" * 100_000, "@" * 100_000]
     rows = personal_data(documents(spark, texts)).collect()
