@@ -3,10 +3,11 @@
 A closed syncmer is a run of ``SPAN`` bytes whose smallest ``INNER``-byte
 substring, by hash, lies at one of its two ends.  Whether a run is chosen
 depends on its own bytes alone, so two texts choose the same anchors wherever
-they agree, no matter what surrounds them; about every fourth position is one.
+they agree, no matter what surrounds them; about every sixteenth position is one.
 
 A fingerprint holds every anchor of the text in order: one byte for the distance
-from the anchor before it and four bytes of its hash.  The likeness of two
+from the anchor before it and four bytes of its hash, written in base 64.  It is less
+than half as long as its text, unless that repeats one word over and over.  The likeness of two
 fingerprints is the share of anchors that the texts have in common.  Anchors are
 matched by their places, so a phrase that a text repeats counts as often as the
 other text has it in the same surroundings.
@@ -14,6 +15,7 @@ other text has it in the same surroundings.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 from collections.abc import Iterator
 
@@ -25,7 +27,7 @@ from cardlake.llm.blocks import BLOCK_BYTES, block_bounds, with_block
 from cardlake.llm.words import range_hashes, slices, text_bytes
 from cardlake.sources.tables import read_table
 
-SPAN = 16
+SPAN = 40
 INNER = 9
 ANCHOR = np.dtype([("step", "u1"), ("hash", "<u4")])
 _BASE = 0x9E3779B97F4A7C15
@@ -41,9 +43,10 @@ def closed_syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     inner = range_hashes(letters, positions, positions + INNER, _BASE) if count else np.zeros(0, np.uint64)
     width = SPAN - INNER + 1
     runs = max(len(data) - SPAN + 1, 0)
-    smallest = inner[:runs].copy()
-    for shift in range(1, width):
-        np.minimum(smallest, inner[shift:shift + runs], out=smallest)
+    smallest, reach = inner, 1
+    while 2 * reach <= width:
+        smallest, reach = np.minimum(smallest[:-reach], smallest[reach:]), 2 * reach
+    smallest = np.minimum(smallest[:runs], smallest[width - reach:width - reach + runs])
     chosen = np.flatnonzero((inner[:runs] == smallest) | (inner[width - 1:width - 1 + runs] == smallest))
     rows = np.searchsorted(offsets, chosen, side="right") - 1
     within = chosen + SPAN <= offsets[rows + 1]
@@ -54,9 +57,9 @@ def closed_syncmers(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     return range_hashes(letters, starts, ends, _BASE), starts, np.concatenate([rows, whole])
 
 
-def signatures(texts: pa.Array) -> list[bytes]:
+def signatures(texts: pa.Array) -> list[str]:
     """The fingerprint of each text; empty for null and empty texts."""
-    found: list[bytes] = []
+    found: list[str] = []
     for part in slices(pa.RecordBatch.from_arrays([texts], ["text"]), "text"):
         data, offsets = text_bytes(part.column("text"))
         hashes, starts, rows = closed_syncmers(data, offsets)
@@ -68,13 +71,13 @@ def signatures(texts: pa.Array) -> list[bytes]:
         # Of SPAN - INNER consecutive runs at least one is chosen, so steps are short.
         anchors["step"] = starts - np.where(np.isin(np.arange(len(rows)), first), offsets[rows], np.roll(starts, 1))
         packed, size = anchors.tobytes(), ANCHOR.itemsize
-        found += [packed[size * a:size * b] for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
+        found += [base64.b64encode(packed[size * a:size * b]).decode() for a, b in zip(first[:-1].tolist(), first[1:].tolist())]
     return found
 
 
-def placed_anchors(fingerprint: bytes) -> np.ndarray:
+def placed_anchors(fingerprint: str) -> np.ndarray:
     """Anchors in text order: byte position times 2**32 plus hash."""
-    anchors = np.frombuffer(fingerprint, ANCHOR)
+    anchors = np.frombuffer(base64.b64decode(fingerprint), ANCHOR)
     return (np.cumsum(anchors["step"], dtype=np.int64) << 32) + anchors["hash"]
 
 
@@ -91,7 +94,7 @@ def _in_place(own: np.ndarray, other: np.ndarray, seeds: np.ndarray, partners: n
     return found
 
 
-def common_anchors(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
+def common_anchors(a: str, b: str) -> tuple[np.ndarray, np.ndarray]:
     """Byte positions, in each of two texts, of the anchors they have in common.
     A run of such positions is a passage that the texts share."""
     left, right = placed_anchors(a), placed_anchors(b)
@@ -102,13 +105,13 @@ def common_anchors(a: bytes, b: bytes) -> tuple[np.ndarray, np.ndarray]:
     return (left[_in_place(left, right, seeds, partners)] >> 32, right[_in_place(right, left, partners, seeds)] >> 32)
 
 
-def likeness(a: bytes, b: bytes) -> float:
+def likeness(a: str, b: str) -> float:
     """Share of common anchors among all of both texts, 0 to 1; two empty texts
     are alike."""
     if a == b:
         return 1.0
     common = min(map(len, common_anchors(a, b)))
-    return common / ((len(a) + len(b)) // ANCHOR.itemsize - common)
+    return common / (len(placed_anchors(a)) + len(placed_anchors(b)) - common)
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -118,10 +121,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(signatures(batch.column("text")), pa.binary())],
+                [batch.column("doc_id"), pa.array(signatures(batch.column("text")), pa.string())],
                 ["doc_id", "fingerprint"])
 
-    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(sign, "doc_id long, fingerprint binary")
+    return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(sign, "doc_id long, fingerprint string")
 
 
 def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -135,8 +138,8 @@ def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     Rows without an id come last; rows with equal ids follow each other by
     text.  Texts cross the network once, in blocks of consecutive ids.
     """
-    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.binary(),
-             "edited_fingerprint": pa.binary(), "near_edited": pa.float64(), "near_next": pa.float64()}
+    kinds = {"doc_id": pa.int64(), "n_chars": pa.int64(), "edited_sha256": pa.string(), "fingerprint": pa.string(),
+             "edited_fingerprint": pa.string(), "near_edited": pa.float64(), "near_next": pa.float64()}
 
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by([("next", "ascending"), ("doc_id", "ascending"), ("text", "ascending")])
@@ -152,7 +155,7 @@ def edit_sensitivity(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
                    [likeness(a, b) for a, b in zip(own, changed)], [likeness(a, b) for a, b in zip(own, after)]]
         return pa.table({name: pa.array(c, kind) for (name, kind), c in zip(kinds.items(), columns)})
 
-    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint binary, edited_fingerprint binary, "
+    schema = ("doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, "
               "near_edited double, near_next double")
     bounds = block_bounds(docs, block_bytes)
     return with_block(docs, bounds, with_next=len(bounds) > 1).groupBy("block").applyInArrow(compare, schema)

@@ -44,12 +44,12 @@ def test_small_differences_and_shared_passages_of_long_texts():
     assert 0.999 < likeness(own, edited) < 1 and likeness(edited, own) == likeness(own, edited)
     places, others = common_anchors(left, right)
     inside = (places > len(text)) & (places < len(text) + len(passage))
-    assert inside.sum() > len(passage) / 8 and likeness(left, right) > 0
+    assert inside.sum() > len(passage) / (SPAN - INNER + 1) and likeness(left, right) > 0
     assert np.isin(places[inside] - len(text) - 1 + other.index(passage), others).all()
 
 
 def test_repeated_phrases_count_by_their_places():
-    phrase, rest = prose(1, 40), prose(2, 40)
+    phrase, rest = prose(1, 400), prose(2, 400)
     twice, once = signatures(pa.array([f"{phrase} {rest} {phrase}", f"{rest} {phrase}"]))
     assert likeness(twice, once) == pytest.approx(2 / 3, abs=0.05)
 
@@ -81,7 +81,10 @@ def test_missing_and_repeated_ids(spark):
 
 
 def test_report_tells_edits_from_other_texts(spark, sf001):
-    rows = [r for r in fingerprint_report(spark, sf001).collect() if r.n_chars >= 200]
+    report = fingerprint_report(spark, sf001)
+    assert {"fingerprint", "edited_fingerprint"} <= {name for name, kind in report.dtypes if kind == "string"}
+    rows = [r for r in report.collect() if r.n_chars >= 200]
+    assert sum(len(r.fingerprint) for r in rows) < 0.5 * sum(r.n_chars for r in rows)
     assert np.mean([r.near_edited for r in rows]) == pytest.approx(0.6, abs=0.08)
     assert np.mean([r.near_edited > 0.35 for r in rows]) > 0.97
     assert np.mean([r.near_next < 0.35 for r in rows]) > 0.97
