@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardlake.plans import checkout, features, forecasting, ingest, metrics, monitoring, quality, raw_load, reports, runs
+from cardlake.plans import checkout, features, forecasting, ingest, metrics, monitoring, quality, raw_load, releases, reports, runs
 from cardlake.plans import silver as silver_models
-from cardlake.plans.models import Models, publish_table
+from cardlake.plans.models import Models
+from cardlake.plans.releases import publish_table
 from cardlake.session import apply_settings, run_folder
 from cardlake.sources import bronze, journal, messages
 from cardlake.sources.messages import read_message_batches
@@ -56,18 +57,17 @@ def stg_manufacturing_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_card(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the card dimension and publish it as the gold table ``dim_card``."""
-    return publish_table(models(spark, tables_dir).dim_card, "dim_card", run_folder(spark, "gold"))
+    return publish_table(models(spark, tables_dir).dim_card, "dim_card")
 
 
 def fct_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the order fact and publish it as the gold table ``fct_orders``."""
-    return publish_table(models(spark, tables_dir).fct_orders, "fct_orders", run_folder(spark, "gold"))
+    return publish_table(models(spark, tables_dir).fct_orders, "fct_orders")
 
 
 def fct_batch_performance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the batch fact and publish it as the gold table ``fct_batch_performance``."""
-    return publish_table(models(spark, tables_dir).fct_batch_performance, "fct_batch_performance",
-                         run_folder(spark, "gold"))
+    return publish_table(models(spark, tables_dir).fct_batch_performance, "fct_batch_performance")
 
 
 def dim_card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,5 +441,9 @@ def order_to_payment_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sku_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the SKU features and publish them as the gold table ``sku_feature_store``."""
     m = models(spark, tables_dir)
-    return publish_table(features.sku_features(m.fct_orders, m.fct_batch_performance), "sku_feature_store",
-                         run_folder(spark, "gold"))
+    return publish_table(features.sku_features(m.fct_orders, m.fct_batch_performance), "sku_feature_store")
+
+
+def publish_gold_release(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
+    """Publish gold up to ``since`` and up to now, and return what changed between."""
+    return releases.publish_gold_release(raw_events(spark, tables_dir), since=since)

@@ -70,22 +70,3 @@ class Models:
             for name in GOLD_MODELS:
                 tables[name] = getattr(built, name).checkpoint()
         return Models(self.raw, tables)
-
-
-GOLD_DATABASE = "gold"
-
-
-def publish_table(df: DataFrame, name: str, folder: str) -> DataFrame:
-    """Write ``df`` under ``folder`` and make it the current gold table ``name``.
-
-    The catalog entry ``gold.<name>`` moves to the new files once they are
-    complete, so readers of the name always find one whole, current copy.  Files
-    of earlier runs stay until the storage policy removes them.
-    """
-    spark = df.sparkSession
-    path = f"{folder}/{name}"
-    df.write.parquet(path)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {GOLD_DATABASE}")
-    spark.sql(f"DROP TABLE IF EXISTS {GOLD_DATABASE}.{name}")
-    spark.catalog.createTable(f"{GOLD_DATABASE}.{name}", path=path, source="parquet")
-    return spark.read.parquet(path)

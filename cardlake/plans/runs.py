@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cardlake.plans import ingest, quality
-from cardlake.plans.models import GOLD_MODELS, SILVER_MODELS, Models, publish_table
+from cardlake.plans.models import GOLD_MODELS, SILVER_MODELS, Models
 from cardlake.plans.raw_load import load_lines_to_raw
+from cardlake.plans.releases import GoldTables, publish_release
 from cardlake.sources import journal
 from cardlake.sources.bronze import read_bronze_lines
 
@@ -25,13 +26,13 @@ class Published:
         self.counts = counts
 
 
-def publish_marts(raw: DataFrame, root: str) -> Published:
-    """Rebuild silver and gold in full from ``raw``, in a new folder under
-    ``root``.
+def publish_marts(raw: DataFrame, root: str, gold_root: str | None = None) -> Published:
+    """Rebuild silver and gold in full from ``raw``, silver in a new folder under
+    ``root`` and gold as a new release of the tables under ``gold_root``.
 
     The three silver models are computed in one pass, written, and exposed as
-    temporary views of the same names; gold is built from them and replaces the
-    current gold tables.  Rebuilding from raw every time is also how a replay or
+    temporary views of the same names; gold is built from them and replaces
+    all current gold tables at once.  Rebuilding from raw every time is also how a replay or
     a rule change is applied.
     """
     spark = raw.sparkSession
@@ -43,9 +44,9 @@ def publish_marts(raw: DataFrame, root: str) -> Published:
         getattr(staged, name).write.parquet(path)
         tables[name] = spark.read.parquet(path)
         tables[name].createOrReplaceTempView(name)
-    built = Models(raw, dict(tables))
-    for name in GOLD_MODELS:
-        tables[name] = publish_table(getattr(built, name), name, f"{root}/gold")
+    gold = GoldTables(spark, gold_root)
+    release = publish_release(Models(raw, dict(tables)), gold)
+    tables |= {name: gold.table(name, release) for name in GOLD_MODELS}
     counts = reduce(DataFrame.unionByName, [
         tables[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name in SILVER_MODELS + GOLD_MODELS])
