@@ -13,7 +13,7 @@ from cardlake.plans import silver as silver_models
 from cardlake.plans.models import Models
 from cardlake.plans.releases import publish_table
 from cardlake.session import apply_settings, run_folder
-from cardlake.sources import bronze, journal, messages
+from cardlake.sources import bronze, compaction, journal, messages
 from cardlake.sources.messages import read_message_batches
 from cardlake.sources.tables import (BRONZE_LINES, JOURNAL_EVENTS, LAMBDA_METRICS, MESSAGE_BATCHES, PAYMENT_EVENTS,
                                      RAW_EVENTS, read_table, table_path)
@@ -447,3 +447,9 @@ def sku_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 def publish_gold_release(spark: SparkSession, tables_dir: str, since=None) -> DataFrame:
     """Publish gold up to ``since`` and up to now, and return what changed between."""
     return releases.publish_gold_release(raw_events(spark, tables_dir), since=since)
+
+
+def compact_bronze(spark: SparkSession, tables_dir: str, target_bytes: int = compaction.TARGET_BYTES) -> DataFrame:
+    """Rewrite all landed lines as few large files and report each folder."""
+    root = run_folder(spark, "compact_bronze")
+    return compaction.compact_lines(table(spark, tables_dir, BRONZE_LINES), root, target_bytes)
