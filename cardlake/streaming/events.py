@@ -7,7 +7,7 @@ and merged into a versioned table (see ``cardlake.streaming.tables``):
   so a copy that arrives weeks late still wins if it ranks later;
 * ``order fact``: the fact row of the latest copy of every order event;
 * ``card dimension``: the newest catalog entry per SKU, upserted into the
-  dimension snapshot whatever order entries arrive in.
+  dimension whatever order entries arrive in.
 
 The ranking is the one the batch models use (``inserted_at`` descending with
 NULL first, then ``ingested_at``, payload digest and ``source``), so the
@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from cardlake.plans import gold, silver
 from cardlake.streaming.runner import ALL_FILES, run, start_foreach_batch
-from cardlake.streaming.tables import KeyedChangelog, Snapshots
+from cardlake.streaming.tables import KeyedChangelog
 
 RAW_EVENT_SCHEMA = T.StructType([
     T.StructField("event_id", T.StringType()), T.StructField("source", T.StringType()),
@@ -47,22 +47,10 @@ def dedupe_table(root: str) -> KeyedChangelog:
     return KeyedChangelog(root, ["event_type", "event_id"], "inserted_at", RANK_COLUMNS)
 
 
-COMPACT_EVERY = 50
-
-
-def merge_and_compact(table: KeyedChangelog, rows: DataFrame, epoch: int, schema,
-                      compact_every: int = COMPACT_EVERY) -> None:
-    """Merge a batch as version ``epoch``; every ``compact_every`` batches fold
-    the versions into a base."""
-    table.merge(rows, epoch)
-    if compact_every and (epoch + 1) % compact_every == 0:
-        table.compact(rows.sparkSession, schema)
-
-
 def dedupe_batch(table: KeyedChangelog):
     def handle(batch: DataFrame, epoch: int) -> None:
         rows = batch.select(*[f.name for f in RAW_EVENT_SCHEMA.fields], F.md5("payload").alias(silver.DIGEST))
-        merge_and_compact(table, rows, epoch, DEDUPE_SCHEMA)
+        table.merge(rows, epoch, DEDUPE_SCHEMA)
     return handle
 
 
@@ -100,7 +88,7 @@ def order_fact_rows(raw: DataFrame) -> DataFrame:
 
 def order_fact_batch(table: KeyedChangelog):
     def handle(batch: DataFrame, epoch: int) -> None:
-        merge_and_compact(table, order_fact_rows(batch), epoch, ORDER_FACT_SCHEMA)
+        table.merge(order_fact_rows(batch), epoch, ORDER_FACT_SCHEMA)
     return handle
 
 
@@ -126,32 +114,21 @@ DIM_SCHEMA = T.StructType([
 DIM_RANK = ["event_id"] + RANK_COLUMNS
 
 
-def dim_snapshots(root: str) -> Snapshots:
-    return Snapshots(root)
-
-
-def dim_upsert_batch(snapshots: Snapshots):
-    """Upsert a batch's catalog entries: per SKU the newer entry by the
-    dimension's rule replaces the current row; other SKUs are kept."""
-    from cardlake.operators.dedupe import latest_per_key
+def dimension_table(root: str) -> KeyedChangelog:
+    return KeyedChangelog(root, ["sku"], "inserted_at", DIM_RANK)
 
-    names = [f.name for f in DIM_SCHEMA.fields]
 
+def dim_upsert_batch(table: KeyedChangelog):
+    """Upsert a batch's catalog entries; only the cards they are about are written."""
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
-        if epoch in snapshots.committed(spark):
-            return
-        entries = silver.typed_catalog(batch).select(*names)
-        current = snapshots.current(spark, DIM_SCHEMA)
-        merged = latest_per_key(current.unionByName(entries), ["sku"], "inserted_at", DIM_RANK)
-        snapshots.write_version(merged, epoch)
+        table.merge(silver.typed_catalog(batch).select(*[f.name for f in DIM_SCHEMA.fields]), epoch, DIM_SCHEMA)
     return handle
 
 
 def start_dim_upsert(stream: DataFrame, root: str, checkpoint: str, trigger=None):
-    return run(start_foreach_batch(stream, dim_upsert_batch(dim_snapshots(root)), checkpoint, trigger), trigger)
+    return run(start_foreach_batch(stream, dim_upsert_batch(dimension_table(root)), checkpoint, trigger), trigger)
 
 
 def card_dimension(spark: SparkSession, root: str) -> DataFrame:
-    current = dim_snapshots(root).current(spark, DIM_SCHEMA)
+    current = dimension_table(root).current(spark, DIM_SCHEMA)
     return current.select("sku", *gold.CARD_ATTRIBUTES, F.col("inserted_at").alias("last_updated_at"))

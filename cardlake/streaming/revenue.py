@@ -147,7 +147,7 @@ def absorb_deltas(snapshots: Snapshots):
     """Add a batch of deltas to the window totals (a new snapshot per batch)."""
     def handle(deltas: DataFrame, epoch: int) -> None:
         spark = deltas.sparkSession
-        if epoch in snapshots.committed(spark):
+        if snapshots.has(spark, epoch):
             return
         change = deltas.groupBy("window_start").agg(
             *[F.sum(c).alias(c) for c in ("d_rows", "d_units", "d_units_n", "d_revenue", "d_revenue_n")])

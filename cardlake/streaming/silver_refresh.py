@@ -9,6 +9,8 @@ a batch whose version is already committed changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -37,19 +39,18 @@ COLUMNS = {"orders": silver.ORDER_COLUMNS, "catalog": silver.CATALOG_COLUMNS, "b
 
 
 class IncrementalSilver:
-    def __init__(self, root: str):
+    """The silver tables under ``root``, or those of them that ``names`` lists."""
+
+    def __init__(self, root: str, names: Sequence[str] = tuple(SCHEMAS)):
         self.root = root.rstrip("/")
         self.tables = {name: KeyedChangelog(f"{self.root}/{name}", ["event_id"], "inserted_at", silver.TIEBREAK)
-                       for name in SCHEMAS}
+                       for name in names}
 
-    def apply(self, raw_batch: DataFrame, version: int, compact_every: int = 50) -> None:
-        """Merge one arrival batch into all three tables as ``version``; every
-        ``compact_every`` versions fold the tables into a base."""
+    def apply(self, raw_batch: DataFrame, version: int) -> None:
+        """Merge one arrival batch into all tables as ``version``."""
         for name, table in self.tables.items():
             rows = TYPERS[name](raw_batch).select(*[f.name for f in SCHEMAS[name].fields])
-            table.merge(rows, version)
-            if compact_every and (version + 1) % compact_every == 0:
-                table.compact(raw_batch.sparkSession, SCHEMAS[name])
+            table.merge(rows, version, SCHEMAS[name])
 
     def table(self, spark: SparkSession, name: str) -> DataFrame:
         """The current silver table (``orders``, ``catalog`` or ``batches``)."""
