@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardlake.plans import gold, silver
-from cardlake.session import checkpoint_root
+from cardlake.session import run_folder
 
 SILVER_MODELS = ["stg_order_created", "stg_card_catalog_entry_inserted", "stg_manufacturing_batch"]
 GOLD_MODELS = ["dim_card", "fct_orders", "fct_batch_performance"]
@@ -59,14 +59,20 @@ class Models:
 
     def checkpointed(self, gold: bool = False) -> "Models":
         """The silver models (and with ``gold`` the gold models) computed once
-        and written to the checkpoint folder, for jobs that read a model many
-        times: Spark does not share work between differently pruned copies of
-        one plan, so each reader would otherwise rescan raw.  The three silver
-        models come from one scan and one shuffle (``latest_routed``)."""
-        checkpoint_root(self.raw.sparkSession)
-        tables = silver.split_routed(silver.latest_routed(self.raw).checkpoint())
+        and written as Parquet under the checkpoint folder, for jobs that read a
+        model many times: Spark does not share work between differently pruned
+        copies of one plan, so each reader would otherwise rescan raw.  The three
+        silver models come from one scan and one shuffle (``latest_routed``) and
+        lie in a folder each, so a reader opens its own model's columns only."""
+        spark = self.raw.sparkSession
+        folder = run_folder(spark, "models")
+        latest = silver.latest_routed(self.raw)
+        latest.write.partitionBy("event_type").parquet(f"{folder}/silver")
+        routed = spark.read.schema(latest.schema).parquet(f"{folder}/silver")
+        tables = silver.split_routed(routed)
         if gold:
             built = Models(self.raw, dict(tables))
             for name in GOLD_MODELS:
-                tables[name] = getattr(built, name).checkpoint()
+                getattr(built, name).write.parquet(f"{folder}/{name}")
+                tables[name] = spark.read.parquet(f"{folder}/{name}")
         return Models(self.raw, tables)
