@@ -17,27 +17,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BLOCK_BYTES = 16 << 20
-UNITS = 1024
+ROW_BYTES = 64
+RANGE_BLOCKS = 16
 LAST_ID = np.iinfo(np.int64).max
 
 
 def block_bounds(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> np.ndarray:
     """Ids at which blocks begin, ascending; every bound is an id of the table.
-    Empty for a table without ids."""
-    sized = docs.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("size"))
-    first, size = sized.agg(F.min("doc_id"), F.sum("size")).first()
-    count = max(1, math.ceil((size or 0) / block_bytes))
-    if first is None or count == 1:
-        return np.array([] if first is None else [first], dtype=np.int64)
-    # Each id counts once for every UNITS-th part of a block that its text fills;
-    # a remainder counts with the chance that it is of a part.
-    unit = max(1, block_bytes // UNITS)
-    rest = F.pmod(F.xxhash64("doc_id", "size"), F.lit(unit)) < F.col("size") % unit
-    parts = F.expr(f"size div {unit}") + rest.cast("long")
-    weighed = (sized.withColumn("parts", parts).where("parts > 0")
-               .select("doc_id", F.explode(F.sequence(F.lit(1).cast("long"), F.col("parts")))))
-    marked = weighed.agg(F.percentile_approx("doc_id", [i / count for i in range(1, count)], 20 * count)).first()[0]
-    return np.unique(np.array([first, *(marked or [])], dtype=np.int64))
+    Empty for a table without ids.
+
+    Ranges of ids are added up each in its own task, which begins a block where the
+    one before is full.  A row counts with at least ``ROW_BYTES``."""
+    sized = docs.where("doc_id is not null").select(
+        F.col("doc_id").cast("long"), (F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_BYTES).cast("long").alias("size"))
+    total = sized.agg(F.sum("size")).first()[0] or 0
+
+    def starts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filled, last = block_bytes, None
+        for batch in batches:
+            found = []
+            for doc_id, size in zip(batch.column("doc_id").to_pylist(), batch.column("size").to_pylist()):
+                if filled >= block_bytes and doc_id != last:
+                    found.append(doc_id)
+                    filled = 0
+                filled, last = filled + size, doc_id
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["doc_id"])
+
+    ranges = sized.repartitionByRange(math.ceil(total / (RANGE_BLOCKS * block_bytes)) or 1, "doc_id")
+    found = ranges.sortWithinPartitions("doc_id").mapInArrow(starts, "doc_id long")
+    return np.unique(np.array([row.doc_id for row in found.toLocalIterator()], dtype=np.int64))
 
 
 def part_count(spark: SparkSession, rows: int, part_rows: int) -> int:

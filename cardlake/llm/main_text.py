@@ -6,17 +6,21 @@ characters to tags.  The ratios are smoothed over neighbouring lines with a
 Gaussian; lines above a threshold form the content clusters, which are long
 text with little markup.
 
-The clusters select regions: the article or main elements they lie in, or the
-page's body if it has none.  Within a region every line stays, however short,
-except where the markup says that it is something else, such as navigation, a
-form, an advert or reader comments.  A class or id that says so is not believed of
-an article or of an element with most of the page's content.  In a page without such elements, link lists
-outside the clusters go as well.
+The clusters select regions: the article or main elements they lie in, or, in a page
+without those, the lines from the first cluster to the last.  Within a region every line
+stays, however short, except where the markup says that it is something else, such as
+navigation, a form, an advert or reader comments.  Markup is not always right:
+
+* A navigation or aside without an end tag would take in all that follows, so only
+  lines outside the clusters go with it.
+* A class or id that merely contains a telling word is not believed of an element with most
+  of the page's content, and one that is such a word not of an element with all of it.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -45,6 +49,8 @@ SKIPPED_NAMES = frozenset(
     "cookies disclaimer footer form header login menu menubar modal nav navbar navigation newsletter notice notices "
     "notification pagination popup promo promotion recommended related replies respond search share sharing "
     "sidebar signup skip social sponsor sponsored subscribe toolbar widget".split())
+# Skipped elements that pages forget to end.
+LEFT_OPEN = frozenset("aside dialog footer form header menu nav noscript".split())
 _NAME = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 _CUT_TAG = re.compile(r"<[A-Za-z/!?][^>]*")
@@ -56,15 +62,19 @@ class PageLines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, int, int]] = []
-        self.skipped = False
+        self.open: list[tuple[str, int, int, int, int]] = []
+        self.names: Counter[str] = Counter()
+        # Skipped elements by number from 1: the one around each, 0 for none, and
+        # whether it surely ends where it seems to.
+        self.outside, self.ended = [0], [False]
+        self.skipped = 0
         # Elements named as another part of the page, by number from 1: the named
         # element around each, 0 for none.
-        self.around = [0]
+        self.around, self.plain = [0], [False]
         self.part = 0
         self.region = self.regions = 0
         self.texts: list[str] = []
-        self.facts: list[tuple[int, int, int, bool, int]] = []
+        self.facts: list[tuple[int, int, int, int, int]] = []
         self._new_line()
 
     def _new_line(self) -> None:
@@ -81,7 +91,13 @@ class PageLines(HTMLParser):
     def _end_head(self) -> None:
         if self.open and self.open[-1][0] == "head":
             self.end_line()
-            _, self.skipped, self.region, self.part = self.open.pop()
+            self._leave(len(self.open) - 1)
+
+    def _leave(self, depth: int) -> None:
+        """Close the open element at ``depth`` and all inside it."""
+        _, self.skipped, self.region, self.part, _ = self.open[depth]
+        self.names.subtract(name for name, *_ in self.open[depth:])
+        del self.open[depth:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in IN_HEAD:
@@ -91,16 +107,22 @@ class PageLines(HTMLParser):
         self.tags += 1
         if tag in VOID:
             return
-        self.open.append((tag, self.skipped, self.region, self.part))
+        before = tag, self.skipped, self.region, self.part
+        self.names[tag] += 1
         if tag in REGIONS and not self.region:
             self.regions += 1
             self.region = self.regions
-        if not self.skipped:
-            whole = tag in ("html", "body", "main")
-            self.skipped = tag in SKIPPED or not whole and _marks_other_part(attrs)
-            if not whole and tag != "article" and _names_other_part(attrs, ("class", "id")):
-                self.around.append(self.part)
-                self.part = len(self.around) - 1
+        whole = tag in ("html", "body", "main")
+        if tag in SKIPPED or not whole and _marks_other_part(attrs):
+            self.outside.append(self.skipped)
+            self.ended.append(tag not in LEFT_OPEN)
+            self.skipped = len(self.outside) - 1
+        if not whole and tag != "article" and _names_other_part(attrs, ("class", "id")):
+            self.around.append(self.part)
+            self.plain.append(any(name in ("class", "id") and not SKIPPED_NAMES.isdisjoint((value or "").lower().split())
+                                  for name, value in attrs))
+            self.part = len(self.around) - 1
+        self.open.append((*before, self.skipped if self.skipped != before[1] else 0))
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -111,11 +133,18 @@ class PageLines(HTMLParser):
         if tag not in INLINE:
             self.end_line()
         self.tags += 1
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                _, self.skipped, self.region, self.part = self.open[depth]
-                del self.open[depth:]
-                break
+        if self.names[tag] > 0:
+            depth = next(i for i in range(len(self.open) - 1, -1, -1) if self.open[i][0] == tag)
+            if self.open[depth][-1]:
+                self.ended[self.open[depth][-1]] = True
+            self._leave(depth)
+
+    def surely_skipped(self) -> np.ndarray:
+        """By number, whether an element or one around it is skipped for sure."""
+        sure = [False]
+        for number in range(1, len(self.outside)):
+            sure.append(self.ended[number] or sure[self.outside[number]])
+        return np.array(sure)
 
     def handle_data(self, data: str) -> None:
         if data.strip():
@@ -142,11 +171,12 @@ def _clusters(lengths: np.ndarray, linked: np.ndarray, tags: np.ndarray, kept: n
     return kept & (smooth >= THRESHOLD * smooth.mean())
 
 
-def _in_other_parts(around: list[int], parts: np.ndarray, regions: np.ndarray, content: np.ndarray) -> np.ndarray:
+def _in_other_parts(around: list[int], plain: list[bool], parts: np.ndarray, regions: np.ndarray, content: np.ndarray) -> np.ndarray:
     """Which lines lie in elements named as another part of the page.
 
     ``content`` has each line's characters in content clusters.  An element with
-    more than half of them is no other part, whatever its name.  If articles
+    more than half of them is no other part, unless its name is ``plain``; then one
+    with all of them is none.  If articles
     outside such elements have content, only theirs counts.
     """
     believed = np.ones(len(around), dtype=bool)
@@ -160,6 +190,7 @@ def _in_other_parts(around: list[int], parts: np.ndarray, regions: np.ndarray, c
         own = own if own.any() else content
         held = np.bincount(outer, own, len(around))
         held[0] = 0
+        held[np.array(plain) & (held < own.sum())] = 0
         if 2 * held.max() <= own.sum():
             return outer > 0
         believed[held.argmax()] = False
@@ -177,15 +208,20 @@ def main_text(html: str) -> str:
         return ""
     tags, linked, regions, skipped, parts = np.array(page.facts).T
     lengths = np.array([len(t) for t in page.texts])
-    kept = skipped == 0
+    kept = ~page.surely_skipped()[skipped]
+    unsure = kept & (skipped > 0)
+    if unsure.any():
+        kept &= ~unsure | (2 * linked <= lengths) & _clusters(lengths, linked, tags, kept)
     if parts.any():
         content = _clusters(lengths, linked, tags, kept)
-        kept &= ~_in_other_parts(page.around, parts, regions, lengths * content)
+        kept &= ~_in_other_parts(page.around, page.plain, parts, regions, lengths * content)
     content = _clusters(lengths, linked, tags, kept)
     chosen = np.unique(regions[content & (regions > 0)])
     if len(chosen):
         kept &= np.isin(regions, chosen)
-    else:
+    elif content.any():
+        first, last = np.flatnonzero(content)[[0, -1]]
+        kept[:first] = kept[last + 1:] = False
         near = np.concatenate([[False], content, [False]])
         kept &= (2 * linked <= lengths) | (near[:-2] & content & near[2:])
     return " ".join(t for t, keep in zip(page.texts, kept.tolist()) if keep)

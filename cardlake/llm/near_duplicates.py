@@ -16,8 +16,8 @@ Plan, made for large groups of copies:
   This joins most of a large group in a number of comparisons that grows with
   the group's size, not its square.
 * Members whose band still spans several components are then compared across
-  components only, and only where they share one of their rarest shingles, as
-  every link does.  No link between components is missed, no pair inside a
+  components only.  They meet by band and by one of their rarest shingles, which
+  every link has in common, so documents made from one template do not all meet.  No link between components is missed, no pair inside a
   component is made, and a document whose edits are all its own meets nobody.
 """
 
@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardlake.llm.components import connected_components
@@ -137,7 +137,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                     >= percent * F.greatest("n_shingles", "pivot.n_shingles"))
              .select(F.col("pivot.doc_id").alias("a"), F.col("doc_id").alias("b")).distinct())
     links = _confirmed(pairs, sets, percent).checkpoint()
-    apart = _across(members, signed, _rarest(sets, percent), connected_components(links), percent)
+    apart = _across(members, _rarest(sets, percent), connected_components(links), percent)
     links = links.union(_confirmed(apart, sets, percent))
     components = connected_components(links)
 
@@ -189,36 +189,27 @@ def _rarest(sets: DataFrame, percent: int) -> DataFrame:
     return sets.mapInArrow(choose, "doc_id long, rarest array<long>")
 
 
-def _share_a_rare_shingle(a: str, b: str, percent: int) -> Column:
-    """Whether two sets have a common shingle among the rarest of both, which
-    are as many as each may have without the other at this similarity."""
-    sizes = [F.col(f"{side}.n_shingles") for side in (a, b)]
-    common = F.ceil(percent * (sizes[0] + sizes[1]) / (100 + percent))
-    first = [F.slice(f"{side}.rarest", F.lit(1), F.greatest(size - common + 1, F.lit(0)).cast("int"))
-             for side, size in zip((a, b), sizes)]
-    return F.arrays_overlap(*first)
-
-
-def _across(members: DataFrame, signed: DataFrame, rarest: DataFrame, components: DataFrame,
-            percent: int) -> DataFrame:
+def _across(members: DataFrame, rarest: DataFrame, components: DataFrame, percent: int) -> DataFrame:
     """Candidate pairs of band members in different components.
 
-    Each pair is made from the side outside the band's most common component,
-    in one of the bands it shares, and only if both have a rare shingle in
-    common, which every link has.
+    Each pair is made from the side outside the band's most common component, and
+    only if a shingle is among the rarest of both: as many of each as it may
+    have without the other at this similarity.
     """
     placed = (members.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-              .select("band", "doc_id", F.coalesce("component", "doc_id").alias("component")))
-    split = (placed.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                        F.mode("component", True).alias("main"))
-             .where("low <> high").select("band", "main"))
-    placed = placed.join(split, "band").join(signed.select("doc_id", "n_shingles", "bands"), "doc_id").join(rarest, "doc_id")
-    near, far = placed.alias("near"), placed.where("component <> main").alias("far")
-    return (far.join(near, (F.col("near.band") == F.col("far.band"))
+              .select("band", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+    sizes = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size"))
+    split = (sizes.groupBy("band").agg(F.count(F.lit(1)).alias("parts"), F.max_by("component", F.struct("size", "component")).alias("main"))
+             .where("parts > 1").select("band", "main"))
+    keyed = (placed.join(split, "band").join(rarest, "doc_id")
+             .select("band", "main", "component", "doc_id", "n_shingles", F.posexplode("rarest").alias("place", "shingle")))
+    near, far = keyed.alias("near"), keyed.where("component <> main").alias("far")
+    common = F.ceil(percent * (F.col("near.n_shingles") + F.col("far.n_shingles")) / (100 + percent))
+    return (far.join(near, (F.col("near.band") == F.col("far.band")) & (F.col("near.shingle") == F.col("far.shingle"))
                      & (F.col("near.component") != F.col("far.component"))
                      & ((F.col("near.component") == F.col("near.main")) | (F.col("near.doc_id") < F.col("far.doc_id")))
-                     & _share_a_rare_shingle("near", "far", percent)
-                     & (F.array_min(F.array_intersect("near.bands", "far.bands")) == F.col("far.band")))
+                     & (F.col("near.place") <= F.col("near.n_shingles") - common)
+                     & (F.col("far.place") <= F.col("far.n_shingles") - common))
             .select(F.least("near.doc_id", "far.doc_id").alias("a"), F.greatest("near.doc_id", "far.doc_id").alias("b"))
             .distinct())
 

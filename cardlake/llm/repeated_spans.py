@@ -86,12 +86,12 @@ def remove_repeated_spans(docs: DataFrame, window: int = WINDOW_WORDS,
 
 
 def _by_range(hashes: np.ndarray, block: int, edges: np.ndarray) -> pa.RecordBatch:
-    """One row per range of hash values; ``hashes`` are sorted."""
-    parts = [x.tobytes() for x in np.split(hashes, np.searchsorted(hashes, edges))]
-    used = [i for i, x in enumerate(parts) if x]
+    """One row per range of hash values that has any; ``hashes`` are sorted."""
+    used, starts = np.unique(np.searchsorted(edges, hashes, side="right"), return_index=True)
+    parts = [x.tobytes() for x in np.split(hashes, starts[1:])] if len(used) else []
     return pa.RecordBatch.from_arrays(
-        [pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()),
-         pa.array([parts[i] for i in used], pa.binary())], ["bucket", "block", "hashes"])
+        [pa.array(used, pa.int64()), pa.array([block] * len(used), pa.int64()), pa.array(parts, pa.binary())],
+        ["bucket", "block", "hashes"])
 
 
 def _cut_block(texts: pa.Table, earlier: np.ndarray, window: int) -> pa.Table:

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import os
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -26,6 +27,7 @@ from cardlake.sources.tables import read_table
 
 WORD_START = "▁"
 TRIE_NODES = 500_000
+STORED_LETTERS = 100
 BYTE_SCORE = -20.0
 
 
@@ -43,7 +45,8 @@ class TokenTrie:
     """Token counts of words, with one forward score for each shared prefix.
 
     The trie is emptied when it holds ``max_nodes`` nodes, which bounds memory
-    and only means that later words are scored anew.
+    and only means that later words are scored anew.  Words beyond ``STORED_LETTERS``
+    are not stored past those, and only the scores that a piece can reach are kept.
     """
 
     def __init__(self, scores: dict[str, float], max_nodes: int = TRIE_NODES):
@@ -63,12 +66,17 @@ class TokenTrie:
         if known is None:
             if len(self.best) > self.max_nodes:
                 self._clear()
-            known = self.terminal[word] = self._insert(WORD_START + word)
+            known = self._insert(WORD_START + word)
+            if len(word) <= STORED_LETTERS:
+                self.terminal[word] = known
         return known
 
     def _insert(self, text: str) -> int:
-        node, path = 0, [self.best[0]]
+        node, path = 0, deque([self.best[0]], self.longest)
         for end, letter in enumerate(text, 1):
+            if end > STORED_LETTERS:
+                path.append(self._forward(text, end, path))
+                continue
             child = self.children.get((node, letter))
             if child is None:
                 child = self.children[node, letter] = len(self.best)
@@ -77,16 +85,15 @@ class TokenTrie:
             path.append(self.best[node])
         return -path[-1][1]
 
-    def _forward(self, text: str, end: int, path: list[tuple[float, int]]) -> tuple[float, int]:
+    def _forward(self, text: str, end: int, path: deque[tuple[float, int]]) -> tuple[float, int]:
         """Best score of ``text[:end]`` and minus its tokens; of equal scores,
-        the one with fewer tokens."""
+        the one with fewer tokens.  ``path`` has the best of the prefixes before."""
         size = len(text[end - 1].encode())
-        score, tokens = path[end - 1]
+        score, tokens = path[-1]
         best = (score + size * BYTE_SCORE, tokens - size)
-        for start in range(max(0, end - self.longest), end):
+        for start, (score, tokens) in enumerate(path, end - len(path)):
             piece = self.scores.get(text[start:end])
             if piece is not None:
-                score, tokens = path[start]
                 best = max(best, (score + piece, tokens - 1))
         return best
 

@@ -1,5 +1,9 @@
 """The pages here are made up for the tests."""
 
+import re
+import time
+from html import unescape
+
 import pytest
 
 from cardlake.llm.main_text import main_text, main_text_report, main_texts
@@ -30,11 +34,30 @@ LONG = "This is a long sentence of the article that goes on for a while, as sent
      f"<div class=sidebar><p>{LONG}</p></div>", f"Title {LONG} {LONG}"),
     (f"<div class='page no-sidebar'><article><p>{LONG}</p><div id=comments><p>{LONG}</p><p>{LONG}</p></div></article>"
      f"<div class=related><p>{LONG}</p></div></div>", LONG),
+    (f"<nav><ul><li><a>Home</a></ul><article><h1>Title</h1><p>{LONG}</p></article>", f"Title {LONG}"),
+    (f"<article><p>{LONG}</p><aside><a>More</a><p>{LONG}</p><p>{LONG}</p></article><footer>x</footer>", f"{LONG} {LONG} {LONG}"),
+    (f"<nav><a>Home</a><a>News</a></nav><div><p>{LONG}</p></div><div class=sidebar><p>{LONG * 3}</p></div>", LONG),
+    (f"<div class=widget><p>{LONG}</p></div>", LONG),
 ])
 def test_pages(html, text):
     assert main_text(html) == text
 
 
+def test_clusters_bound_pages_without_an_article(monkeypatch):
+    """Short lines far from the content go, also without telling markup."""
+    page = "<p>Ok</p>" * 6 + f"<h1>Title</h1><p>{LONG}</p><p>Yes.</p><p>{LONG}</p>" + "<p>Ok</p>" * 6
+    found = main_text(page)
+    assert f"Title {LONG} Yes. {LONG}" in found and found.count("Ok") <= 4
+    monkeypatch.setattr("cardlake.llm.main_text._clusters", lambda lengths, linked, tags, kept: kept)
+    assert main_text(page).count("Ok") == 12
+
+
+def test_stray_end_tags_take_linear_time():
+    started = time.process_time()
+    assert main_text("<div>" * 2000 + "</span>" * 100_000 + LONG) == LONG
+    assert time.process_time() - started < 10
+
+
 def test_all_pages_are_kept(spark, sf0001, odd_dir):
     pages = spark.createDataFrame([(1, None, None), (1, "u", f"<p>{LONG * 2000}</p>"), (None, "u", "")],
                                   "page_id long, url string, html string")
@@ -50,4 +73,7 @@ def test_generated_pages_give_their_article(spark, sf001):
     html = {r.page_id: r.html for r in spark.read.parquet(f"{sf001}/pages.parquet").collect()}
     for r in main_text_report(spark, sf001).collect():
         article = html[r.page_id].split("<article>")[1].split("</article>")[0]
-        assert r.text == main_text(article) and r.text
+        # Only paragraphs, headings, line breaks and bold text occur there.
+        blocks = re.split(r"<(?!/?b>)[^>]*>", article)
+        plain = [" ".join(unescape(re.sub("</?b>", "", block)).split()) for block in blocks]
+        assert r.text == " ".join(filter(None, plain)) and r.text

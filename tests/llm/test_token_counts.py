@@ -1,5 +1,6 @@
 import os
 import random
+import tracemalloc
 
 from cardlake.llm.token_counts import (BYTE_SCORE, WORD_START, TokenTrie, piece_scores, token_count_report,
                                        token_counts)
@@ -45,3 +46,12 @@ def test_report(spark, sf0001):
     assert TokenTrie(scores).count("the") == 1
     rows = token_count_report(spark, sf0001).collect()
     assert len(rows) == 200 and all(r.n_words <= r.n_tokens for r in rows)
+
+
+def test_long_words_take_little_memory():
+    trie = TokenTrie({"ab": -1.0, "abc": -1.5, WORD_START: -1.0})
+    tracemalloc.start()
+    assert trie.count("ab" * 500_000) == 500_001
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+    assert trie.count("ab" * 49 + "abc") == 51 and len(trie.best) < 300
