@@ -63,7 +63,7 @@ def _signatures(size: int):
                     for i in (0, 1):
                         sums[i, full] = np.add.reduceat(mix(hashes ^ factors[i]), starts)
                 values = mix(values * weights)
-                bands = values.reshape(len(full), -1, BAND_VALUES).sum(axis=2, dtype=np.uint64)
+                bands = values.reshape(len(full), 2 * PERMUTATIONS // BAND_VALUES, BAND_VALUES).sum(axis=2, dtype=np.uint64)
                 bands = mix(bands + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id").cast(pa.int64()), pa.array(counts, pa.int64()),

@@ -57,6 +57,11 @@ def test_empty_table(spark):
     assert near_duplicates(documents(spark, ["a"]).limit(0)).count() == 0
 
 
+def test_only_texts_without_words(spark):
+    rows = near_duplicates(documents(spark, [None, "", " \n"])).collect()
+    assert sorted((r.doc_id, r.n_shingles, r.component_id, r.kept) for r in rows) == [(i, 0, i, True) for i in range(3)]
+
+
 def test_report_equals_comparison_of_all_pairs(spark, odd_dir):
     rows = spark.read.parquet(f"{odd_dir}/documents.parquet").select("doc_id", "text").collect()
     got = near_duplicate_report(spark, odd_dir).collect()
