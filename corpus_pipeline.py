@@ -28,11 +28,23 @@ def _documents(docs: DataFrame, text: str = "text") -> DataFrame:
             .select(*COLUMNS))
 
 
+def _with_key(docs: DataFrame) -> DataFrame:
+    """Documents with a ``key``: the id, or the text's hash where there is none, so
+    that a decision also reaches documents without an id."""
+    return docs.select(*COLUMNS, F.coalesce("doc_id", F.xxhash64("text")).alias("key"))
+
+
+def _without(keyed: DataFrame, dropped: DataFrame) -> DataFrame:
+    """Documents whose key is not among the ids of ``dropped``."""
+    keys = dropped.select(F.col("doc_id").alias("key")).distinct()
+    return keyed.join(keys, "key", "left_anti").select(*COLUMNS)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
-    scores = quality_scores(docs, read_table(spark, tables_dir, "labels"))
-    rejected = scores.where("predicted = 0").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(*COLUMNS)
+    keyed = _with_key(docs)
+    scores = quality_scores(keyed.select(F.col("key").alias("doc_id"), "text"), read_table(spark, tables_dir, "labels"))
+    return _without(keyed, scores.where("predicted = 0"))
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -42,9 +54,14 @@ def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """The first document of each group of near duplicates.  Documents without
+    words all stay."""
+    keyed = _with_key(docs)
+    unnamed = F.col("doc_id").isNull() & F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    # Equal texts without an id share a key, so one of them stands for all.
+    keyed = keyed.where(~unnamed).unionByName(keyed.where(unnamed).dropDuplicates(["key"]))
+    groups = near_duplicates(keyed.select(F.col("key").alias("doc_id"), "text"))
+    return _without(keyed, groups.where("not kept"))
 
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.llm.helpers import documents, prose, words
 from tests.llm.test_decontamination import brute_force
@@ -21,6 +23,20 @@ def test_stages_on_small_documents(spark, sf0001):
     assert words(kept[len(texts) - 2]) == words(f"{prose(90, 60)} {'.' if item[-1] == '.' else ''} {prose(91, 60)}")
 
 
+def test_documents_without_an_id_are_judged_too(spark, sf0001):
+    without_id = F.lit(None).cast("long")
+    texts = [prose(1, 80), prose(1, 80), prose(2, 90), "", "", None, prose(3, 90)]
+    docs = documents(spark, [prose(3, 90)]).union(documents(spark, texts).withColumn("doc_id", without_id))
+    stages = dict(corpus_pipeline.STAGES)
+    unique = [r.text or "" for r in stages["near duplicates"](spark, docs, sf0001).collect()]
+    assert sorted(unique) == sorted([prose(1, 80), prose(2, 90), prose(3, 90), "", "", ""])
+
+    named = spark.read.parquet(f"{sf0001}/documents.parquet").select(*docs.columns)
+    good = stages["quality classifier"](spark, named.union(named.withColumn("doc_id", without_id)), sf0001).collect()
+    assert sorted(r.text for r in good if r.doc_id is None) == sorted(r.text for r in good if r.doc_id is not None)
+    assert 0 < len(good) < 2 * named.count()
+
+
 def test_run(spark, sf001):
     mix = corpus_pipeline.run(spark, sf001).cache()
     items = spark.read.parquet(f"{sf001}/benchmark.parquet").select("item_id", "text").collect()
