@@ -9,12 +9,13 @@ line, never from folder names: a folder holds a sanitised ``source`` and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardlake.functions.json_values import is_single_json_value, variant_text
 from cardlake.functions.text import path_segment
 from cardlake.functions.times import iso_utc_text, parse_instant
+from cardlake.session import checkpoint_root
 
 ENVELOPE_FIELDS = ["event_id", "source", "event_type", "payload", "inserted_at", "ingested_at"]
 RAW_COLUMNS = ["event_id", "source", "event_type", "payload", "inserted_at"]
@@ -56,19 +57,25 @@ def write_bronze(events: DataFrame, root: str, ingested_at: Column) -> None:
      .partitionBy(*PARTITION_COLUMNS).text(root))
 
 
-def read_bronze_files(spark, root: str) -> DataFrame:
+def read_bronze_files(spark: SparkSession, root: str) -> DataFrame:
     """Landed lines as ``file_path, line_number, line`` (line numbers from 1).
 
-    Each file is read whole and split on line breaks, so line numbers are
-    exact however Spark assigns files to tasks.  Files written by
-    ``write_bronze`` hold at most ``MAX_RECORDS_PER_FILE`` lines, which keeps
-    one file's text comfortably within a task's memory.
+    Large files are split over tasks.  A line's number is its place in its split
+    plus the lines of the file's splits before it; only one row per split is
+    summed for that.  The lines are checkpointed first, as both steps must see the
+    same splits.  Empty files give no line.
     """
-    files = (spark.read.option("recursiveFileLookup", "true")
-             .text(root, wholetext=True).select(F.input_file_name().alias("file_path"), "value"))
-    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
-    lines = files.select("file_path", F.posexplode(F.split(body, r"\r?\n")).alias("i", "line"))
-    return lines.select("file_path", (F.col("i") + 1).cast("int").alias("line_number"), "line")
+    checkpoint_root(spark)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(root)
+             .select(F.input_file_name().alias("file_path"), F.input_file_block_start().alias("split"),
+                     F.monotonically_increasing_id().alias("place"),
+                     F.regexp_replace("value", r"\r$", "").alias("line")).checkpoint())
+    splits = lines.groupBy("file_path", "split").agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("size"))
+    earlier = Window.partitionBy("file_path").orderBy("split").rowsBetween(Window.unboundedPreceding, -1)
+    shifts = splits.select("file_path", "split",
+                           (F.coalesce(F.sum("size").over(earlier), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return lines.join(shifts, ["file_path", "split"]).select(
+        "file_path", (F.col("place") + F.col("shift")).cast("int").alias("line_number"), "line")
 
 
 def read_bronze_lines(spark, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from cardlake.plans import raw_load
 from cardlake.sources import bronze
@@ -110,3 +111,21 @@ def test_files_are_read_with_line_numbers(spark, scratch_dir):
         (1, '{"event_id":"1"}'), (2, '[{"event_id":"2"},{"EVENT_ID":"3"}]')]
     raw = bronze.load_raw(bronze.read_bronze(lines)).orderBy("line_number", "element")
     assert [(r.line_number, r.element, r.event_id) for r in raw.collect()] == [(1, 0, "1"), (2, 0, "2"), (2, 1, "3")]
+
+
+def test_line_numbers_of_a_file_read_by_several_tasks(spark, scratch_dir):
+    texts = {"long": [f"{i}:" + "x" * (i * 37 % 300) for i in range(400)], "gaps": ["", "a\r", "", "b"], "none": []}
+    os.makedirs(f"{scratch_dir}/files")
+    for name, lines in texts.items():
+        with open(f"{scratch_dir}/files/{name}", "w", newline="") as file:
+            file.write("\n".join(lines) + ("\n" if name == "long" else ""))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    try:
+        rows = bronze.read_bronze_files(spark, f"{scratch_dir}/files").collect()
+        tasks = spark.read.text(f"{scratch_dir}/files").select(F.spark_partition_id()).distinct().count()
+        assert tasks > 5
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+    want = [(name, i, line.rstrip("\r")) for name, lines in texts.items() for i, line in enumerate(lines, 1)]
+    assert sorted((os.path.basename(r.file_path), r.line_number, r.line) for r in rows) == sorted(want)
