@@ -77,9 +77,10 @@ def start_incremental_raw_load(lines: DataFrame, raw_root: str, checkpoint: str,
 
     The file source records processed files in the checkpoint, so a rerun or
     restart skips files already loaded; the file sink commits each
-    micro-batch's output atomically.
+    micro-batch's output atomically.  Rows are rebalanced by type and day before the
+    write, so the number of files follows the amount of data, not the number of tasks.
     """
-    query = (raw_rows_of(lines).writeStream.format("parquet").partitionBy("type", "day")
+    query = (raw_rows_of(lines).hint("rebalance", "type", "day").writeStream.format("parquet").partitionBy("type", "day")
              .option("path", raw_root).option("checkpointLocation", checkpoint)
              .trigger(**(trigger or {"availableNow": True})).start())
     if trigger is None or trigger.get("availableNow"):
