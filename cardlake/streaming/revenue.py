@@ -1,47 +1,36 @@
 """Near-real-time revenue per five-minute window of order time.
 
 Each order event counts once, by its latest copy, however late copies
-arrive.  A stateful step keyed by event id keeps the best copy seen so far;
-when a better copy arrives it emits a retraction of the old copy's
-contribution and an insertion of the new one.  The window totals then absorb
-these deltas, so a micro-batch costs work proportional to what it changed,
-and a copy landing weeks late simply corrects its window.
+arrive.  A keyed table holds the copies seen so far.  Each micro-batch adds its
+own copies, takes the latest copy of these events before and after, and changes
+the window totals by the difference, so a copy landing weeks late simply
+corrects its window.  Of the older copies only those of the batch's events are
+ranked again; Spark broadcasts the ids of a small batch, so the older copies are
+then scanned but not shuffled.
 """
 
 from __future__ import annotations
 
-import decimal
-import sys
-import warnings
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from cardlake.functions.numeric import exact_product
 from cardlake.plans import silver
 from cardlake.streaming.runner import run, start_foreach_batch
-from cardlake.streaming.tables import Snapshots
+from cardlake.streaming.tables import VERSION, KeyedChangelog, Snapshots
 
 WINDOW_MICROS = 5 * 60 * 1_000_000
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("rank", T.StringType()),
-    T.StructField("window_us", T.LongType()),
-    T.StructField("quantity", T.LongType()),
-    T.StructField("total", T.StringType()),
-])
-DELTA_SCHEMA = T.StructType([
+COPY_SCHEMA = T.StructType([
+    T.StructField("event_id", T.StringType()),
+    T.StructField("inserted_at", T.TimestampType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField(silver.DIGEST, T.StringType()),
+    T.StructField("source", T.StringType()),
     T.StructField("window_start", T.TimestampType()),
-    T.StructField("d_rows", T.LongType()),
-    T.StructField("d_units", T.LongType()),
-    T.StructField("d_units_n", T.LongType()),
-    T.StructField("d_revenue", T.DecimalType(38, 9)),
-    T.StructField("d_revenue_n", T.LongType()),
+    T.StructField("quantity", T.LongType()),
+    T.StructField("order_total", T.DecimalType(38, 9)),
 ])
 WINDOW_SCHEMA = T.StructType([
     T.StructField("window_start", T.TimestampType()),
@@ -53,123 +42,75 @@ WINDOW_SCHEMA = T.StructType([
 ])
 
 
-def rank_key(inserted_us, ingested_us, digest, source) -> str:
-    """A sortable text key: larger means later under the copy ranking
-    (inserted_at descending with NULL first, then ingested_at, digest and
-    source descending with NULL last)."""
-    def part(value, width):
-        return "0" + " " * width if value is None else "1" + str(value).rjust(width, "0")
-    head = "1" + "0" * 20 if inserted_us is None else "0" + str(inserted_us + 10 ** 19).rjust(20, "0")
-    ing = None if ingested_us is None else ingested_us + 10 ** 19
-    return "|".join([head, part(ing, 20), part(digest, 32), "0" if source is None else "1" + source])
-
-
-def _micros(ts) -> int | None:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _contribution(window_us, quantity, total, sign: int) -> dict:
-    return {"window_start": pd.Timestamp(window_us * 1000), "d_rows": sign,
-            "d_units": 0 if quantity is None else sign * int(quantity),
-            "d_units_n": 0 if quantity is None else sign,
-            "d_revenue": decimal.Decimal(0) if total is None else sign * decimal.Decimal(total),
-            "d_revenue_n": 0 if total is None else sign}
-
-
-def best_copy_deltas(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per event id: keep the best copy; emit window deltas when it changes."""
-    warnings.simplefilter("ignore", FutureWarning)
-    best = None
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            rank = rank_key(_micros(row.inserted_at), _micros(row.ingested_at), row.payload_digest, row.source)
-            if best is None or rank > best[0]:
-                window = _micros(row.order_ts)
-                window = None if window is None else window - window % WINDOW_MICROS
-                quantity = None if pd.isna(row.quantity) else int(row.quantity)
-                total = None if row.order_total is None or pd.isna(row.order_total) else str(row.order_total)
-                best = (rank, window, quantity, total)
-    old = state.get if state.exists else None
-    if best is None or (old is not None and best[0] <= old[0]):
-        return
-    out = []
-    if old is not None and old[1] is not None:
-        out.append(_contribution(old[1], old[2], old[3], -1))
-    if best[1] is not None:
-        out.append(_contribution(best[1], best[2], best[3], 1))
-    state.update(best)
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
-
-
-def best_copies_in_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep the best copy per event id within one input partition.
-
-    A stateless pre-reduction before the keyed state update: a redelivery
-    storm of one event id then reaches its state task as at most one row
-    per input partition instead of every copy.
-    """
-    warnings.simplefilter("ignore", FutureWarning)
-    frames = [pdf for pdf in batches if len(pdf)]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    key = pd.Series([rank_key(_micros(a), _micros(b), c, d) for a, b, c, d in
-                     zip(pdf["inserted_at"], pdf["ingested_at"], pdf["payload_digest"], pdf["source"])],
-                    index=pdf.index)
-    pdf = pdf.assign(__rank=key, __id=pdf["event_id"].fillna("\x00null"))
-    best = pdf.sort_values("__rank").groupby("__id", sort=False).tail(1)
-    yield best.drop(columns=["__rank", "__id"])
-
-
-def window_deltas(raw_stream: DataFrame) -> DataFrame:
-    """Stream of window deltas from a raw event stream.
-
-    The per-event function and its helpers are shipped to the Python workers
-    by value, so executors need only pandas, not this package.
-    """
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    typed = silver.typed_orders(raw_stream)
-    facts = typed.select("event_id", "inserted_at", "ingested_at", silver.DIGEST, "source", "order_ts",
-                         "quantity", exact_product(F.col("price_amount"), F.col("quantity")).alias("order_total"))
-    reduced = facts.mapInPandas(best_copies_in_partition, facts.schema)
-    return reduced.groupBy("event_id").applyInPandasWithState(
-        best_copy_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def order_copies(raw: DataFrame) -> DataFrame:
+    """What each copy of an order event would add to which window, with its rank."""
+    micros = F.unix_micros("order_ts")
+    return silver.typed_orders(raw).select(
+        "event_id", "inserted_at", "ingested_at", silver.DIGEST, "source",
+        F.timestamp_micros(micros - F.pmod(micros, F.lit(WINDOW_MICROS))).alias("window_start"), "quantity",
+        exact_product(F.col("price_amount"), F.col("quantity")).alias("order_total"))
+
+
+def copy_table(root: str) -> KeyedChangelog:
+    return KeyedChangelog(f"{root.rstrip('/')}/copies", ["event_id"], "inserted_at", silver.TIEBREAK)
 
 
 def window_snapshots(root: str) -> Snapshots:
     return Snapshots(root)
 
 
-def absorb_deltas(snapshots: Snapshots):
-    """Add a batch of deltas to the window totals (a new snapshot per batch)."""
-    def handle(deltas: DataFrame, epoch: int) -> None:
-        spark = deltas.sparkSession
-        if snapshots.has(spark, epoch):
-            return
-        change = deltas.groupBy("window_start").agg(
-            *[F.sum(c).alias(c) for c in ("d_rows", "d_units", "d_units_n", "d_revenue", "d_revenue_n")])
-        current = snapshots.current(spark, WINDOW_SCHEMA)
-        joined = current.join(change, "window_start", "full_outer")
-
-        def add(total: str, delta: str, dtype: str):
-            return (F.coalesce(F.col(total), F.lit(0).cast(dtype))
-                    + F.coalesce(F.col(delta), F.lit(0).cast(dtype))).cast(dtype).alias(total)
-
-        merged = joined.select("window_start", add("order_rows", "d_rows", "bigint"),
-                               add("units", "d_units", "bigint"), add("units_n", "d_units_n", "bigint"),
-                               add("revenue", "d_revenue", "decimal(38,9)"),
-                               add("revenue_n", "d_revenue_n", "bigint"))
-        snapshots.write_version(merged.where(F.col("order_rows") > 0), epoch)
+def _contributions(copies: DataFrame, sign: int) -> DataFrame:
+    """One row per copy that falls in a window: what it adds (1) or takes back (-1)."""
+    def signed(column: str):
+        return F.col(column) if sign > 0 else -F.col(column)
+    return copies.where(F.col("window_start").isNotNull()).select(
+        "window_start", F.lit(sign).alias("d_rows"), signed("quantity").alias("d_units"),
+        F.when(F.col("quantity").isNotNull(), sign).otherwise(0).alias("d_units_n"),
+        signed("order_total").alias("d_revenue"),
+        F.when(F.col("order_total").isNotNull(), sign).otherwise(0).alias("d_revenue_n"))
+
+
+def window_deltas(copies: KeyedChangelog, spark: SparkSession, version: int) -> DataFrame:
+    """Changes of the window totals by the copies that came with ``version``."""
+    new = copies.read(spark, COPY_SCHEMA, version, version).drop(VERSION)
+    ids = new.select(F.col("event_id").alias("id"))
+    older = copies.read(spark, COPY_SCHEMA, version - 1).drop(VERSION)
+    before = copies.reduce(older.join(ids, F.col("event_id").eqNullSafe(F.col("id")), "left_semi"))
+    after = copies.reduce(before.unionByName(new))
+    return _contributions(before, -1).unionByName(_contributions(after, 1)).groupBy("window_start").agg(
+        *[F.sum(c).alias(c) for c in ("d_rows", "d_units", "d_units_n", "d_revenue", "d_revenue_n")])
+
+
+def absorb_deltas(snapshots: Snapshots, change: DataFrame, version: int) -> None:
+    """Add the changes of a batch to the window totals (a new snapshot per batch)."""
+    current = snapshots.current(change.sparkSession, WINDOW_SCHEMA)
+    joined = current.join(change, "window_start", "full_outer")
+
+    def add(total: str, delta: str, dtype: str):
+        return (F.coalesce(F.col(total), F.lit(0).cast(dtype))
+                + F.coalesce(F.col(delta), F.lit(0).cast(dtype))).cast(dtype).alias(total)
+
+    merged = joined.select("window_start", add("order_rows", "d_rows", "bigint"),
+                           add("units", "d_units", "bigint"), add("units_n", "d_units_n", "bigint"),
+                           add("revenue", "d_revenue", "decimal(38,9)"),
+                           add("revenue_n", "d_revenue_n", "bigint"))
+    snapshots.write_version(merged.where(F.col("order_rows") > 0), version)
+
+
+def revenue_batch(root: str):
+    """Replaying a batch changes nothing: its changes depend on earlier versions only."""
+    copies, snapshots = copy_table(root), window_snapshots(root)
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        spark = batch.sparkSession
+        copies.merge(order_copies(batch), epoch, COPY_SCHEMA)
+        if not snapshots.has(spark, epoch):
+            absorb_deltas(snapshots, window_deltas(copies, spark, epoch), epoch)
     return handle
 
 
 def start_realtime_revenue(raw_stream: DataFrame, root: str, checkpoint: str, trigger=None):
-    query = start_foreach_batch(window_deltas(raw_stream), absorb_deltas(window_snapshots(root)),
-                                checkpoint, trigger)
-    return run(query, trigger)
+    return run(start_foreach_batch(raw_stream, revenue_batch(root), checkpoint, trigger), trigger)
 
 
 def revenue_windows(spark: SparkSession, root: str) -> DataFrame:
