@@ -2,10 +2,9 @@
 
 A text's words are split into vocabulary pieces so that the pieces' scores sum
 to the greatest total.  The best total for a word's first characters does not
-depend on what follows, so the distinct words of a task go into a trie and each
-trie node is scored once, when it is made; words that share a prefix share its
-work.  The node a word ends at stores its number of tokens, and every further
-occurrence of the word only looks that up.
+depend on what follows, so the distinct words of some texts form a trie, and each
+trie node is scored once; words that share a prefix share its work.  Every further
+occurrence of a word only looks its number of tokens up.
 
 The vocabulary's own order gives the scores: frequent pieces come first, and by
 Zipf's law a piece of rank r has a probability in proportion to 1 / r.
@@ -17,16 +16,23 @@ from __future__ import annotations
 import math
 import os
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from cardlake.llm.words import slices
 from cardlake.sources.tables import read_table
 
 WORD_START = "▁"
-TRIE_NODES = 500_000
+KNOWN_WORDS = 500_000
+LAST_TOKENS = 100_000
+SLICE_BYTES = 1 << 24
 STORED_LETTERS = 100
 BYTE_SCORE = -20.0
 
@@ -44,58 +50,90 @@ def piece_scores(model_file: str) -> dict[str, float]:
 class TokenTrie:
     """Token counts of words, with one forward score for each shared prefix.
 
-    The trie is emptied when it holds ``max_nodes`` nodes, which bounds memory
-    and only means that later words are scored anew.  Words beyond ``STORED_LETTERS``
-    are not stored past those, and only the scores that a piece can reach are kept.
+    Only the branch of the last word is kept; the next word starts where it leaves
+    that branch, so words in sorted order score each node of their trie once.  A
+    branch ends after ``STORED_LETTERS``; beyond, only the scores that a piece can
+    reach are kept.
+
+    A node also has a tail: the longest end of its text that begins a piece.  Every
+    piece that ends at the next letter lies within the tail and that letter, so
+    scoring a node tries those pieces alone.
+
+    Counts of words of up to ``STORED_LETTERS`` are kept for later texts.  They are
+    dropped when there are more than ``max_words``, which bounds memory and only
+    means that the words are scored anew.
     """
 
-    def __init__(self, scores: dict[str, float], max_nodes: int = TRIE_NODES):
+    def __init__(self, scores: dict[str, float], max_words: int = KNOWN_WORDS):
         self.scores = scores
         self.longest = max(map(len, scores), default=1)
-        self.max_nodes = max_nodes
-        self._clear()
-
-    def _clear(self) -> None:
-        self.children: dict[tuple[int, str], int] = {}
+        self.beginnings = {piece[:end] for piece in scores for end in range(1, len(piece) + 1)}
+        self.last_tokens = lru_cache(LAST_TOKENS)(self._last_tokens)
+        self.max_words = max_words
+        self.known: dict[str, int] = {}
+        self.branch = ""
         self.best: list[tuple[float, int]] = [(0.0, 0)]
-        self.terminal: dict[str, int] = {}
+        self.tails: list[str] = [""]
 
     def count(self, word: str) -> int:
         """The number of tokens of a word."""
-        known = self.terminal.get(word)
-        if known is None:
-            if len(self.best) > self.max_nodes:
-                self._clear()
-            known = self._insert(WORD_START + word)
-            if len(word) <= STORED_LETTERS:
-                self.terminal[word] = known
-        return known
-
-    def _insert(self, text: str) -> int:
-        node, path = 0, deque([self.best[0]], self.longest)
-        for end, letter in enumerate(text, 1):
-            if end > STORED_LETTERS:
-                path.append(self._forward(text, end, path))
-                continue
-            child = self.children.get((node, letter))
-            if child is None:
-                child = self.children[node, letter] = len(self.best)
-                self.best.append(self._forward(text, end, path))
-            node = child
-            path.append(self.best[node])
+        return self.count_all([word])[0]
+
+    def count_all(self, words: list[str]) -> list[int]:
+        """The number of tokens of each word."""
+        if len(self.known) > self.max_words:
+            self.known.clear()
+        fresh = {word: self._score(WORD_START + word) for word in sorted(set(words).difference(self.known))}
+        counts = [fresh[word] if word in fresh else self.known[word] for word in words]
+        self.known.update((word, tokens) for word, tokens in fresh.items() if len(word) <= STORED_LETTERS)
+        return counts
+
+    def _score(self, text: str) -> int:
+        stored = text[:STORED_LETTERS]
+        shared = 0
+        for letter, other in zip(stored, self.branch):
+            if letter != other:
+                break
+            shared += 1
+        best, tails = self.best, self.tails
+        del best[shared + 1:], tails[shared + 1:]
+        self.branch = stored
+        tail = tails[-1]
+        for letter in stored[shared:]:
+            tail, score = self._forward(tail + letter, best)
+            tails.append(tail)
+            best.append(score)
+        if len(text) == len(stored):
+            return -best[-1][1]
+        path = deque(best, self.longest)
+        for letter in text[STORED_LETTERS:]:
+            tail, score = self._forward(tail + letter, path)
+            path.append(score)
         return -path[-1][1]
 
-    def _forward(self, text: str, end: int, path: deque[tuple[float, int]]) -> tuple[float, int]:
-        """Best score of ``text[:end]`` and minus its tokens; of equal scores,
-        the one with fewer tokens.  ``path`` has the best of the prefixes before."""
-        size = len(text[end - 1].encode())
-        score, tokens = path[-1]
-        best = (score + size * BYTE_SCORE, tokens - size)
-        for start, (score, tokens) in enumerate(path, end - len(path)):
-            piece = self.scores.get(text[start:end])
-            if piece is not None:
-                best = max(best, (score + piece, tokens - 1))
-        return best
+    def _forward(self, recent: str, path: Sequence[tuple[float, int]]) -> tuple[str, tuple[float, int]]:
+        """The tail and the best score and minus its tokens of a text that ends
+        in ``recent``; of equal scores, the one with fewer tokens.  ``path`` has
+        the best of the prefixes before."""
+        tail, last = self.last_tokens(recent)
+        best, fewest = -math.inf, 0
+        for letters, piece, size in last:
+            score, tokens = path[-letters]
+            score += piece
+            if score > best or score == best and tokens - size > fewest:
+                best, fewest = score, tokens - size
+        return tail, (best, fewest)
+
+    def _last_tokens(self, recent: str) -> tuple[str, list[tuple[int, float, int]]]:
+        """The tail of a text that ends in ``recent``, and what its last token can
+        be: letters, score and number of tokens of each piece, and of the last
+        letter's bytes if no piece is as good."""
+        ends = [recent[start:] for start in range(len(recent))]
+        last = [(len(end), self.scores[end], 1) for end in ends if end in self.scores]
+        size = len(recent[-1].encode())
+        if self.scores.get(recent[-1], -math.inf) < size * BYTE_SCORE:
+            last.append((1, size * BYTE_SCORE, size))
+        return next((end for end in ends if end in self.beginnings), ""), last
 
 
 def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
@@ -107,12 +145,17 @@ def token_counts(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trie = TokenTrie(scores)
-        for batch in batches:
-            words = [(t.as_py() or "").split() for t in batch.column("text")]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(map(len, words), pa.int64()),
-                 pa.array((sum(map(trie.count, own)) for own in words), pa.int64())],
-                ["doc_id", "n_words", "n_tokens"])
+        for batch in chain.from_iterable(slices(batch, "text", SLICE_BYTES) for batch in batches):
+            texts = pc.utf8_split_whitespace(batch.column("text").cast(pa.large_string()).fill_null(""))
+            words = texts.flatten().dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            # White space at either end of a text leaves an empty string there, which is no word.
+            is_word = np.array([word != "" for word in distinct], dtype=np.int64)
+            tokens = np.array(trie.count_all(distinct), dtype=np.int64) * is_word
+            first, indices = texts.offsets.to_numpy(), words.indices.to_numpy()
+            n_words, n_tokens = (np.diff(np.append(0, np.cumsum(each[indices]))[first]) for each in (is_word, tokens))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(n_words), pa.array(n_tokens)],
+                                             ["doc_id", "n_words", "n_tokens"])
 
     return (docs.selectExpr("cast(doc_id as long) doc_id", "text")
             .mapInArrow(count, "doc_id long, n_words long, n_tokens long"))

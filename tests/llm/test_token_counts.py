@@ -55,3 +55,37 @@ def test_long_words_take_little_memory():
     assert tracemalloc.get_traced_memory()[1] < 50_000_000
     tracemalloc.stop()
     assert trie.count("ab" * 49 + "abc") == 51 and len(trie.best) < 300
+
+
+def test_words_try_only_pieces_that_can_end_there():
+    class Scores(dict):
+        lookups = 0
+
+        def __getitem__(self, piece):
+            self.lookups += 1
+            return super().__getitem__(piece)
+
+        def __contains__(self, piece):
+            self.lookups += 1
+            return super().__contains__(piece)
+
+        def get(self, piece, default=None):
+            self.lookups += 1
+            return super().get(piece, default)
+
+    draw = random.Random(2)
+    scores = Scores({"a": -1.0, "b": -1.0, "ab": -1.5, "abcabcabcabc": -2.0})
+    trie = TokenTrie(scores)
+    words = ["".join(draw.choice("abc") for _ in range(20)) for _ in range(1_000)]
+    for word in words:
+        trie.count(word)
+    assert scores.lookups < len(words)
+
+
+def test_words_in_any_order():
+    draw = random.Random(3)
+    scores = {"a": -3.0, "b": -4.0, "ab": -5.0, "bab": -6.0, "aaé": -2.0, WORD_START + "a": -1.0}
+    words = ["".join(draw.choice("abé") for _ in range(draw.randrange(8))) for _ in range(300)] + ["ab" * 80] * 2
+    counts = TokenTrie(scores).count_all(words)
+    assert counts == [TokenTrie(scores).count(word) for word in words]
+    assert counts[:300] == [-best_split(WORD_START + word, scores)[1] for word in words[:300]]
